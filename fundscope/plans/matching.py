@@ -100,3 +100,31 @@ def all_pairs_similar_projects(spark: SparkSession, tables_dir: str, n: int = 10
 __all__ = ["MATCH_COLUMNS", "proposal_vectors", "top_matches", "attach_projects", "match_vectors_from",
            "match_proposal_vectors", "load_index_job", "all_pairs_similar", "all_pairs_similar_projects",
            "validate_index"]
+
+
+DEFAULT_SCHEMES = ("HORIZON-RIA", "HORIZON-IA")
+
+
+def eligible_projects(projects: DataFrame, schemes=DEFAULT_SCHEMES, first_year: int = 2023,
+                      last_year: int = 2026, most_partners: int = 24) -> DataFrame:
+    """Distinct ids of prepared rows passing the scheme, start-year and consortium-size filters."""
+    ok = (F.col("fundingScheme").isin(list(schemes)) & F.col("startYear").between(first_year, last_year)
+          & (F.col("n_organisations") <= most_partners))
+    return projects.filter(ok).select("projectID").distinct()
+
+
+def filtered_matches(spark: SparkSession, tables_dir: str, n: int = 10, schemes=DEFAULT_SCHEMES,
+                     first_year: int = 2023, last_year: int = 2026, most_partners: int = 24) -> DataFrame:
+    """Matches restricted to projects of chosen schemes, start years and consortium sizes.
+
+    The filter is applied to the index before ranking (a semi-join), so all
+    ``n`` places go to eligible projects.
+    """
+    base = tables_dir.rstrip("/")
+    raw = read_raw_tables(spark, base)
+    eligible = eligible_projects(prepare_projects_from(raw, NOTEBOOK), schemes, first_year, last_year,
+                                 most_partners)
+    index = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"))
+    index = index.join(eligible, "projectID", "left_semi")
+    proposals = spark.read.parquet(f"{base}/proposals.parquet")
+    return top_matches(proposal_vectors(proposals), index, n)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "fundscope",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so joins pick broadcast or shuffle at run time
@@ -27,8 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "fundscope",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -60,16 +60,31 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+STATE_FORMAT = "1"
+
+
+def state_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (``spark.checkpoint.dir``).
+
+    The context adds a fresh sub-folder per session for checkpoints; state
+    that must outlive a session (a resumable stream, a merged table, the
+    vector index) lives directly under the configured folder instead.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return root.rstrip("/") if root else checkpoint_root(spark)
+
+
 def stable_work_dir(spark: SparkSession, name: str, *key: str) -> str:
     """A folder under the shared root that is the same for the same inputs.
 
     Jobs that must resume after a stop (stateful merges, streams, the vector
-    index) keep their state here, so a rerun on the same inputs finds it.
+    index) keep their state here, so a rerun on the same inputs, even from a
+    new session, finds it.
     """
     import hashlib
 
-    digest = hashlib.sha1("\x1f".join(key).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{name}-{digest}"
+    digest = hashlib.sha1("\x1f".join((STATE_FORMAT,) + key).encode()).hexdigest()[:16]
+    return f"{state_root(spark)}/{name}-{digest}"
 
 
 def local_path(path: str) -> str:
@@ -101,3 +116,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = ["build_session", "checkpoint_root", "new_work_dir", "stable_work_dir",
            "local_path", "path_exists", "list_dirs"]
+
+
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1):
+    """A Parquet file stream over ``path``: a folder of files, or one file.
+
+    The file source watches folders, so a single file is read as its folder
+    filtered to that file name.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    clean = path.rstrip("/")
+    if clean.endswith(".parquet") and not _is_dir(spark, clean):
+        folder, name = clean.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(clean)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

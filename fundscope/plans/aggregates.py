@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions.expressions import exact_money_sum, parse_money
+from fundscope.plans.sql_rules import money, tok
 from fundscope.sources.raw import read_raw
 
 EXACT_BELOW = 150
@@ -49,3 +50,19 @@ def approx_distinct_partners_by_scheme(spark: SparkSession, tables_dir: str,
     joined = approx.join(exact, approx["fundingScheme"].eqNullSafe(exact["fundingScheme"]), "left")
     return joined.select(approx["fundingScheme"],
                          F.coalesce(exact["exact"], approx["approx"]).cast("bigint").alias("n_organisations"))
+
+
+# SQL statements of the results above (DuckDB, raw tables as views).
+TERM_PROJECT_COUNTS_SQL = f"""
+SELECT euroSciVocTitle, count(*) AS n_rows, count(DISTINCT projectID) AS n_projects
+FROM (SELECT projectID, {tok('euroSciVocTitle')} AS euroSciVocTitle FROM euroscivoc)
+WHERE euroSciVocTitle IS NOT NULL GROUP BY euroSciVocTitle
+"""
+
+COUNTRY_PARTICIPATION_SQL = f"""
+SELECT country, count(*) AS n_rows, count(DISTINCT organisationID) AS n_organisations,
+       count(DISTINCT projectID) AS n_projects, coalesce(sum(cost), 0.0) AS total_cost
+FROM (SELECT {tok('country')} AS country, organisationID, projectID,
+             {money("coalesce(" + tok('totalCost') + ", '0')")} AS cost FROM organization)
+GROUP BY country
+"""

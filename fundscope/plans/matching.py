@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.similarity import cosine_top_k
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
+from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, blank
 from fundscope.sources.raw import read_raw_tables
 from fundscope.sources.vector_index import IndexValidationError, load_project_index, validate_index
 
@@ -29,22 +30,28 @@ def proposal_vectors(proposals: DataFrame, vec: str = "embedding") -> DataFrame:
             .withColumn("norm", vector_norm("embedding")))
 
 
-def top_matches(queries: DataFrame, index: DataFrame, n: int = 10, **kw) -> DataFrame:
+def top_matches(queries: DataFrame, index: DataFrame, n: int = 10, index_stats: dict | None = None,
+                **kw) -> DataFrame:
     """Per query the ``n`` most cosine-similar indexed projects: ``(query_id, rank, projectID, similarity)``.
 
     The query vectors are checked against the index width first.
+    ``index_stats`` (rows and width, as returned by index validation) saves a
+    scan of the index.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
     widths = queries.agg(F.min(F.size("embedding")).alias("lo"), F.max(F.size("embedding")).alias("hi"),
                          F.count(F.lit(1)).alias("n")).first()
-    idx_width = index.agg(F.min(F.size("embedding")).alias("w"), F.count(F.lit(1)).alias("n")).first()
-    if widths["n"] and idx_width["n"] and (widths["lo"] != widths["hi"] or widths["lo"] != idx_width["w"]):
+    if index_stats is None:
+        row = index.agg(F.min(F.size("embedding")).alias("w"), F.count(F.lit(1)).alias("n")).first()
+        index_stats = {"min_width": row["w"], "n_rows": row["n"]}
+    idx_width, idx_rows = index_stats["min_width"], index_stats["n_rows"]
+    if widths["n"] and idx_rows and (widths["lo"] != widths["hi"] or widths["lo"] != idx_width):
         raise IndexValidationError(
             f"proposal vectors ({widths['lo']}..{widths['hi']} wide) do not match the index "
-            f"({idx_width['w']} wide)")
+            f"({idx_width} wide)")
     top = cosine_top_k(queries, index, n, left_key="query_id", right_key="projectID",
-                       left_rows=widths["n"], right_rows=idx_width["n"], **kw)
+                       left_rows=widths["n"], right_rows=idx_rows, **kw)
     return top.select(F.col("lkey").alias("query_id"), "rank", F.col("rkey").alias("projectID"),
                       "similarity")
 
@@ -64,8 +71,8 @@ def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals:
 
     ``extra`` names further prepared columns to carry along.
     """
-    index = load_project_index(vectors, expected_model)
-    top = top_matches(proposal_vectors(proposals), index, n)
+    index, stats = load_project_index(vectors, expected_model, with_stats=True)
+    top = top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
     return attach_projects(top, prepare_projects_from(raw, NOTEBOOK), extra)
 
 
@@ -84,17 +91,19 @@ def load_index_job(spark: SparkSession, tables_dir: str, expected_model: str | N
     return load_project_index(vectors, expected_model)
 
 
-def all_pairs_similar(index: DataFrame, n: int = 10) -> DataFrame:
+def all_pairs_similar(index: DataFrame, n: int = 10, rows: int | None = None) -> DataFrame:
     """For every indexed project its ``n`` most similar other projects."""
     top = cosine_top_k(index, index, n, left_key="projectID", right_key="projectID",
-                       exclude_same=True)
+                       exclude_same=True, left_rows=rows, right_rows=rows)
     return top.select(F.col("lkey").alias("projectID"), "rank", F.col("rkey").alias("neighbourID"),
                       "similarity")
 
 
 def all_pairs_similar_projects(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Related-project links: the ten nearest other projects of every indexed project."""
-    return all_pairs_similar(load_index_job(spark, tables_dir), n)
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/project_vectors.parquet")
+    index, stats = load_project_index(vectors, with_stats=True)
+    return all_pairs_similar(index, n, stats["n_rows"])
 
 
 __all__ = ["MATCH_COLUMNS", "proposal_vectors", "top_matches", "attach_projects", "match_vectors_from",
@@ -124,7 +133,44 @@ def filtered_matches(spark: SparkSession, tables_dir: str, n: int = 10, schemes=
     raw = read_raw_tables(spark, base)
     eligible = eligible_projects(prepare_projects_from(raw, NOTEBOOK), schemes, first_year, last_year,
                                  most_partners)
-    index = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"))
+    index, stats = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"), with_stats=True)
     index = index.join(eligible, "projectID", "left_semi")
     proposals = spark.read.parquet(f"{base}/proposals.parquet")
-    return top_matches(proposal_vectors(proposals), index, n)
+    return top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
+
+
+# SQL statements of the ranked results (DuckDB, raw tables as views).
+_INDEX_SQL = """
+idx AS (
+  SELECT projectID, embedding,
+         sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS nrm
+  FROM (SELECT DISTINCT ON (projectID) projectID, embedding FROM project_vectors)
+)"""
+
+
+def _cosine_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN {a}.nrm > 0 AND {b}.nrm > 0 THEN list_dot_product(CAST({a}.embedding AS DOUBLE[]), "
+            f"CAST({b}.embedding AS DOUBLE[])) / ({a}.nrm * {b}.nrm) ELSE 0.0 END")
+
+
+ALL_PAIRS_SIMILAR_PROJECTS_SQL = f"""
+WITH {_INDEX_SQL},
+s AS (SELECT a.projectID, b.projectID AS neighbourID, {_cosine_sql('a', 'b')} AS similarity
+      FROM idx a JOIN idx b ON a.projectID <> b.projectID)
+SELECT projectID, CAST(rank AS INTEGER) AS rank, neighbourID, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY projectID ORDER BY similarity DESC, neighbourID) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+FILTERED_MATCHES_SQL = NOTEBOOK_ROWS_SQL + f""", {_INDEX_SQL},
+eligible AS (SELECT DISTINCT projectID FROM nb WHERE fundingScheme IN ('HORIZON-RIA', 'HORIZON-IA')
+             AND startYear BETWEEN 2023 AND 2026 AND n_organisations <= 24),
+q AS (SELECT query_id, embedding,
+             sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS nrm
+      FROM proposals WHERE NOT {blank('text')} AND embedding IS NOT NULL),
+s AS (SELECT q.query_id, idx.projectID, {_cosine_sql('q', 'idx')} AS similarity
+      FROM q CROSS JOIN idx WHERE idx.projectID IN (SELECT projectID FROM eligible))
+SELECT query_id, CAST(rank AS INTEGER) AS rank, projectID, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, projectID) AS rank FROM s)
+WHERE rank <= 10
+"""

@@ -16,6 +16,7 @@ from fundscope.functions.expressions import parse_date, parse_datetime, parse_mo
 from fundscope.operators import distributions as dist
 from fundscope.operators.cleaning import clean_projects, split_geolocation
 from fundscope.plans.prepare import NOTEBOOK, prepare_organisations_from, prepare_projects_from
+from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, iso_date, iso_datetime, money, plain_decimal, tok
 from fundscope.sources.raw import RAW_TABLES, SRC_ORDER, read_raw_tables, table_profile, without_order
 
 LOG_FUNDING_SERIES = ["totalCost", "avg_funding_per_participant", "avg_annual_funding_per_participant"]
@@ -65,17 +66,15 @@ def ingest_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
                       fmt: str = "parquet") -> DataFrame:
     """Land the six raw tables (tokens to null, input order tagged) and profile what was landed.
 
-    Returns one row per table: rows, source columns and null cells. When
-    ``out_dir`` is given the landed tables are written there first and the
-    profile is read back from them.
+    Returns one row per table: rows, source columns and null cells, read back
+    from the landed Parquet tables (written to ``out_dir``, by default a fresh
+    folder under the shared checkpoint root).
     """
+    from fundscope.session import new_work_dir
     from fundscope.sources.raw import land_tables, read_landed
 
-    if out_dir is not None:
-        paths = land_tables(spark, tables_dir, out_dir, fmt)
-        tables = {name: read_landed(spark, p) for name, p in paths.items()}
-    else:
-        tables = read_raw_tables(spark, tables_dir, fmt)
+    paths = land_tables(spark, tables_dir, out_dir or new_work_dir(spark, "landed"), fmt)
+    tables = {name: read_landed(spark, p) for name, p in paths.items()}
     return _union([table_profile(name, tables[name]) for name in RAW_TABLES])
 
 
@@ -218,13 +217,13 @@ def cast_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys that occur in more than one row of tables joined by key, with distinct whole rows among them."""
-    raw = read_raw_tables(spark, tables_dir)
+    """Keys that occur in more than one row of tables joined by key, with distinct whole rows among them.
+
+    Rows are compared as stored, every column included (nulls equal).
+    """
     base = tables_dir.rstrip("/")
-    tables = {"project": (without_order(raw["project"]), "id"),
-              "topics": (without_order(raw["topics"]), "projectID"),
-              "programme": (without_order(raw["programme"]), "id"),
-              "project_vectors": (spark.read.parquet(f"{base}/project_vectors.parquet"), "projectID")}
+    tables = {name: (spark.read.parquet(f"{base}/{name}.parquet"), key) for name, key in
+              [("project", "id"), ("topics", "projectID"), ("programme", "id"), ("project_vectors", "projectID")]}
     frames = []
     for name, (df, key) in tables.items():
         keyed = df.withColumn("_key", F.col(key).cast("string"))
@@ -236,3 +235,129 @@ def repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), F.col("_key").alias("key_value"), "n_rows",
                     "n_distinct_rows"))
     return _union(frames)
+
+
+# SQL statements of the results above that do not depend on input order,
+# over the raw tables registered as views under their own names (DuckDB).
+
+PROJECTS_PER_YEAR_SQL = NOTEBOOK_ROWS_SQL + """
+SELECT CAST(startYear AS INTEGER) AS startYear, count(*) AS n_rows FROM nb
+WHERE startYear IS NOT NULL GROUP BY startYear
+"""
+
+STATUS_FREQUENCIES_SQL = NOTEBOOK_ROWS_SQL + """
+SELECT status, n_rows, round_even(n_rows / sum(n_rows) OVER () * 1000.0, 0) / 1000.0 * 100.0 AS percent
+FROM (SELECT status, count(*) AS n_rows FROM nb WHERE status IS NOT NULL GROUP BY status)
+"""
+
+ZERO_COST_SHARE_SQL = NOTEBOOK_ROWS_SQL + """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE totalCost = 0) AS n_zero,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE totalCost = 0) * 100.0 / count(*) END AS zero_percent
+FROM nb
+"""
+
+THRESHOLD_SUBSETS_SQL = NOTEBOOK_ROWS_SQL + """
+SELECT 'positive_cost' AS subset, count(*) AS n_rows, count(DISTINCT projectID) AS n_projects
+FROM nb WHERE totalCost > 0
+UNION ALL
+SELECT 'at_most_25_partners', count(*), count(DISTINCT projectID) FROM nb WHERE n_organisations <= 25
+"""
+
+SIZE_VS_COST_SQL = NOTEBOOK_ROWS_SQL + """
+SELECT projectID, n_organisations, totalCost, log10(totalCost) AS log10_cost
+FROM nb WHERE totalCost > 0 AND n_organisations IS NOT NULL
+"""
+
+
+def _histogram_sql(values_sql: str, bins: int) -> str:
+    return NOTEBOOK_ROWS_SQL + f""", v AS ({values_sql}),
+s0 AS (SELECT min(x) AS mn, max(x) AS mx, count(*) AS n FROM v),
+s AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi, n FROM s0),
+sw AS (SELECT lo, hi, n, (hi - lo) / {float(bins)} AS w FROM s),
+b AS (SELECT CAST(least(floor((x - lo) / w) + 1, {bins}) AS INTEGER) AS bin, count(*) AS n
+      FROM v, sw GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper,
+       coalesce(b.n, 0) AS n
+FROM sw CROSS JOIN range(1, {bins + 1}) g(bin) LEFT JOIN b ON b.bin = g.bin
+WHERE sw.n > 0
+"""
+
+
+DURATION_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT duration_years AS x FROM nb WHERE duration_years IS NOT NULL", 10)
+
+PARTNER_COUNT_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT CAST(n_organisations AS DOUBLE) AS x FROM nb WHERE n_organisations <= 25", 48)
+
+BOX_STATS_SQL = NOTEBOOK_ROWS_SQL + """, v AS (
+  SELECT 'log_totalCost' AS series, log10(totalCost) AS x FROM nb WHERE totalCost > 0
+  UNION ALL
+  SELECT 'n_organisations', CAST(n_organisations AS DOUBLE) FROM nb WHERE n_organisations IS NOT NULL
+), q AS (
+  SELECT series, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3 FROM v GROUP BY series
+)
+SELECT q.series, q.n, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN v ON v.series = q.series
+GROUP BY q.series, q.n, q1, median, q3
+"""
+
+ROWS_WITH_NULL_SQL = f"""
+SELECT id, {tok('acronym')} AS acronym, {tok('title')} AS title, {tok('ecSignatureDate')} AS raw_value
+FROM project WHERE {iso_date('ecSignatureDate')} IS NULL
+"""
+
+_GEO_PARTS = f"string_split({tok('geolocation')}, ',')"
+
+CAST_LOSS_AUDIT_SQL = f"""
+WITH pr AS (SELECT * FROM project), o AS (
+  SELECT *, {_GEO_PARTS} AS parts FROM organization
+), g AS (
+  SELECT {tok('geolocation')} AS geo,
+         CASE WHEN len(parts) <= 2 THEN {plain_decimal('parts[1]')} END AS lat,
+         CASE WHEN len(parts) <= 2 THEN {plain_decimal('parts[2]')} END AS lon
+  FROM o
+)
+SELECT 'project' AS table_name, 'startDate' AS column_name, count(*) AS n_rows,
+       count({tok('startDate')}) AS n_present,
+       count(*) FILTER (WHERE {tok('startDate')} IS NOT NULL AND {iso_date('startDate')} IS NULL) AS n_lost FROM pr
+UNION ALL
+SELECT 'project', 'endDate', count(*), count({tok('endDate')}),
+       count(*) FILTER (WHERE {tok('endDate')} IS NOT NULL AND {iso_date('endDate')} IS NULL) FROM pr
+UNION ALL
+SELECT 'project', 'ecSignatureDate', count(*), count({tok('ecSignatureDate')}),
+       count(*) FILTER (WHERE {tok('ecSignatureDate')} IS NOT NULL AND {iso_date('ecSignatureDate')} IS NULL) FROM pr
+UNION ALL
+SELECT 'project', 'totalCost', count(*), count({tok('totalCost')}),
+       count(*) FILTER (WHERE {tok('totalCost')} IS NOT NULL AND {money(tok('totalCost'))} IS NULL) FROM pr
+UNION ALL
+SELECT 'project', 'ecMaxContribution', count(*), count({tok('ecMaxContribution')}),
+       count(*) FILTER (WHERE {tok('ecMaxContribution')} IS NOT NULL
+                        AND {money(tok('ecMaxContribution'))} IS NULL) FROM pr
+UNION ALL
+SELECT 'organization', 'totalCost', count(*), count({tok('totalCost')}),
+       count(*) FILTER (WHERE {tok('totalCost')} IS NOT NULL
+                        AND {money("coalesce(" + tok('totalCost') + ", '0')")} IS NULL) FROM o
+UNION ALL
+SELECT 'organization', 'contentUpdateDate', count(*), count({tok('contentUpdateDate')}),
+       count(*) FILTER (WHERE {tok('contentUpdateDate')} IS NOT NULL
+                        AND {iso_datetime('contentUpdateDate')} IS NULL) FROM o
+UNION ALL
+SELECT 'organization', 'latitude', count(*), count(geo), count(*) FILTER (WHERE geo IS NOT NULL AND lat IS NULL) FROM g
+UNION ALL
+SELECT 'organization', 'longitude', count(*), count(geo), count(*) FILTER (WHERE geo IS NOT NULL AND lon IS NULL) FROM g
+"""
+
+
+REPEATED_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, r.key_value, r.n_rows, d.n_distinct_rows
+FROM (SELECT CAST({key} AS VARCHAR) AS key_value, count(*) AS n_rows FROM {table}
+      GROUP BY 1 HAVING count(*) >= 2) r
+JOIN (SELECT key_value, count(*) AS n_distinct_rows
+      FROM (SELECT DISTINCT CAST({key} AS VARCHAR) AS key_value, * FROM {table}) GROUP BY 1) d
+  ON d.key_value = r.key_value""" for table, key in [
+    ("project", "id"), ("topics", "projectID"), ("programme", "id"), ("project_vectors", "projectID")])

@@ -59,16 +59,24 @@ def check_columns(df: DataFrame, required: Iterable[str], table: str = "table")
         raise MissingColumnsError(f"{table} is missing required columns: {', '.join(missing)}")
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Turn whole-value missing tokens into nulls in every text column."""
-    tokens = list(tokens)
+    """Turn whole-value missing tokens into nulls in every text column.
+
+    Built as one SQL projection, so a wide table costs one analysis step.
+    """
+    in_list = ", ".join(_sql_string(t) for t in tokens)
     exprs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        name = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, T.StringType):
-            c = F.when(~c.isin(tokens), c)
-        exprs.append(c.alias(field.name))
-    return df.select(*exprs)
+            exprs.append(f"CASE WHEN {name} IN ({in_list}) THEN NULL ELSE {name} END AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def _file_rank(spark: SparkSession, files: list[str]) -> Column:
@@ -81,12 +89,34 @@ def _file_rank(spark: SparkSession, files: list[str]) -> Column:
     return F.element_at(mapping, F.col("_metadata.file_path")).cast("bigint")
 
 
+_READ_CACHE: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    return (int(status.getModificationTime()), int(status.getLen()), bool(status.isDirectory()))
+
+
 def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """A columnar table with ``src_order`` from file rank and row index."""
+    """A columnar table with ``src_order`` from file rank and row index.
+
+    The reader (schema and file list) is reused while the path is unchanged
+    within a session, so jobs that read the same tables again skip the
+    footer reads.
+    """
+    key = (id(spark._jsparkSession), path, _fingerprint(spark, path))
+    cached = _READ_CACHE.get(key)
+    if cached is not None:
+        return cached
     df = spark.read.parquet(path)
     rank = _file_rank(spark, df.inputFiles())
     order = F.shiftleft(rank, _ROW_BITS) + F.col("_metadata.row_index")
-    return df.select("*", order.alias(SRC_ORDER))
+    out = df.select("*", order.alias(SRC_ORDER))
+    _READ_CACHE[key] = out
+    return out
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:

@@ -57,15 +57,18 @@ def validate_index(vectors: DataFrame, expected_model: str | None = None,
 
 
 def load_project_index(vectors: DataFrame, expected_model: str | None = None,
-                       expected_width: int | None = None) -> DataFrame:
+                       expected_width: int | None = None, with_stats: bool = False):
     """Validated index, one row per project id, with the vector's Euclidean ``norm``.
 
     Rows repeating a project id are copies of each other, so any one is kept.
+    With ``with_stats`` the validation statistics (rows, width, model) are
+    returned as well, so callers need not scan the index again to size work.
     """
-    validate_index(vectors, expected_model, expected_width)
-    return (vectors.select("projectID", "embedding", "model")
-            .dropDuplicates(["projectID"])
-            .withColumn("norm", vector_norm("embedding")))
+    stats = validate_index(vectors, expected_model, expected_width)
+    index = (vectors.select("projectID", "embedding", "model")
+             .dropDuplicates(["projectID"])
+             .withColumn("norm", vector_norm("embedding")))
+    return (index, stats) if with_stats else index
 
 
 def read_project_index(spark, path: str, expected_model: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.plans.matching import proposal_vectors, top_matches
+from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
+from fundscope.sources.raw import read_raw_tables
 from fundscope.session import file_stream, path_exists, stable_work_dir
 from fundscope.sources.vector_index import load_project_index
 
@@ -21,12 +23,21 @@ MATCH_KEY_COLUMNS = ["query_id", "rank", "projectID", "similarity"]
 
 
 def start_matching_stream(proposals_stream: DataFrame, index: DataFrame, out_dir: str, checkpoint: str,
-                          n: int = 10, available_now: bool = True):
-    """Start the streaming query; returns the running ``StreamingQuery``."""
+                          n: int = 10, available_now: bool = True, project_ids: DataFrame | None = None):
+    """Start the streaming query; returns the running ``StreamingQuery``.
+
+    ``project_ids`` holds one row per prepared project row; when given, ranked
+    ids are joined to it exactly as the batch match joins the prepared rows
+    (ids without a row vanish, ids with several rows repeat).
+    """
     index = index.persist()
+    if project_ids is not None:
+        project_ids = project_ids.persist()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         matches = top_matches(proposal_vectors(batch), index, n)
+        if project_ids is not None:
+            matches = matches.join(project_ids, "projectID").select(*MATCH_KEY_COLUMNS)
         matches.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
 
     writer = (proposals_stream.writeStream.foreachBatch(write_batch)
@@ -55,6 +66,8 @@ def stream_proposal_matches(spark: SparkSession, tables_dir: str, n: int = 10,
     index = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"))
     schema = spark.read.parquet(f"{base}/proposals.parquet").schema
     stream = file_stream(spark, f"{base}/proposals.parquet", schema, files_per_batch)
-    query = start_matching_stream(stream, index, f"{state_dir}/out", f"{state_dir}/checkpoint", n)
+    prepared = prepare_projects_from(read_raw_tables(spark, base), NOTEBOOK).select("projectID")
+    query = start_matching_stream(stream, index, f"{state_dir}/out", f"{state_dir}/checkpoint", n,
+                                  project_ids=prepared)
     query.awaitTermination()
     return read_matches(spark, f"{state_dir}/out")

@@ -174,3 +174,29 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, projectID, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, projectID) AS rank FROM s)
 WHERE rank <= 10
 """
+
+
+APPROX_EXACT_BELOW = 20_000
+
+
+def approx_top_matches(spark: SparkSession, tables_dir: str, n: int = 10, nprobe: int | None = None,
+                       exact_below: int = APPROX_EXACT_BELOW) -> DataFrame:
+    """Approximate top ``n`` projects per proposal from an inverted-file search over the index.
+
+    Returned similarities are exact cosines of the returned pairs; which
+    projects are returned may differ from the exact search. An index smaller
+    than ``exact_below`` vectors is scanned exactly, since clustering it
+    would cost more than it saves.
+    """
+    from fundscope.operators.ann import approx_top_k
+    from fundscope.session import checkpoint_root
+
+    checkpoint_root(spark)
+    base = tables_dir.rstrip("/")
+    index, stats = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"), with_stats=True)
+    queries = proposal_vectors(spark.read.parquet(f"{base}/proposals.parquet"))
+    if stats["n_rows"] < exact_below:
+        return top_matches(queries, index, n, index_stats=stats)
+    n_rows = index.count()
+    top = approx_top_k(queries, index, n, n_rows, stats["min_width"], nprobe=nprobe)
+    return top.select(F.col("lkey").alias("query_id"), "rank", F.col("rkey").alias("projectID"), "similarity")

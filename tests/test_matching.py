@@ -133,3 +133,24 @@ def test_funding_text_rounds_half_even(spark):
     got = {r["acronym"]: (r["ec_max_text"], r["annual_text"]) for r in D.project_funding(df).collect()}
     assert got["A"] == ("€1,234", "€656")
     assert got["B"] == ("€-1,234", None)
+
+
+def test_inverted_file_search_recall(spark, data_root):
+    from fundscope.plans.matching import approx_top_matches, proposal_vectors
+
+    tables = f"{data_root}/sf0.1"
+    index, stats = load_project_index(spark.read.parquet(f"{tables}/project_vectors.parquet"), with_stats=True)
+    queries = proposal_vectors(spark.read.parquet(f"{tables}/proposals.parquet"))
+    exact = {(r["query_id"], r["projectID"]) for r in top_matches(queries, index, 10).collect()}
+    rows = approx_top_matches(spark, tables, exact_below=0).collect()
+    got = {(r["query_id"], r["projectID"]) for r in rows}
+    assert len(got) == len(rows)
+    assert len(got & exact) / len(exact) >= 0.9
+    per_query = {}
+    for r in rows:
+        per_query.setdefault(r["query_id"], []).append((r["rank"], r["similarity"]))
+    assert len(per_query) == len({q for q, _ in exact})
+    for ranks in per_query.values():
+        ranks.sort()
+        assert [r for r, _ in ranks] == list(range(1, 11))
+        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))

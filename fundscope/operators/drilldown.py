@@ -99,25 +99,30 @@ def match_statistics(matches: DataFrame, projects: DataFrame | None = None) -> D
         F.max(year).alias("last_start_year"))
 
 
-def project_partners(matches: DataFrame, orgs: DataFrame) -> DataFrame:
+PARTNER_COLUMNS = ["query_id", "projectID", "position", "organisationID", "role", "name", "country", "city",
+                   "geolocation", "latitude", "longitude"]
+
+
+def project_partners(matches: DataFrame, orgs: DataFrame, keep_rank: bool = False) -> DataFrame:
     """The partners of every matched project, role list by role list, with organisation attributes.
 
     Positions number the entries 1, 2, ... per proposal and project in role
-    order, then list order; repeated ids stay.
+    order, then list order; repeated ids stay. With ``keep_rank`` the match
+    rank of the project is carried along as ``rank``.
     """
-    per_project = matches.dropDuplicates(["query_id", "projectID"])
+    per_project = matches.groupBy("query_id", "projectID").agg(
+        F.min("rank").alias("rank"), *[F.first(r).alias(r) for r in ROLES])
     def tagged(role: str) -> Column:
         ids = F.coalesce(F.col(role), F.array().cast("array<bigint>"))
         return F.transform(ids, lambda x: F.struct(x.alias("organisationID"), F.lit(role).alias("role")))
 
     entries = F.concat(*[tagged(r) for r in ROLES])
-    unnested = per_project.select("query_id", "projectID", F.posexplode(entries).alias("pos", "e"))
-    unnested = unnested.select("query_id", "projectID", (F.col("pos") + 1).cast("int").alias("position"),
+    unnested = per_project.select("query_id", "projectID", "rank", F.posexplode(entries).alias("pos", "e"))
+    unnested = unnested.select("query_id", "projectID", "rank", (F.col("pos") + 1).cast("int").alias("position"),
                                "e.organisationID", "e.role")
     attrs = orgs.select("organisationID", "name", "country", "city", "geolocation", "latitude", "longitude")
-    return unnested.join(attrs, "organisationID", "left").select(
-        "query_id", "projectID", "position", "organisationID", "role", "name", "country", "city",
-        "geolocation", "latitude", "longitude")
+    out = unnested.join(attrs, "organisationID", "left")
+    return out.select(*PARTNER_COLUMNS, *(["rank"] if keep_rank else []))
 
 
 def partner_roster(partners: DataFrame) -> DataFrame:
@@ -139,11 +144,12 @@ def partner_directory(partners: DataFrame) -> DataFrame:
             .agg(F.min("position").cast("int").alias("first_position")))
 
 
-def match_partner_counts(partners: DataFrame, matches: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Organisations recurring across a proposal's matches: how many, how high, how often coordinating."""
-    ranks = matches.groupBy("query_id", "projectID").agg(F.min("rank").alias("_rank"))
-    rows = partners.select("query_id", "projectID", "organisationID", "role").join(
-        ranks, ["query_id", "projectID"], "inner")
+def match_partner_counts(partners: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Organisations recurring across a proposal's matches: how many, how high, how often coordinating.
+
+    ``partners`` are project partner rows carrying the match ``rank``.
+    """
+    rows = partners.select("query_id", "projectID", "organisationID", "role", F.col("rank").alias("_rank"))
     per_org = rows.groupBy("query_id", "organisationID").agg(
         F.count_distinct("projectID").alias("n_matched_projects"),
         F.min("_rank").cast("int").alias("best_rank"),

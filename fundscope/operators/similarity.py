@@ -1,13 +1,22 @@
 """Exact cosine top-k between two sets of vectors.
 
 Scoring every (query, item) pair is unavoidable for an exact answer, but the
-pairs are never materialised as rows. Both sides are cut into blocks of
-bounded size by hashing their ids; every query block meets every item block
-in one group of a co-grouped shuffle, where a matrix product (Arrow batches,
-NumPy) scores the block pair and only the k best items per query leave the
-group. A final window keeps the global k best per query from at most
-``k x item blocks`` candidates each. Memory per task is bounded by the block
-size, not by the data, and no key can become hot because blocks are hashed.
+pairs are never materialised as rows. Two physical strategies, chosen by the
+measured size of the query side:
+
+* **Broadcast queries** (query vectors up to ``broadcast_bytes``): the query
+  matrix is shipped once to every executor; each partition of the items is
+  scored by matrix products (Arrow batches, NumPy) in bounded chunks, and
+  only the k best items per query leave the partition. The items are never
+  shuffled.
+* **Blocked join** (larger query sides): both sides are cut into blocks of
+  bounded size by hashing their ids; every query block meets every item block
+  in one group of a co-grouped shuffle, scored the same way.
+
+A final window keeps the global k best per query from the per-partition or
+per-block candidates (at most k from each). Memory per task is bounded by the
+chunk or block size, not by the data, and no key can become hot because
+blocks are hashed.
 
 Ranking: similarity descending, ties by ascending item id; the cosine is 0
 when either vector has length 0.
@@ -28,6 +37,8 @@ from fundscope.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 DEFAULT_BLOCK_ROWS = 2048
+BROADCAST_BYTES = 64 * 1024 * 1024
+QUERY_CHUNK = 1024
 
 
 def _blocks(n: int, block_rows: int) -> int:
@@ -72,11 +83,65 @@ def _block_scorer(k: int, exclude_same: bool):
     return score
 
 
+def _partition_scorer(bq, k: int, exclude_same: bool):
+    def run(batches):
+        keys, unit = bq.value
+        nq = len(keys)
+        if nq == 0:
+            for _ in batches:
+                pass
+            return
+        best_s = np.full((nq, 0), -np.inf)
+        best_i = np.zeros((nq, 0), dtype=np.int64)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            ids = pdf["rkey"].to_numpy(dtype=np.int64)
+            vecs = _stack(pdf["rvec"])
+            norms = pdf["rnorm"].to_numpy(dtype=np.float64)
+            if vecs.shape[1] != unit.shape[1]:
+                raise ValueError(f"vector widths differ: {unit.shape[1]} and {vecs.shape[1]}")
+            scale = np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)
+            new_s, new_i = [], []
+            for lo in range(0, nq, QUERY_CHUNK):
+                sims = (unit[lo:lo + QUERY_CHUNK] @ vecs.T) * scale[None, :]
+                order_key = -sims
+                if exclude_same:
+                    order_key = np.where(keys[lo:lo + QUERY_CHUNK, None] == ids[None, :], np.inf, order_key)
+                cand_s = np.concatenate([-best_s[lo:lo + QUERY_CHUNK], order_key], axis=1)
+                cand_i = np.concatenate([best_i[lo:lo + QUERY_CHUNK],
+                                         np.broadcast_to(ids, (order_key.shape[0], len(ids)))], axis=1)
+                pick = np.lexsort((cand_i, cand_s), axis=1)[:, :k]
+                new_s.append(-np.take_along_axis(cand_s, pick, axis=1))
+                new_i.append(np.take_along_axis(cand_i, pick, axis=1))
+            best_s, best_i = np.vstack(new_s), np.vstack(new_i)
+        if best_s.shape[1] == 0:
+            return
+        rows = np.repeat(np.arange(nq), best_s.shape[1])
+        flat_s, flat_i = best_s.reshape(-1), best_i.reshape(-1)
+        keep = np.isfinite(flat_s)
+        yield pd.DataFrame({"lkey": keys[rows][keep], "rkey": flat_i[keep], "similarity": flat_s[keep]})
+    return run
+
+
+def _broadcast_candidates(left: DataFrame, right: DataFrame, k: int, exclude_same: bool) -> DataFrame:
+    spark = left.sparkSession
+    table = left.toArrow()
+    keys = np.asarray(table.column("lkey").to_numpy(zero_copy_only=False), dtype=np.int64)
+    vecs = _stack(pd.Series(table.column("lvec").to_pylist())) if len(keys) else np.zeros((0, 0))
+    norms = np.asarray(table.column("lnorm").to_numpy(zero_copy_only=False), dtype=np.float64)
+    unit = vecs * np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)[:, None] if len(keys) else vecs
+    bq = spark.sparkContext.broadcast((keys, unit))
+    schema = "lkey bigint, rkey bigint, similarity double"
+    return right.mapInPandas(_partition_scorer(bq, k, exclude_same), schema)
+
+
 def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                  left_key: str, right_key: str, left_vec: str = "embedding",
                  right_vec: str = "embedding", left_norm: str = "norm", right_norm: str = "norm",
                  exclude_same: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
-                 left_rows: int | None = None, right_rows: int | None = None) -> DataFrame:
+                 left_rows: int | None = None, right_rows: int | None = None,
+                 broadcast_bytes: int = BROADCAST_BYTES, width: int | None = None) -> DataFrame:
     """For every left row, the ``k`` right rows of highest cosine similarity.
 
     Returns ``(lkey, rank, rkey, similarity)`` with ranks 1..min(k, right
@@ -97,11 +162,18 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
         left_rows = left.count()
     if right_rows is None:
         right_rows = right.count()
-    lb, rb = _blocks(left_rows, block_rows), _blocks(right_rows, block_rows)
     lhs = left.select(F.col(left_key).cast("bigint").alias("lkey"), F.col(left_vec).alias("lvec"),
                       F.col(left_norm).cast("double").alias("lnorm"))
     rhs = right.select(F.col(right_key).cast("bigint").alias("rkey"), F.col(right_vec).alias("rvec"),
                        F.col(right_norm).cast("double").alias("rnorm"))
+    if width is None and left_rows:
+        width = lhs.agg(F.max(F.size("lvec"))).first()[0] or 0
+    w = Window.partitionBy("lkey").orderBy(F.desc("similarity"), F.asc("rkey"))
+    if left_rows * (width or 0) * 8 <= broadcast_bytes:
+        cands = _broadcast_candidates(lhs, rhs, k, exclude_same)
+        return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
+                .filter(F.col("rank") <= k).select("lkey", "rank", "rkey", "similarity"))
+    lb, rb = _blocks(left_rows, block_rows), _blocks(right_rows, block_rows)
     # block ids must have the same type on both sides, or the groups never meet
     lhs = lhs.select("*", F.pmod(F.xxhash64("lkey"), F.lit(lb)).cast("int").alias("lb"),
                      F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rb"))
@@ -110,6 +182,5 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
     scorer = _block_scorer(k, exclude_same)
     cands = (lhs.groupBy("lb", "rb").cogroup(rhs.groupBy("lb", "rb"))
              .applyInPandas(lambda l, r: scorer(l, r), schema))
-    w = Window.partitionBy("lkey").orderBy(F.desc("similarity"), F.asc("rkey"))
     return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k).select("lkey", "rank", "rkey", "similarity"))

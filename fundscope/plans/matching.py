@@ -51,7 +51,7 @@ def top_matches(queries: DataFrame, index: DataFrame, n: int = 10, index_stats:
             f"proposal vectors ({widths['lo']}..{widths['hi']} wide) do not match the index "
             f"({idx_width} wide)")
     top = cosine_top_k(queries, index, n, left_key="query_id", right_key="projectID",
-                       left_rows=widths["n"], right_rows=idx_rows, **kw)
+                       left_rows=widths["n"], right_rows=idx_rows, width=widths["lo"] or idx_width, **kw)
     return top.select(F.col("lkey").alias("query_id"), "rank", F.col("rkey").alias("projectID"),
                       "similarity")
 
@@ -91,10 +91,11 @@ def load_index_job(spark: SparkSession, tables_dir: str, expected_model: str | N
     return load_project_index(vectors, expected_model)
 
 
-def all_pairs_similar(index: DataFrame, n: int = 10, rows: int | None = None) -> DataFrame:
+def all_pairs_similar(index: DataFrame, n: int = 10, rows: int | None = None,
+                      width: int | None = None, **kw) -> DataFrame:
     """For every indexed project its ``n`` most similar other projects."""
     top = cosine_top_k(index, index, n, left_key="projectID", right_key="projectID",
-                       exclude_same=True, left_rows=rows, right_rows=rows)
+                       exclude_same=True, left_rows=rows, right_rows=rows, width=width, **kw)
     return top.select(F.col("lkey").alias("projectID"), "rank", F.col("rkey").alias("neighbourID"),
                       "similarity")
 
@@ -103,7 +104,7 @@ def all_pairs_similar_projects(spark: SparkSession, tables_dir: str, n: int = 10
     """Related-project links: the ten nearest other projects of every indexed project."""
     vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/project_vectors.parquet")
     index, stats = load_project_index(vectors, with_stats=True)
-    return all_pairs_similar(index, n, stats["n_rows"])
+    return all_pairs_similar(index, n, stats["n_rows"], stats["min_width"])
 
 
 __all__ = ["MATCH_COLUMNS", "proposal_vectors", "top_matches", "attach_projects", "match_vectors_from",

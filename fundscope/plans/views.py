@@ -27,10 +27,10 @@ def _matches(spark: SparkSession, tables_dir: str, n: int = 10, extra: tuple[str
     return raw, match_vectors_from(raw, vectors, proposals, n, extra=extra)
 
 
-def _partners(spark: SparkSession, tables_dir: str, n: int = 10):
+def _partners(spark: SparkSession, tables_dir: str, n: int = 10, keep_rank: bool = False):
     raw, matches = _matches(spark, tables_dir, n)
     orgs = prepare_organisations_from(raw["organization"])
-    return matches, orgs, D.project_partners(matches, orgs)
+    return matches, orgs, D.project_partners(matches, orgs, keep_rank)
 
 
 def match_summary(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -91,8 +91,8 @@ def partner_directory(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def match_partner_counts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Organisations recurring among each proposal's matches, as candidate partners."""
-    matches, orgs, partners = _partners(spark, tables_dir, n)
-    return D.match_partner_counts(partners, matches, orgs)
+    _, orgs, partners = _partners(spark, tables_dir, n, keep_rank=True)
+    return D.match_partner_counts(partners, orgs)
 
 
 def match_country_mix(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -41,8 +41,8 @@ def brute_force(q, p, k, exclude_same=False):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [3, 7, 1000])
-def test_blocked_top_k_equals_brute_force(spark, block_rows):
+@pytest.mark.parametrize("block_rows,broadcast_bytes", [(3, 0), (7, 0), (1000, 0), (1000, 1 << 20)])
+def test_blocked_top_k_equals_brute_force(spark, block_rows, broadcast_bytes):
     rng = np.random.default_rng(7)
     vecs = rng.integers(-2, 3, size=(40, 4)).astype(np.float32)
     vecs[5] = 0.0
@@ -51,7 +51,8 @@ def test_blocked_top_k_equals_brute_force(spark, block_rows):
     queries = [(1000 + j, rng.integers(-2, 3, size=4).astype(np.float32).tolist()) for j in range(6)]
     queries.append((2000, [0.0, 0.0, 0.0, 0.0]))
     left, right = _queries(spark, queries), _queries(spark, items).withColumnRenamed("query_id", "projectID")
-    got = cosine_top_k(left, right, 5, left_key="query_id", right_key="projectID", block_rows=block_rows)
+    got = cosine_top_k(left, right, 5, left_key="query_id", right_key="projectID", block_rows=block_rows,
+                       broadcast_bytes=broadcast_bytes)
     expected = brute_force(queries, items, 5)
     rows = got.collect()
     for qid, exp in expected.items():
@@ -60,12 +61,15 @@ def test_blocked_top_k_equals_brute_force(spark, block_rows):
         assert np.allclose([m[2] for m in mine], [e[1] for e in exp])
 
 
-def test_neighbours_exclude_self_and_prefix_property(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_neighbours_exclude_self_and_prefix_property(spark, broadcast_bytes):
     rng = np.random.default_rng(3)
     items = [(int(i), rng.normal(size=3).astype(np.float32).tolist()) for i in range(25)]
     df = _queries(spark, items)
-    top3 = cosine_top_k(df, df, 3, left_key="query_id", right_key="query_id", exclude_same=True, block_rows=4)
-    top4 = cosine_top_k(df, df, 4, left_key="query_id", right_key="query_id", exclude_same=True, block_rows=4)
+    top3 = cosine_top_k(df, df, 3, left_key="query_id", right_key="query_id", exclude_same=True, block_rows=4,
+                        broadcast_bytes=broadcast_bytes)
+    top4 = cosine_top_k(df, df, 4, left_key="query_id", right_key="query_id", exclude_same=True, block_rows=4,
+                        broadcast_bytes=broadcast_bytes)
     r3 = {(r["lkey"], r["rank"]): r["rkey"] for r in top3.collect()}
     r4 = {(r["lkey"], r["rank"]): r["rkey"] for r in top4.collect()}
     assert all(k[0] != v for k, v in r3.items())

@@ -20,7 +20,7 @@ from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.encoders import DEFAULT_ENCODER
 from fundscope.plans.matching import top_matches
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
-from fundscope.session import list_dirs, path_exists, stable_work_dir
+from fundscope.session import checkpoint_root, list_dirs, path_exists, stable_work_dir
 from fundscope.sources.raw import read_raw_tables
 from fundscope.sources.vector_index import IndexValidationError
 
@@ -73,6 +73,10 @@ def build_index(texts: DataFrame, index_dir: str, encoder=DEFAULT_ENCODER,
         todo = hashed.join(stored.select("projectID", "text_hash"), ["projectID", "text_hash"], "left_anti")
     else:
         todo = hashed
+    # pending texts are materialised once in the shared checkpoint folder, so
+    # the chunk jobs below do not each recompute the preparation
+    checkpoint_root(spark)
+    todo = todo.checkpoint()
     n_todo = todo.count()
     if n_todo:
         n_chunks = max(1, math.ceil(n_todo / chunk_rows))

@@ -79,14 +79,35 @@ def null_tokens_to_null(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> D
     return df.selectExpr(*exprs)
 
 
-def _file_rank(spark: SparkSession, files: list[str]) -> Column:
-    """Map each input file path to its position among the files sorted by path."""
+MAP_FILES = 256
+
+
+def _normalised_paths(spark: SparkSession, files: list[str]) -> list[str]:
     jvm = spark._jvm
-    norm = sorted({str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString()) for f in files})
-    if len(norm) == 1:
-        return F.lit(0).cast("bigint")
-    mapping = F.create_map(*[x for i, f in enumerate(norm) for x in (F.lit(f), F.lit(i))])
-    return F.element_at(mapping, F.col("_metadata.file_path")).cast("bigint")
+    return sorted({str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString()) for f in files})
+
+
+def _with_order(spark: SparkSession, df: DataFrame, within: Column) -> DataFrame:
+    """Add ``src_order``: the file's rank among the input files sorted by path, then ``within``.
+
+    Up to :data:`MAP_FILES` files the rank is a literal lookup in the
+    projection; beyond that it comes from a broadcast join with the file list,
+    whose size is the number of files, not rows.
+    """
+    paths = _normalised_paths(spark, df.inputFiles())
+    path = F.col("_metadata.file_path")
+    if len(paths) <= 1:
+        rank = F.lit(0).cast("bigint")
+        return df.select("*", (F.shiftleft(rank, _ROW_BITS) + within).alias(SRC_ORDER))
+    if len(paths) <= MAP_FILES:
+        mapping = F.create_map(*[x for i, f in enumerate(paths) for x in (F.lit(f), F.lit(i))])
+        rank = F.element_at(mapping, path).cast("bigint")
+        return df.select("*", (F.shiftleft(rank, _ROW_BITS) + within).alias(SRC_ORDER))
+    ranks = spark.createDataFrame(list(enumerate(paths)), "_file_rank bigint, _file_path string")
+    tagged = df.select("*", path.alias("_file_path"), within.alias("_within"))
+    joined = tagged.join(F.broadcast(ranks), "_file_path")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_within")).alias(SRC_ORDER))
 
 
 _READ_CACHE: dict[tuple, DataFrame] = {}
@@ -112,9 +133,7 @@ def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
     if cached is not None:
         return cached
     df = spark.read.parquet(path)
-    rank = _file_rank(spark, df.inputFiles())
-    order = F.shiftleft(rank, _ROW_BITS) + F.col("_metadata.row_index")
-    out = df.select("*", order.alias(SRC_ORDER))
+    out = _with_order(spark, df, F.col("_metadata.row_index"))
     _READ_CACHE[key] = out
     return out
 
@@ -131,11 +150,10 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "PERMISSIVE"))
     df = reader.csv(path)
-    rank = _file_rank(spark, df.inputFiles())
     # A whole file sits in one partition, so the row part of the generated id
     # rises with the row position inside each file.
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return df.select("*", (F.shiftleft(rank, _ROW_BITS) + within).alias(SRC_ORDER))
+    return _with_order(spark, df, within)
 
 
 def _table_path(base: str, name: str, fmt: str) -> str:

@@ -171,3 +171,27 @@ def test_streams_match_batch_and_resume(spark, sf0001, scratch_dir):
         assert (totals[k][1] is None and c is None) or abs(totals[k][1] - c) < 1e-6
     rerun = stream_organisation_totals(spark, sf0001, state_dir=f"{scratch_dir}/o")
     assert rerun.count() == len(expected)
+
+
+def test_input_order_across_many_files(spark, scratch_dir):
+    import fundscope.sources.raw as raw
+
+    folder = os.path.join(scratch_dir, "parts", "topics.parquet")
+    rows = [(i, f"T{i}", f"title {i}") for i in range(30)]
+    df = spark.createDataFrame(rows, "projectID bigint, topic string, title string")
+    df.repartition(6).write.parquet(folder)
+    expected = []
+    import pyarrow.parquet as pq
+
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".parquet"):
+            expected += pq.read_table(os.path.join(folder, name)).column("projectID").to_pylist()
+    old = raw.MAP_FILES
+    try:
+        for limit in (old, 2):
+            raw.MAP_FILES = limit
+            raw._READ_CACHE.clear()
+            got = [r["projectID"] for r in read_raw(spark, folder, "topics").orderBy("src_order").collect()]
+            assert got == expected
+    finally:
+        raw.MAP_FILES = old

@@ -1,0 +1,30 @@
+"""Reusing built query plans.
+
+Building a plan costs many calls between Python and the JVM. DataFrames are
+immutable, so a plan built from the same input DataFrames can be handed out
+again: only the lazy plan is reused, never data, and every action still
+runs the whole job. Inputs are kept alive in the cache so their identities
+stay unique.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Hashable
+
+_PLANS: dict[tuple, tuple] = {}
+
+
+def reuse_plan(name: str, inputs: tuple, params: Hashable, build: Callable[[], object]):
+    """The plan ``build()`` makes for these exact input objects and parameters, built once."""
+    key = (name, tuple(id(x) for x in inputs), params)
+    hit = _PLANS.get(key)
+    if hit is not None:
+        return hit[0]
+    out = build()
+    _PLANS[key] = (out, inputs)
+    return out
+
+
+def clear() -> None:
+    """Forget every reused plan."""
+    _PLANS.clear()

@@ -124,9 +124,9 @@ def _partition_scorer(bq, k: int, exclude_same: bool):
     return run
 
 
-def _broadcast_candidates(left: DataFrame, right: DataFrame, k: int, exclude_same: bool) -> DataFrame:
-    spark = left.sparkSession
-    table = left.toArrow()
+def _broadcast_candidates(table, right: DataFrame, k: int, exclude_same: bool) -> DataFrame:
+    """Score ``right`` partition by partition against the collected query rows in ``table``."""
+    spark = right.sparkSession
     keys = np.asarray(table.column("lkey").to_numpy(zero_copy_only=False), dtype=np.int64)
     vecs = _stack(pd.Series(table.column("lvec").to_pylist())) if len(keys) else np.zeros((0, 0))
     norms = np.asarray(table.column("lnorm").to_numpy(zero_copy_only=False), dtype=np.float64)
@@ -136,19 +136,27 @@ def _broadcast_candidates(left: DataFrame, right: DataFrame, k: int, exclude_sam
     return right.mapInPandas(_partition_scorer(bq, k, exclude_same), schema)
 
 
+def _widths(table) -> set:
+    return {len(v) for v in table.column("lvec").to_pylist() if v is not None}
+
+
 def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                  left_key: str, right_key: str, left_vec: str = "embedding",
                  right_vec: str = "embedding", left_norm: str = "norm", right_norm: str = "norm",
                  exclude_same: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
                  left_rows: int | None = None, right_rows: int | None = None,
-                 broadcast_bytes: int = BROADCAST_BYTES, width: int | None = None) -> DataFrame:
+                 broadcast_bytes: int = BROADCAST_BYTES, width: int | None = None,
+                 expected_width: int | None = None) -> DataFrame:
     """For every left row, the ``k`` right rows of highest cosine similarity.
 
     Returns ``(lkey, rank, rkey, similarity)`` with ranks 1..min(k, right
     rows). With ``exclude_same`` a right row with the left row's key is never
     a candidate (neighbours of an item among the same set). Keys must be
     unique on each side. Row counts, when not given, are measured to size the
-    blocks.
+    blocks. The query side is broadcast when ``rows x width x 8`` bytes stay
+    within ``broadcast_bytes`` (``width``, the vector width, is measured from
+    the right side when not given); with ``expected_width`` collected query
+    vectors of another width are refused.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
@@ -158,21 +166,29 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
     out_schema = "lkey bigint, rank int, rkey bigint, similarity double"
     if k == 0:
         return spark.createDataFrame([], out_schema)
-    if left_rows is None:
-        left_rows = left.count()
-    if right_rows is None:
-        right_rows = right.count()
     lhs = left.select(F.col(left_key).cast("bigint").alias("lkey"), F.col(left_vec).alias("lvec"),
                       F.col(left_norm).cast("double").alias("lnorm"))
     rhs = right.select(F.col(right_key).cast("bigint").alias("rkey"), F.col(right_vec).alias("rvec"),
                        F.col(right_norm).cast("double").alias("rnorm"))
-    if width is None and left_rows:
-        width = lhs.agg(F.max(F.size("lvec"))).first()[0] or 0
     w = Window.partitionBy("lkey").orderBy(F.desc("similarity"), F.asc("rkey"))
-    if left_rows * (width or 0) * 8 <= broadcast_bytes:
-        cands = _broadcast_candidates(lhs, rhs, k, exclude_same)
-        return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
-                .filter(F.col("rank") <= k).select("lkey", "rank", "rkey", "similarity"))
+    if width is None:
+        width = rhs.agg(F.max(F.size("rvec"))).first()[0] or 1
+    # collect at most one row more than the broadcast bound: one job both
+    # proves the size bound and fetches the rows to broadcast
+    max_rows = max(0, broadcast_bytes // (8 * max(width, 1)))
+    if left_rows is None or left_rows <= max_rows:
+        table = lhs.limit(max_rows + 1).toArrow() if max_rows > 0 else None
+        if table is not None and table.num_rows <= max_rows:
+            if expected_width is not None and _widths(table) - {expected_width}:
+                raise ValueError(f"query vectors of widths {sorted(_widths(table))} do not match "
+                                 f"width {expected_width}")
+            cands = _broadcast_candidates(table, rhs, k, exclude_same)
+            return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
+                    .filter(F.col("rank") <= k).select("lkey", "rank", "rkey", "similarity"))
+    if left_rows is None:
+        left_rows = left.count()
+    if right_rows is None:
+        right_rows = right.count()
     lb, rb = _blocks(left_rows, block_rows), _blocks(right_rows, block_rows)
     # block ids must have the same type on both sides, or the groups never meet
     lhs = lhs.select("*", F.pmod(F.xxhash64("lkey"), F.lit(lb)).cast("int").alias("lb"),

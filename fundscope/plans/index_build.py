@@ -21,7 +21,7 @@ from fundscope.operators.encoders import DEFAULT_ENCODER
 from fundscope.plans.matching import top_matches
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
 from fundscope.session import checkpoint_root, list_dirs, path_exists, stable_work_dir
-from fundscope.sources.raw import read_raw_tables
+from fundscope.sources.raw import read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError
 
 CHUNK_ROWS = 200_000
@@ -119,5 +119,5 @@ def match_proposal_texts(spark: SparkSession, tables_dir: str, n: int = 10,
                          encoder=DEFAULT_ENCODER) -> DataFrame:
     """Rank funded projects for every proposal text through the project index."""
     index = build_project_index(spark, tables_dir, encoder=encoder)
-    proposals = spark.read.parquet(f"{tables_dir.rstrip('/')}/proposals.parquet")
+    proposals = read_table(spark, tables_dir, "proposals")
     return match_texts(proposals, index, encoder, n)

@@ -14,7 +14,7 @@ from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.similarity import cosine_top_k
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
 from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, blank
-from fundscope.sources.raw import read_raw_tables
+from fundscope.sources.raw import read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError, load_project_index, validate_index
 
 MATCH_COLUMNS = ["query_id", "rank", "projectID", "similarity", "acronym", "title", "objective",
@@ -34,24 +34,21 @@ def top_matches(queries: DataFrame, index: DataFrame, n: int = 10, index_stats:
                 **kw) -> DataFrame:
     """Per query the ``n`` most cosine-similar indexed projects: ``(query_id, rank, projectID, similarity)``.
 
-    The query vectors are checked against the index width first.
+    Query vectors of another width than the index are refused.
     ``index_stats`` (rows and width, as returned by index validation) saves a
     scan of the index.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    widths = queries.agg(F.min(F.size("embedding")).alias("lo"), F.max(F.size("embedding")).alias("hi"),
-                         F.count(F.lit(1)).alias("n")).first()
     if index_stats is None:
         row = index.agg(F.min(F.size("embedding")).alias("w"), F.count(F.lit(1)).alias("n")).first()
         index_stats = {"min_width": row["w"], "n_rows": row["n"]}
-    idx_width, idx_rows = index_stats["min_width"], index_stats["n_rows"]
-    if widths["n"] and idx_rows and (widths["lo"] != widths["hi"] or widths["lo"] != idx_width):
-        raise IndexValidationError(
-            f"proposal vectors ({widths['lo']}..{widths['hi']} wide) do not match the index "
-            f"({idx_width} wide)")
-    top = cosine_top_k(queries, index, n, left_key="query_id", right_key="projectID",
-                       left_rows=widths["n"], right_rows=idx_rows, width=widths["lo"] or idx_width, **kw)
+    width = index_stats["min_width"]
+    try:
+        top = cosine_top_k(queries, index, n, left_key="query_id", right_key="projectID",
+                           right_rows=index_stats["n_rows"], width=width, expected_width=width, **kw)
+    except ValueError as err:
+        raise IndexValidationError(str(err)) from err
     return top.select(F.col("lkey").alias("query_id"), "rank", F.col("rkey").alias("projectID"),
                       "similarity")
 
@@ -80,14 +77,14 @@ def match_proposal_vectors(spark: SparkSession, tables_dir: str, n: int = 10,
                            expected_model: str | None = None) -> DataFrame:
     """For every proposal, the ``n`` projects with the most similar stored vectors, with their rows."""
     raw = read_raw_tables(spark, tables_dir)
-    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/project_vectors.parquet")
-    proposals = spark.read.parquet(f"{tables_dir.rstrip('/')}/proposals.parquet")
+    vectors = read_table(spark, tables_dir, "project_vectors")
+    proposals = read_table(spark, tables_dir, "proposals")
     return match_vectors_from(raw, vectors, proposals, n, expected_model)
 
 
 def load_index_job(spark: SparkSession, tables_dir: str, expected_model: str | None = None) -> DataFrame:
     """The validated project index with norms: ``(projectID, embedding, model, norm)``."""
-    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/project_vectors.parquet")
+    vectors = read_table(spark, tables_dir, "project_vectors")
     return load_project_index(vectors, expected_model)
 
 
@@ -102,7 +99,7 @@ def all_pairs_similar(index: DataFrame, n: int = 10, rows: int | None = None,
 
 def all_pairs_similar_projects(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Related-project links: the ten nearest other projects of every indexed project."""
-    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/project_vectors.parquet")
+    vectors = read_table(spark, tables_dir, "project_vectors")
     index, stats = load_project_index(vectors, with_stats=True)
     return all_pairs_similar(index, n, stats["n_rows"], stats["min_width"])
 
@@ -134,9 +131,9 @@ def filtered_matches(spark: SparkSession, tables_dir: str, n: int = 10, schemes=
     raw = read_raw_tables(spark, base)
     eligible = eligible_projects(prepare_projects_from(raw, NOTEBOOK), schemes, first_year, last_year,
                                  most_partners)
-    index, stats = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"), with_stats=True)
+    index, stats = load_project_index(read_table(spark, base, "project_vectors"), with_stats=True)
     index = index.join(eligible, "projectID", "left_semi")
-    proposals = spark.read.parquet(f"{base}/proposals.parquet")
+    proposals = read_table(spark, base, "proposals")
     return top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
 
 
@@ -194,8 +191,8 @@ def approx_top_matches(spark: SparkSession, tables_dir: str, n: int = 10, nprobe
 
     checkpoint_root(spark)
     base = tables_dir.rstrip("/")
-    index, stats = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"), with_stats=True)
-    queries = proposal_vectors(spark.read.parquet(f"{base}/proposals.parquet"))
+    index, stats = load_project_index(read_table(spark, base, "project_vectors"), with_stats=True)
+    queries = proposal_vectors(read_table(spark, base, "proposals"))
     if stats["n_rows"] < exact_below:
         return top_matches(queries, index, n, index_stats=stats)
     n_rows = index.count()

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.functions.memo import reuse_plan
 from fundscope.operators.cleaning import (clean_legal, clean_organisations, clean_projects,
                                           clean_topics, fill_empty_terms, split_geolocation)
 from fundscope.operators.features import add_features, add_start_year
@@ -97,6 +98,12 @@ def programme_enrich(df: DataFrame, programme: DataFrame) -> DataFrame:
 
 def prepare_projects_from(raw: dict[str, DataFrame], settings: Settings = PACKAGE) -> DataFrame:
     """The wide project table from the six raw tables (as read by :mod:`fundscope.sources.raw`)."""
+    inputs = tuple(raw[name] for name in ("project", "organization", "euroscivoc", "topics", "legal_basis",
+                                          "programme"))
+    return reuse_plan("prepare_projects", inputs, settings, lambda: _prepare_projects(raw, settings))
+
+
+def _prepare_projects(raw: dict[str, DataFrame], settings: Settings) -> DataFrame:
     project = clean_projects(raw["project"])
     org = raw["organization"]
     roles = project_roles(org, keep_empty=settings.keep_empty)
@@ -116,8 +123,10 @@ def prepare_projects_from(raw: dict[str, DataFrame], settings: Settings = PACKAG
 
 def prepare_organisations_from(org_raw: DataFrame) -> DataFrame:
     """One profile per organisation with parsed coordinates."""
-    summary = org_summary(clean_organisations(org_raw))
-    return split_geolocation(summary).select(*ORG_COLUMNS)
+    def build() -> DataFrame:
+        summary = org_summary(clean_organisations(org_raw))
+        return split_geolocation(summary).select(*ORG_COLUMNS)
+    return reuse_plan("prepare_organisations", (org_raw,), None, build)
 
 
 def prepare_projects(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:

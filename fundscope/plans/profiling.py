@@ -16,8 +16,9 @@ from fundscope.functions.expressions import parse_date, parse_datetime, parse_mo
 from fundscope.operators import distributions as dist
 from fundscope.operators.cleaning import clean_projects, split_geolocation
 from fundscope.plans.prepare import NOTEBOOK, prepare_organisations_from, prepare_projects_from
+from fundscope.session import checkpoint_root
 from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, iso_date, iso_datetime, money, plain_decimal, tok
-from fundscope.sources.raw import RAW_TABLES, SRC_ORDER, read_raw_tables, table_profile, without_order
+from fundscope.sources.raw import RAW_TABLES, SRC_ORDER, read_raw_tables, table_profile, without_order, read_table
 
 LOG_FUNDING_SERIES = ["totalCost", "avg_funding_per_participant", "avg_annual_funding_per_participant"]
 
@@ -114,6 +115,17 @@ def threshold_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.count_distinct("projectID").alias("n_projects"))
 
 
+def _materialised(spark: SparkSession, values: DataFrame) -> DataFrame:
+    """Write a long ``(series, value)`` table to the shared checkpoint folder once.
+
+    The distribution operators read their values in several passes
+    (statistics, then bins or whiskers); without this each pass would rerun
+    the whole preparation.
+    """
+    checkpoint_root(spark)
+    return values.checkpoint()
+
+
 def _hist(values: DataFrame, bins: int) -> DataFrame:
     return dist.histogram(values, bins).drop("series")
 
@@ -121,14 +133,14 @@ def _hist(values: DataFrame, bins: int) -> DataFrame:
 def duration_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Ten equal-width bins of project duration in years."""
     values = dist.long_form(_notebook(spark, tables_dir), {"duration_years": "duration_years"})
-    return _hist(values, bins)
+    return _hist(_materialised(spark, values), bins)
 
 
 def partner_count_histogram(spark: SparkSession, tables_dir: str, bins: int = 48,
                             most: int = 25) -> DataFrame:
     """Equal-width bins of partners per project for projects with at most ``most`` partners."""
     df = _notebook(spark, tables_dir).filter(F.col("n_organisations") <= most)
-    return _hist(dist.long_form(df, {"n_organisations": "n_organisations"}), bins)
+    return _hist(_materialised(spark, dist.long_form(df, {"n_organisations": "n_organisations"})), bins)
 
 
 def _log_funding_values(df: DataFrame) -> DataFrame:
@@ -139,18 +151,20 @@ def _log_funding_values(df: DataFrame) -> DataFrame:
 
 def log_funding_histograms(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
     """Fifty-bin histograms of log10 total cost and of both funding averages (positive cost only)."""
-    return dist.histogram(_log_funding_values(_notebook(spark, tables_dir)), bins)
+    return dist.histogram(_materialised(spark, _log_funding_values(_notebook(spark, tables_dir))), bins)
 
 
 def density_curves(spark: SparkSession, tables_dir: str, points: int = 200, bins: int = 50) -> DataFrame:
     """Exact Gaussian kernel densities of the three log-funding series."""
-    return dist.density_curve(_log_funding_values(_notebook(spark, tables_dir)), points, bins)
+    values = _materialised(spark, _log_funding_values(_notebook(spark, tables_dir)))
+    return dist.density_curve(values, points, bins)
 
 
 def approx_density_curves(spark: SparkSession, tables_dir: str, points: int = 200,
                           bins: int = 50) -> DataFrame:
     """Kernel densities of the log-funding series from pre-binned values."""
-    return dist.density_curve_binned(_log_funding_values(_notebook(spark, tables_dir)), points, bins)
+    values = _materialised(spark, _log_funding_values(_notebook(spark, tables_dir)))
+    return dist.density_curve_binned(values, points, bins)
 
 
 def _box_values(df: DataFrame) -> DataFrame:
@@ -161,7 +175,7 @@ def _box_values(df: DataFrame) -> DataFrame:
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot numbers of log total cost and of partners per project."""
-    return dist.box_stats(_box_values(_notebook(spark, tables_dir)))
+    return dist.box_stats(_materialised(spark, _box_values(_notebook(spark, tables_dir))))
 
 
 def approx_box_stats(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
@@ -222,7 +236,7 @@ def repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows are compared as stored, every column included (nulls equal).
     """
     base = tables_dir.rstrip("/")
-    tables = {name: (spark.read.parquet(f"{base}/{name}.parquet"), key) for name, key in
+    tables = {name: (read_table(spark, base, name), key) for name, key in
               [("project", "id"), ("topics", "projectID"), ("programme", "id"), ("project_vectors", "projectID")]}
     frames = []
     for name, (df, key) in tables.items():

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.expressions import is_blank
 from fundscope.plans.matching import proposal_vectors, top_matches
-from fundscope.sources.raw import read_raw
+from fundscope.sources.raw import read_raw, read_table
 from fundscope.sources.vector_index import load_project_index
 
 MAX_TERM_WORDS = 6
@@ -84,6 +84,6 @@ def weighted_matches(proposals: DataFrame, index: DataFrame, scivoc: DataFrame,
 def topic_weighted_matches(spark: SparkSession, tables_dir: str, n: int = 10, weight: float = 0.3) -> DataFrame:
     """Rank projects for every proposal by text similarity combined with science-term overlap."""
     base = tables_dir.rstrip("/")
-    index = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"))
-    proposals = spark.read.parquet(f"{base}/proposals.parquet")
+    index = load_project_index(read_table(spark, base, "project_vectors"))
+    proposals = read_table(spark, base, "proposals")
     return weighted_matches(proposals, index, read_raw(spark, base, "euroscivoc"), n, weight)

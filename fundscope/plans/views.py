@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope.operators import drilldown as D
 from fundscope.plans.matching import match_vectors_from
 from fundscope.plans.prepare import prepare_organisations_from
-from fundscope.sources.raw import read_raw_tables
+from fundscope.sources.raw import read_raw_tables, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
     base = tables_dir.rstrip("/")
     raw = read_raw_tables(spark, base)
-    vectors = spark.read.parquet(f"{base}/project_vectors.parquet")
-    proposals = spark.read.parquet(f"{base}/proposals.parquet")
+    vectors = read_table(spark, base, "project_vectors")
+    proposals = read_table(spark, base, "proposals")
     return raw, vectors, proposals
 
 

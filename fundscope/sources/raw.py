@@ -168,9 +168,15 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
 
     Missing-value tokens become null, ``src_order`` is added, and for CSV the
     id columns are cast to integers. A missing required column is an error
-    naming the missing columns.
+    naming the missing columns. While the files are unchanged, reading the
+    same table again in a session returns the same DataFrame.
     """
     path = _table_path(base, name, fmt)
+    tokens = tuple(tokens)
+    key = ("raw", id(spark._jsparkSession), path, fmt, tokens, check, _fingerprint(spark, path))
+    cached = _READ_CACHE.get(key)
+    if cached is not None:
+        return cached
     if fmt == "csv":
         df = read_csv_table(spark, path)
     elif fmt == "parquet":
@@ -184,9 +190,20 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
         casts = ID_COLUMNS.get(name, {})
         df = df.select(*[(F.col(f"`{c}`").try_cast(casts[c]).alias(c) if c in casts else F.col(f"`{c}`"))
                          for c in df.columns])
+    _READ_CACHE[key] = df
     return df
 
 
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read ``<base>/<name>.parquet`` as stored (no tokens, no order column), reused while unchanged."""
+    path = _table_path(base, name, "parquet")
+    key = ("plain", id(spark._jsparkSession), path, _fingerprint(spark, path))
+    cached = _READ_CACHE.get(key)
+    if cached is None:
+        cached = _READ_CACHE[key] = spark.read.parquet(path)
+    return cached
+
+
 def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet",
                     tokens: Iterable[str] = NULL_TOKENS) -> dict[str, DataFrame]:
     """All six raw tables, keyed by name."""

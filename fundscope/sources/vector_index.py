@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.expressions import vector_norm
+from fundscope.functions.memo import reuse_plan
 
 
 class IndexValidationError(ValueError):
@@ -64,11 +65,15 @@ def load_project_index(vectors: DataFrame, expected_model: str | None = None,
     With ``with_stats`` the validation statistics (rows, width, model) are
     returned as well, so callers need not scan the index again to size work.
     """
-    stats = validate_index(vectors, expected_model, expected_width)
-    index = (vectors.select("projectID", "embedding", "model")
-             .dropDuplicates(["projectID"])
-             .withColumn("norm", vector_norm("embedding")))
-    return (index, stats) if with_stats else index
+    def build():
+        stats = validate_index(vectors, expected_model, expected_width)
+        index = (vectors.select("projectID", "embedding", "model")
+                 .dropDuplicates(["projectID"])
+                 .withColumn("norm", vector_norm("embedding")))
+        return index, stats
+
+    index, stats = reuse_plan("load_project_index", (vectors,), (expected_model, expected_width), build)
+    return (index, dict(stats)) if with_stats else index
 
 
 def read_project_index(spark, path: str, expected_model: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundscope.plans.matching import proposal_vectors, top_matches
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
-from fundscope.sources.raw import read_raw_tables
+from fundscope.sources.raw import read_raw_tables, read_table
 from fundscope.session import file_stream, path_exists, stable_work_dir
 from fundscope.sources.vector_index import load_project_index
 
@@ -63,8 +63,8 @@ def stream_proposal_matches(spark: SparkSession, tables_dir: str, n: int = 10,
     """
     base = tables_dir.rstrip("/")
     state_dir = state_dir or stable_work_dir(spark, "proposal-stream", base)
-    index = load_project_index(spark.read.parquet(f"{base}/project_vectors.parquet"))
-    schema = spark.read.parquet(f"{base}/proposals.parquet").schema
+    index = load_project_index(read_table(spark, base, "project_vectors"))
+    schema = read_table(spark, base, "proposals").schema
     stream = file_stream(spark, f"{base}/proposals.parquet", schema, files_per_batch)
     prepared = prepare_projects_from(read_raw_tables(spark, base), NOTEBOOK).select("projectID")
     query = start_matching_stream(stream, index, f"{state_dir}/out", f"{state_dir}/checkpoint", n,

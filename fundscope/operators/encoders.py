@@ -18,7 +18,6 @@ Two encoders are provided:
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,41 +30,41 @@ from fundscope.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_TOKEN = re.compile(r"\w+", re.UNICODE)
+# Word tokens: maximal runs of letters, digits, combining marks and underscores, lower-cased.
+TOKEN_SEPARATOR = r"[^\p{L}\p{N}\p{M}_]+"
 
 
-def _token_hash(token: str) -> int:
-    try:
-        import xxhash
+def token_hashes(text: F.Column) -> F.Column:
+    """64-bit hashes of the lower-cased word tokens of a text, computed in the JVM."""
+    tokens = F.filter(F.split(F.lower(text), TOKEN_SEPARATOR), lambda t: t != "")
+    return F.transform(tokens, lambda t: F.xxhash64(t))
 
-        return xxhash.xxh64_intdigest(token.encode("utf-8"))
-    except ImportError:
-        import hashlib
 
-        return int.from_bytes(hashlib.blake2b(token.encode("utf-8"), digest_size=8).digest(), "little")
+def scatter_hashes(hashes: pd.Series, width: int) -> pd.Series:
+    """Signed feature-hashing vectors from per-text token hashes (float32, unit length or all zero).
 
-
-def hash_embed(texts: pd.Series, width: int) -> pd.Series:
-    """Signed feature-hashing vectors of a batch of texts (float32, unit length or all zero)."""
-    out = np.zeros((len(texts), width), dtype=np.float64)
-    rows, cols, signs = [], [], []
-    for i, text in enumerate(texts):
-        if text is None or (isinstance(text, float) and np.isnan(text)):
-            continue
-        for tok in _TOKEN.findall(str(text).lower()):
-            h = _token_hash(tok)
-            rows.append(i)
-            cols.append(h % width)
-            signs.append(1.0 if (h >> 63) & 1 == 0 else -1.0)
-    if rows:
-        np.add.at(out, (np.asarray(rows), np.asarray(cols)), np.asarray(signs))
+    Bucket is the unsigned hash modulo ``width``; the sign is its top bit.
+    """
+    lengths = np.fromiter((0 if h is None else len(h) for h in hashes), dtype=np.int64, count=len(hashes))
+    out = np.zeros((len(hashes), width), dtype=np.float64)
+    if lengths.sum():
+        flat = np.concatenate([np.asarray(h, dtype=np.int64) for h in hashes if h is not None and len(h)])
+        unsigned = flat.view(np.uint64)
+        rows = np.repeat(np.arange(len(hashes)), lengths)
+        cols = (unsigned % np.uint64(width)).astype(np.int64)
+        signs = np.where((unsigned >> np.uint64(63)) == 0, 1.0, -1.0)
+        np.add.at(out, (rows, cols), signs)
     norms = np.linalg.norm(out, axis=1, keepdims=True)
     out = np.where(norms > 0, out / np.where(norms > 0, norms, 1.0), 0.0).astype(np.float32)
     return pd.Series(list(out))
 
 
 class HashingEncoder:
-    """Signed feature hashing of word tokens into ``width`` dimensions."""
+    """Signed feature hashing of word tokens into ``width`` dimensions.
+
+    Tokenising and hashing are Spark expressions; only the scatter-add into
+    the vector runs in Python, vectorised over an Arrow batch.
+    """
 
     def __init__(self, width: int = 64):
         self.width = width
@@ -76,10 +75,10 @@ class HashingEncoder:
 
         @F.pandas_udf(T.ArrayType(T.FloatType()))
         def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield hash_embed(texts, width)
+            for hashes in batches:
+                yield scatter_hashes(hashes, width)
 
-        return df.withColumn(out_col, embed(F.col(text_col)))
+        return df.withColumn(out_col, embed(token_hashes(F.col(text_col))))
 
 
 _MODELS: dict[str, object] = {}

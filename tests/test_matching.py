@@ -158,3 +158,38 @@ def test_inverted_file_search_recall(spark, data_root):
         ranks.sort()
         assert [r for r, _ in ranks] == list(range(1, 11))
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+
+
+def test_hashing_encoder_is_deterministic_and_normalised(spark):
+    from fundscope.operators.encoders import HashingEncoder
+
+    enc = HashingEncoder(16)
+    # made-up texts: a repeat, a blank one and one with accents and punctuation
+    rows = [(1, "Solar cells, thin films"), (2, "solar CELLS thin-films"), (3, "   "), (4, None),
+            (5, "Solar cells, thin films"), (6, "Tös Mae — café")]
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    got = {r["id"]: np.asarray(r["embedding"]) for r in enc.transform(df).collect()}
+    assert np.array_equal(got[1], got[5]) and np.array_equal(got[1], got[2])
+    assert not got[3].any() and not got[4].any()
+    assert abs(np.linalg.norm(got[6]) - 1.0) < 1e-6
+    again = {r["id"]: np.asarray(r["embedding"]) for r in enc.transform(df.repartition(3)).collect()}
+    assert all(np.array_equal(got[k], again[k]) for k in got)
+
+
+def test_index_build_resumes_and_replaces_changed_texts(spark, scratch_dir):
+    from fundscope.operators.encoders import HashingEncoder
+    from fundscope.plans.index_build import _chunks, build_index
+
+    enc = HashingEncoder(64)
+    texts = spark.createDataFrame([(1, "alpha beta"), (2, "gamma"), (3, "delta epsilon")], "projectID bigint, text string")
+    first = {r["projectID"]: r["embedding"] for r in build_index(texts, scratch_dir, enc).collect()}
+    n_chunks = len(_chunks(spark, scratch_dir))
+    second = {r["projectID"]: r["embedding"] for r in build_index(texts, scratch_dir, enc).collect()}
+    assert second == first and len(_chunks(spark, scratch_dir)) == n_chunks
+    changed = spark.createDataFrame([(1, "alpha beta"), (2, "theta iota kappa lambda"), (3, "delta epsilon")],
+                                    "projectID bigint, text string")
+    third = {r["projectID"]: r["embedding"] for r in build_index(changed, scratch_dir, enc).collect()}
+    assert third[1] == first[1] and third[3] == first[3] and third[2] != first[2]
+    assert len(third) == 3
+    with pytest.raises(IndexValidationError):
+        build_index(texts, scratch_dir, HashingEncoder(32))

@@ -59,9 +59,10 @@ def stripped(col: str) -> str:
 # the columns that do not depend on input order.
 NOTEBOOK_ROWS_SQL = f"""
 WITH p AS (
-  SELECT id AS projectID, {tok('status')} AS status, {tok('fundingScheme')} AS fundingScheme,
-         {tok('topics')} AS topics, {money(tok('totalCost'))} AS totalCost,
-         {money(tok('ecMaxContribution'))} AS ecMaxContribution,
+  SELECT id AS projectID, {tok('acronym')} AS acronym, {tok('title')} AS title,
+         {tok('objective')} AS objective, {tok('status')} AS status,
+         {tok('fundingScheme')} AS fundingScheme, {tok('topics')} AS topics,
+         {money(tok('totalCost'))} AS totalCost, {money(tok('ecMaxContribution'))} AS ecMaxContribution,
          {iso_date('startDate')} AS startDate, {iso_date('endDate')} AS endDate
   FROM project
 ), roles AS (
@@ -70,12 +71,40 @@ WITH p AS (
                                                      'associatedPartner')) AS n_organisations
   FROM organization GROUP BY projectID
 ), nb AS (
-  SELECT p.projectID, p.status, p.fundingScheme, p.totalCost, p.ecMaxContribution,
-         year(p.startDate) AS startYear, roles.n_organisations,
-         date_diff('day', p.startDate, p.endDate) / 365.25 AS duration_years
+  SELECT p.projectID, p.acronym, p.title, p.objective, p.status, p.fundingScheme, p.totalCost,
+         p.ecMaxContribution, p.startDate, year(p.startDate) AS startYear, roles.n_organisations,
+         date_diff('day', p.startDate, p.endDate) / 365.25 AS duration_years,
+         {tok('t.title')} AS title_topic, {tok('g.objective')} AS topic_objective,
+         'HORIZON_' || p.topics AS funding_id,
+         'https://cordis.europa.eu/project/id/' || CAST(p.projectID AS VARCHAR) AS cordis_project_url,
+         'https://cordis.europa.eu/programme/id/HORIZON_' || p.topics AS cordis_funding_url
   FROM p
   LEFT JOIN roles ON roles.projectID = p.projectID
   LEFT JOIN topics t ON t.projectID = p.projectID
-  LEFT JOIN programme g ON g.id = 'HORIZON_' || p.topics
+  LEFT JOIN (SELECT {tok('id')} AS id, objective FROM programme) g ON g.id = 'HORIZON_' || p.topics
+)
+"""
+
+# Top ten indexed projects per matchable proposal joined to those rows (as ``m``).
+MATCH_ROWS_SQL = NOTEBOOK_ROWS_SQL + f""", idx AS (
+  SELECT projectID, embedding,
+         sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS nrm
+  FROM (SELECT DISTINCT ON (projectID) projectID, embedding FROM project_vectors)
+), q AS (
+  SELECT query_id, embedding,
+         sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS nrm
+  FROM proposals WHERE NOT {blank('text')} AND embedding IS NOT NULL
+), scored AS (
+  SELECT q.query_id, idx.projectID,
+         CASE WHEN q.nrm > 0 AND idx.nrm > 0 THEN list_dot_product(CAST(q.embedding AS DOUBLE[]),
+              CAST(idx.embedding AS DOUBLE[])) / (q.nrm * idx.nrm) ELSE 0.0 END AS similarity
+  FROM q CROSS JOIN idx
+), top AS (
+  SELECT query_id, CAST(rank AS INTEGER) AS rank, projectID, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, projectID) AS rank FROM scored)
+  WHERE rank <= 10
+), m AS (
+  SELECT top.query_id, top.rank, top.projectID, top.similarity, nb.* EXCLUDE (projectID)
+  FROM top JOIN nb ON nb.projectID = top.projectID
 )
 """

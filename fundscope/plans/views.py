@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope.operators import drilldown as D
 from fundscope.plans.matching import match_vectors_from
 from fundscope.plans.prepare import prepare_organisations_from
+from fundscope.plans.sql_rules import MATCH_ROWS_SQL
 from fundscope.sources.raw import read_raw_tables, read_table
 
 
@@ -110,3 +111,45 @@ def org_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map point of every organisation with both coordinates."""
     raw = read_raw_tables(spark, tables_dir)
     return D.org_location(prepare_organisations_from(raw["organization"]))
+
+
+# SQL statements of the views whose result does not depend on input order
+# (DuckDB, raw tables as views; ``m`` holds the match rows).
+MATCH_SUMMARY_SQL = MATCH_ROWS_SQL + "SELECT query_id, rank, acronym, title FROM m"
+
+MATCH_FACETS_SQL = MATCH_ROWS_SQL + """
+SELECT query_id, 'acronym' AS facet, acronym AS value, CAST(min(rank) AS INTEGER) AS first_rank
+FROM m WHERE acronym IS NOT NULL GROUP BY query_id, acronym
+UNION ALL
+SELECT query_id, 'title_topic', title_topic, CAST(min(rank) AS INTEGER)
+FROM m WHERE title_topic IS NOT NULL GROUP BY query_id, title_topic
+"""
+
+PROJECT_DETAIL_SQL = MATCH_ROWS_SQL + """
+SELECT query_id, acronym, arg_min(projectID, rank) AS projectID, arg_min(title, rank) AS title,
+       arg_min(objective, rank) AS objective, arg_min(cordis_project_url, rank) AS cordis_project_url
+FROM m WHERE acronym IS NOT NULL GROUP BY query_id, acronym
+"""
+
+FUNDING_DETAIL_SQL = MATCH_ROWS_SQL + """
+SELECT query_id, title_topic, topic_objective, cordis_funding_url FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id, title_topic
+                               ORDER BY rank, topic_objective NULLS LAST) AS pick
+  FROM m WHERE title_topic IS NOT NULL)
+WHERE pick = 1
+"""
+
+MATCH_FUNDING_MIX_SQL = MATCH_ROWS_SQL + """
+SELECT query_id, title_topic, n_matches, n_matches / sum(n_matches) OVER (PARTITION BY query_id) AS share
+FROM (SELECT query_id, title_topic, count(*) AS n_matches FROM m WHERE title_topic IS NOT NULL
+      GROUP BY query_id, title_topic)
+"""
+
+MATCH_STATISTICS_SQL = MATCH_ROWS_SQL + """
+SELECT query_id, count(*) AS n_rows, count(DISTINCT projectID) AS n_projects,
+       sum(ecMaxContribution) AS total_ec_max, avg(ecMaxContribution) AS mean_ec_max,
+       avg(duration_years) AS mean_duration_years,
+       CAST(min(year(startDate)) AS INTEGER) AS first_start_year,
+       CAST(max(year(startDate)) AS INTEGER) AS last_start_year
+FROM m GROUP BY query_id
+"""

@@ -73,13 +73,14 @@ def build_index(texts: DataFrame, index_dir: str, encoder=DEFAULT_ENCODER,
         todo = hashed.join(stored.select("projectID", "text_hash"), ["projectID", "text_hash"], "left_anti")
     else:
         todo = hashed
-    # pending texts are materialised once in the shared checkpoint folder, so
-    # the chunk jobs below do not each recompute the preparation
-    checkpoint_root(spark)
-    todo = todo.checkpoint()
     n_todo = todo.count()
     if n_todo:
         n_chunks = max(1, math.ceil(n_todo / chunk_rows))
+        if n_chunks > 1:
+            # pending texts are materialised once in the shared checkpoint
+            # folder, so the chunk jobs do not each recompute the preparation
+            checkpoint_root(spark)
+            todo = todo.checkpoint()
         run = uuid.uuid4().hex[:8]
         chunk_of = F.pmod(F.xxhash64("projectID"), F.lit(n_chunks))
         # every chunk is embedded; each is its own job so a stop loses at most one

@@ -23,9 +23,6 @@ from fundscope.plans.matching import proposal_vectors, top_matches
 from fundscope.sources.raw import read_raw, read_table
 from fundscope.sources.vector_index import load_project_index
 
-MAX_TERM_WORDS = 6
-
-
 def _normal(c):
     return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
@@ -37,14 +34,25 @@ def project_term_sets(scivoc: DataFrame) -> DataFrame:
             .filter(F.col("term") != "").dropDuplicates())
 
 
-def text_terms(texts: DataFrame, vocabulary: DataFrame, max_words: int = MAX_TERM_WORDS) -> DataFrame:
-    """Vocabulary terms occurring in each text as whole word sequences: ``(query_id, term)``."""
+def text_terms(texts: DataFrame, vocabulary: DataFrame, max_words: int | None = None) -> DataFrame:
+    """Vocabulary terms occurring in each text as whole word sequences: ``(query_id, term)``.
+
+    Word sequences are generated up to the length of the longest vocabulary
+    term (measured when ``max_words`` is not given), since longer ones cannot
+    match.
+    """
+    if max_words is None:
+        longest = vocabulary.agg(F.max(F.size(F.split("term", " ")))).first()[0]
+        max_words = max(1, longest or 1)
     words = texts.select("query_id", F.split(_normal(F.regexp_replace("text", r"[^\p{L}\p{N}\s]", " ")),
                                              " ").alias("w"))
-    grams = words.select("query_id", F.posexplode("w").alias("i", "word"), "w").select(
-        "query_id", F.explode(F.transform(F.sequence(F.lit(1), F.lit(max_words)),
-                                          lambda k: F.array_join(F.slice("w", F.col("i") + 1, k), " ")))
-        .alias("term")).filter(F.col("term") != "")
+    # every word sequence of 1..max_words words, built inside the array so a
+    # text's words are not copied once per position
+    per_length = F.transform(F.sequence(F.lit(1), F.lit(max_words)), lambda k: F.transform(
+        F.sequence(F.lit(1), F.size("w")), lambda i: F.array_join(F.slice("w", i, k), " ")))
+    grams_of_text = F.when(F.size("w") > 0, F.flatten(per_length)).otherwise(F.array().cast("array<string>"))
+    grams = (words.select("query_id", F.explode(grams_of_text).alias("term"))
+             .filter(F.col("term") != ""))
     return grams.join(vocabulary, "term", "left_semi").dropDuplicates()
 
 

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope.functions.expressions import vector_norm
-from fundscope.operators.similarity import DEFAULT_BLOCK_ROWS, _block_scorer, cosine_top_k
+from fundscope.operators.similarity import _block_scorer, cosine_top_k
 
 # Share of clusters a query probes by default. Measured on 64-wide text
 # vectors, half the clusters keep more than nine in ten exact neighbours.
 PROBE_SHARE = 0.5
+# Largest number of index vectors scored together for one cluster.
+CLUSTER_BLOCK_ROWS = 8192
 
 
 def _unit(vec: str, norm: str):
@@ -56,7 +58,7 @@ def build_clusters(index: DataFrame, n_rows: int, width: int, rounds: int = 1,
 
 
 def approx_top_k(queries: DataFrame, index: DataFrame, k: int, n_rows: int, width: int,
-                 nprobe: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
+                 nprobe: int | None = None, block_rows: int = CLUSTER_BLOCK_ROWS,
                  query_rows: int | None = None) -> DataFrame:
     """Approximate top ``k`` per query: ``(lkey, rank, rkey, similarity)`` like the exact search."""
     centroids, members = build_clusters(index, n_rows, width)
@@ -90,8 +92,7 @@ def approx_top_k(queries: DataFrame, index: DataFrame, k: int, n_rows: int, widt
              .join(ranked.groupBy("lkey").agg(F.count(F.lit(1)).alias("got")), "lkey", "left")
              .filter(F.coalesce(F.col("got"), F.lit(0)) < target).select(F.col("lkey").alias("query_id")))
     short_q = queries.join(short, "query_id", "left_semi")
-    exact = cosine_top_k(short_q, index, k, left_key="query_id", right_key="projectID", right_rows=n_rows,
-                         block_rows=block_rows)
+    exact = cosine_top_k(short_q, index, k, left_key="query_id", right_key="projectID", right_rows=n_rows)
     kept = ranked.join(short.withColumnRenamed("query_id", "lkey"), "lkey", "left_anti")
     return kept.select("lkey", "rank", "rkey", "similarity").unionByName(
         exact.select("lkey", "rank", "rkey", "similarity"))

@@ -36,21 +36,80 @@ from fundscope.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-DEFAULT_BLOCK_ROWS = 2048
 BROADCAST_BYTES = 64 * 1024 * 1024
+BLOCK_BYTES = 32 * 1024 * 1024
+MIN_BLOCK_ROWS = 1024
 QUERY_CHUNK = 1024
+ITEM_CHUNK = 8192
+DEFAULT_BLOCK_ROWS = None
 
 
 def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
+def block_size(left_rows: int, right_rows: int, width: int, parallelism: int) -> int:
+    """Rows per block for the blocked join.
+
+    Large enough to keep the replication (each row is copied once per block
+    of the other side) low, small enough for ``BLOCK_BYTES`` of vectors per
+    block, and giving at least ``2 x parallelism`` block pairs when the data
+    allows.
+    """
+    by_memory = max(MIN_BLOCK_ROWS, BLOCK_BYTES // (8 * max(width, 1)))
+    by_parallelism = int(math.sqrt(max(left_rows, 1) * max(right_rows, 1) / max(2 * parallelism, 1)))
+    return max(MIN_BLOCK_ROWS, min(by_memory, by_parallelism))
+
+
 def _stack(series: pd.Series) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, 0))
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
+def _running_top_k(keys: np.ndarray, unit: np.ndarray, chunks, k: int, exclude_same: bool):
+    """Best ``k`` items per query over a stream of item chunks ``(ids, vectors, norms)``.
+
+    Queries are handled :data:`QUERY_CHUNK` rows at a time, so memory stays
+    bounded by the chunk sizes whatever the number of queries and items.
+    Ties go to the smaller item id.
+    """
+    nq = len(keys)
+    best_s = np.full((nq, 0), -np.inf)
+    best_i = np.zeros((nq, 0), dtype=np.int64)
+    for ids, vecs, norms in chunks:
+        if len(ids) == 0:
+            continue
+        if vecs.shape[1] != unit.shape[1]:
+            raise ValueError(f"vector widths differ: {unit.shape[1]} and {vecs.shape[1]}")
+        scale = np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)
+        new_s, new_i = [], []
+        for lo in range(0, nq, QUERY_CHUNK):
+            sims = (unit[lo:lo + QUERY_CHUNK] @ vecs.T) * scale[None, :]
+            order_key = -sims
+            if exclude_same:
+                order_key = np.where(keys[lo:lo + QUERY_CHUNK, None] == ids[None, :], np.inf, order_key)
+            cand_s = np.concatenate([-best_s[lo:lo + QUERY_CHUNK], order_key], axis=1)
+            cand_i = np.concatenate([best_i[lo:lo + QUERY_CHUNK],
+                                     np.broadcast_to(ids, (order_key.shape[0], len(ids)))], axis=1)
+            pick = np.lexsort((cand_i, cand_s), axis=1)[:, :k]
+            new_s.append(-np.take_along_axis(cand_s, pick, axis=1))
+            new_i.append(np.take_along_axis(cand_i, pick, axis=1))
+        best_s, best_i = np.vstack(new_s), np.vstack(new_i)
+    if best_s.shape[1] == 0:
+        return None
+    rows = np.repeat(np.arange(nq), best_s.shape[1])
+    flat_s, flat_i = best_s.reshape(-1), best_i.reshape(-1)
+    keep = np.isfinite(flat_s)
+    return pd.DataFrame({"lkey": keys[rows][keep], "rkey": flat_i[keep], "similarity": flat_s[keep]})
+
+
+def _unit_rows(vecs: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    if len(vecs) == 0:
+        return vecs
+    return vecs * np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)[:, None]
+
+
 def _block_scorer(k: int, exclude_same: bool):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"lkey": pd.Series([], dtype="int64"),
@@ -58,69 +117,30 @@ def _block_scorer(k: int, exclude_same: bool):
                               "similarity": pd.Series([], dtype="float64")})
         if len(left) == 0 or len(right) == 0 or k == 0:
             return empty
-        right = right.sort_values("rkey", kind="stable").reset_index(drop=True)
-        lv, rv = _stack(left["lvec"]), _stack(right["rvec"])
-        if lv.shape[1] != rv.shape[1]:
-            raise ValueError(f"vector widths differ: {lv.shape[1]} and {rv.shape[1]}")
-        ln = left["lnorm"].to_numpy(dtype=np.float64)
-        rn = right["rnorm"].to_numpy(dtype=np.float64)
-        dots = lv @ rv.T
-        denom = np.outer(ln, rn)
-        sims = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-        lkeys = left["lkey"].to_numpy(dtype=np.int64)
-        rkeys = right["rkey"].to_numpy(dtype=np.int64)
-        order_key = -sims
-        if exclude_same:
-            order_key = np.where(lkeys[:, None] == rkeys[None, :], np.inf, order_key)
-        # right rows are sorted by id, so a stable sort breaks ties by ascending id
-        take = min(k, len(right))
-        idx = np.argsort(order_key, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(len(left)), take)
-        cols = idx.reshape(-1)
-        keep = np.isfinite(order_key[rows, cols])
-        return pd.DataFrame({"lkey": lkeys[rows][keep], "rkey": rkeys[cols][keep],
-                             "similarity": sims[rows, cols][keep]})
+        keys = left["lkey"].to_numpy(dtype=np.int64)
+        unit = _unit_rows(_stack(left["lvec"]), left["lnorm"].to_numpy(dtype=np.float64))
+        ids = right["rkey"].to_numpy(dtype=np.int64)
+        vecs = _stack(right["rvec"])
+        norms = right["rnorm"].to_numpy(dtype=np.float64)
+        chunks = ((ids[i:i + ITEM_CHUNK], vecs[i:i + ITEM_CHUNK], norms[i:i + ITEM_CHUNK])
+                  for i in range(0, len(ids), ITEM_CHUNK))
+        out = _running_top_k(keys, unit, chunks, k, exclude_same)
+        return empty if out is None else out
     return score
 
 
 def _partition_scorer(bq, k: int, exclude_same: bool):
     def run(batches):
         keys, unit = bq.value
-        nq = len(keys)
-        if nq == 0:
-            for _ in batches:
+        chunks = ((pdf["rkey"].to_numpy(dtype=np.int64), _stack(pdf["rvec"]),
+                   pdf["rnorm"].to_numpy(dtype=np.float64)) for pdf in batches if len(pdf))
+        if len(keys) == 0:
+            for _ in chunks:
                 pass
             return
-        best_s = np.full((nq, 0), -np.inf)
-        best_i = np.zeros((nq, 0), dtype=np.int64)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            ids = pdf["rkey"].to_numpy(dtype=np.int64)
-            vecs = _stack(pdf["rvec"])
-            norms = pdf["rnorm"].to_numpy(dtype=np.float64)
-            if vecs.shape[1] != unit.shape[1]:
-                raise ValueError(f"vector widths differ: {unit.shape[1]} and {vecs.shape[1]}")
-            scale = np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)
-            new_s, new_i = [], []
-            for lo in range(0, nq, QUERY_CHUNK):
-                sims = (unit[lo:lo + QUERY_CHUNK] @ vecs.T) * scale[None, :]
-                order_key = -sims
-                if exclude_same:
-                    order_key = np.where(keys[lo:lo + QUERY_CHUNK, None] == ids[None, :], np.inf, order_key)
-                cand_s = np.concatenate([-best_s[lo:lo + QUERY_CHUNK], order_key], axis=1)
-                cand_i = np.concatenate([best_i[lo:lo + QUERY_CHUNK],
-                                         np.broadcast_to(ids, (order_key.shape[0], len(ids)))], axis=1)
-                pick = np.lexsort((cand_i, cand_s), axis=1)[:, :k]
-                new_s.append(-np.take_along_axis(cand_s, pick, axis=1))
-                new_i.append(np.take_along_axis(cand_i, pick, axis=1))
-            best_s, best_i = np.vstack(new_s), np.vstack(new_i)
-        if best_s.shape[1] == 0:
-            return
-        rows = np.repeat(np.arange(nq), best_s.shape[1])
-        flat_s, flat_i = best_s.reshape(-1), best_i.reshape(-1)
-        keep = np.isfinite(flat_s)
-        yield pd.DataFrame({"lkey": keys[rows][keep], "rkey": flat_i[keep], "similarity": flat_s[keep]})
+        out = _running_top_k(keys, unit, chunks, k, exclude_same)
+        if out is not None:
+            yield out
     return run
 
 
@@ -130,7 +150,7 @@ def _broadcast_candidates(table, right: DataFrame, k: int, exclude_same: bool) -
     keys = np.asarray(table.column("lkey").to_numpy(zero_copy_only=False), dtype=np.int64)
     vecs = _stack(pd.Series(table.column("lvec").to_pylist())) if len(keys) else np.zeros((0, 0))
     norms = np.asarray(table.column("lnorm").to_numpy(zero_copy_only=False), dtype=np.float64)
-    unit = vecs * np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)[:, None] if len(keys) else vecs
+    unit = _unit_rows(vecs, norms)
     bq = spark.sparkContext.broadcast((keys, unit))
     schema = "lkey bigint, rkey bigint, similarity double"
     return right.mapInPandas(_partition_scorer(bq, k, exclude_same), schema)
@@ -143,7 +163,7 @@ def _widths(table) -> set:
 def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                  left_key: str, right_key: str, left_vec: str = "embedding",
                  right_vec: str = "embedding", left_norm: str = "norm", right_norm: str = "norm",
-                 exclude_same: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
+                 exclude_same: bool = False, block_rows: int | None = DEFAULT_BLOCK_ROWS,
                  left_rows: int | None = None, right_rows: int | None = None,
                  broadcast_bytes: int = BROADCAST_BYTES, width: int | None = None,
                  expected_width: int | None = None) -> DataFrame:
@@ -189,6 +209,8 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
         left_rows = left.count()
     if right_rows is None:
         right_rows = right.count()
+    if block_rows is None:
+        block_rows = block_size(left_rows, right_rows, width, spark.sparkContext.defaultParallelism)
     lb, rb = _blocks(left_rows, block_rows), _blocks(right_rows, block_rows)
     # block ids must have the same type on both sides, or the groups never meet
     lhs = lhs.select("*", F.pmod(F.xxhash64("lkey"), F.lit(lb)).cast("int").alias("lb"),

@@ -27,7 +27,7 @@ from fundscope.operators.cleaning import (clean_legal, clean_organisations, clea
 from fundscope.operators.features import add_features, add_start_year
 from fundscope.operators.summaries import (org_summary, project_legal_titles, project_roles,
                                            project_terms)
-from fundscope.sources.raw import SRC_ORDER, read_raw_tables
+from fundscope.sources.raw import RAW_TABLES, SRC_ORDER, read_raw_tables
 
 DROPPED_PROJECT_COLUMNS = ["ecSignatureDate", "nature", "contentUpdateDate", "rcn", "grantDoi"]
 
@@ -165,3 +165,27 @@ def write_prepared(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str
 __all__ = ["PACKAGE", "NOTEBOOK", "Settings", "SRC_ORDER", "prepare_projects", "prepare_projects_notebook",
            "prepare_organisations", "prepare_projects_from", "prepare_organisations_from",
            "project_wide", "programme_enrich", "write_prepared"]
+
+
+def run_preparation(spark: SparkSession, input_paths: dict[str, str], output_path: str,
+                    fmt: str = "parquet", settings: Settings = PACKAGE, output_format: str = "parquet") -> str:
+    """One job from six input paths to one output path: the wide project table.
+
+    ``input_paths`` maps each raw table name (``project``, ``organization``,
+    ``euroscivoc``, ``topics``, ``legal_basis``, ``programme``) to its file
+    or folder. The output is written as Parquet, or as CSV with lists as JSON
+    text when ``output_format`` is ``"csv"``.
+    """
+    from fundscope.sources.interchange import write_csv
+    from fundscope.sources.raw import read_raw
+
+    missing = [name for name in RAW_TABLES if name not in input_paths]
+    if missing:
+        raise ValueError(f"input paths missing for: {', '.join(missing)}")
+    raw = {name: read_raw(spark, input_paths[name], name, fmt) for name in RAW_TABLES}
+    table = prepare_projects_from(raw, settings)
+    if output_format == "csv":
+        write_csv(table, output_path)
+    else:
+        table.write.mode("overwrite").parquet(output_path)
+    return output_path

@@ -14,7 +14,7 @@ from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.similarity import cosine_top_k
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
 from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, blank
-from fundscope.sources.raw import read_raw_tables, read_table
+from fundscope.sources.raw import input_bytes, read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError, load_project_index, validate_index
 
 MATCH_COLUMNS = ["query_id", "rank", "projectID", "similarity", "acronym", "title", "objective",
@@ -61,25 +61,67 @@ def attach_projects(top: DataFrame, projects: DataFrame, extra: tuple[str, ...]
     return top.join(projects, "projectID", "inner").select(*MATCH_COLUMNS, *extra)
 
 
+CHILD_TABLES = ("organization", "euroscivoc", "topics", "legal_basis")
+
+
+def restrict_to_projects(raw: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
+    """The raw tables reduced to the rows of the given project ids.
+
+    Every per-project summary depends only on its own project's rows, so the
+    wide rows of these projects come out exactly as from the full tables,
+    while the summaries run over a few rows instead of all of them. The id
+    list is small (at most ``n`` per proposal), so the semi-joins broadcast it.
+    """
+    out = dict(raw)
+    out["project"] = raw["project"].join(ids.withColumnRenamed("projectID", "id"), "id", "left_semi")
+    for name in CHILD_TABLES:
+        out[name] = raw[name].join(ids, "projectID", "left_semi")
+    return out
+
+
+# Above this many bytes of raw project and participation files, only the
+# matched projects are prepared; below it one plan over everything is cheaper
+# than the extra job that materialises the ranked ids.
+RESTRICT_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def restrict_preparation(raw: dict[str, DataFrame], restrict: bool | None) -> bool:
+    """Whether to prepare only the matched projects (``None``: decide by input size)."""
+    if restrict is not None:
+        return restrict
+    return input_bytes(raw["project"]) + input_bytes(raw["organization"]) > RESTRICT_ABOVE_BYTES
+
+
 def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals: DataFrame,
                        n: int = 10, expected_model: str | None = None,
-                       extra: tuple[str, ...] = ()) -> DataFrame:
+                       extra: tuple[str, ...] = (), restrict: bool | None = None) -> DataFrame:
     """Matches with prepared rows (exploratory settings) from already-read tables.
 
-    ``extra`` names further prepared columns to carry along.
+    For large inputs the ranked ids (at most ``n`` per proposal) are written
+    once to the shared checkpoint folder; they feed both the restriction of
+    the raw tables to the matched projects and the final join, so scoring
+    runs once and only matched projects are prepared. ``extra`` names further
+    prepared columns to carry along.
     """
+    from fundscope.session import checkpoint_root
+
     index, stats = load_project_index(vectors, expected_model, with_stats=True)
     top = top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
-    return attach_projects(top, prepare_projects_from(raw, NOTEBOOK), extra)
+    if not restrict_preparation(raw, restrict):
+        return attach_projects(top, prepare_projects_from(raw, NOTEBOOK), extra)
+    checkpoint_root(proposals.sparkSession)
+    top = top.checkpoint()
+    matched = restrict_to_projects(raw, top.select("projectID").distinct())
+    return attach_projects(top, prepare_projects_from(matched, NOTEBOOK), extra)
 
 
 def match_proposal_vectors(spark: SparkSession, tables_dir: str, n: int = 10,
-                           expected_model: str | None = None) -> DataFrame:
+                           expected_model: str | None = None, restrict: bool | None = None) -> DataFrame:
     """For every proposal, the ``n`` projects with the most similar stored vectors, with their rows."""
     raw = read_raw_tables(spark, tables_dir)
     vectors = read_table(spark, tables_dir, "project_vectors")
     proposals = read_table(spark, tables_dir, "proposals")
-    return match_vectors_from(raw, vectors, proposals, n, expected_model)
+    return match_vectors_from(raw, vectors, proposals, n, expected_model, restrict=restrict)
 
 
 def load_index_job(spark: SparkSession, tables_dir: str, expected_model: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import drilldown as D
-from fundscope.plans.matching import match_vectors_from
+from fundscope.plans.matching import match_vectors_from, restrict_preparation
 from fundscope.plans.prepare import prepare_organisations_from
 from fundscope.plans.sql_rules import MATCH_ROWS_SQL
 from fundscope.sources.raw import read_raw_tables, read_table
@@ -23,14 +23,33 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return raw, vectors, proposals
 
 
-def _matches(spark: SparkSession, tables_dir: str, n: int = 10, extra: tuple[str, ...] = ()):
+def _matches(spark: SparkSession, tables_dir: str, n: int = 10, extra: tuple[str, ...] = (),
+             restrict: bool | None = None):
     raw, vectors, proposals = _inputs(spark, tables_dir)
-    return raw, match_vectors_from(raw, vectors, proposals, n, extra=extra)
+    return raw, match_vectors_from(raw, vectors, proposals, n, extra=extra, restrict=restrict)
 
 
-def _partners(spark: SparkSession, tables_dir: str, n: int = 10, keep_rank: bool = False):
-    raw, matches = _matches(spark, tables_dir, n)
-    orgs = prepare_organisations_from(raw["organization"])
+def partner_profiles(org_raw: DataFrame, matches: DataFrame, restrict: bool = True) -> DataFrame:
+    """Organisation profiles of the organisations taking part in matched projects.
+
+    A profile depends only on that organisation's own rows (all of them, in
+    every project), so restricting the participation rows to these
+    organisations gives the same profiles as preparing everyone. Without
+    ``restrict`` every organisation is profiled.
+    """
+    if not restrict:
+        return prepare_organisations_from(org_raw)
+    matched = org_raw.join(matches.select("projectID").distinct(), "projectID", "left_semi")
+    partners = matched.select("organisationID").distinct()
+    return prepare_organisations_from(org_raw.join(partners, "organisationID", "left_semi"))
+
+
+def _partners(spark: SparkSession, tables_dir: str, n: int = 10, keep_rank: bool = False,
+              restrict: bool | None = None):
+    raw, vectors, proposals = _inputs(spark, tables_dir)
+    restrict = restrict_preparation(raw, restrict)
+    matches = match_vectors_from(raw, vectors, proposals, n, restrict=restrict)
+    orgs = partner_profiles(raw["organization"], matches, restrict)
     return matches, orgs, D.project_partners(matches, orgs, keep_rank)
 
 
@@ -70,9 +89,10 @@ def match_statistics(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return D.match_statistics(matches)
 
 
-def project_partners(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def project_partners(spark: SparkSession, tables_dir: str, n: int = 10,
+                     restrict: bool | None = None) -> DataFrame:
     """Partners of every matched project with their organisation profiles."""
-    return _partners(spark, tables_dir, n)[2]
+    return _partners(spark, tables_dir, n, restrict=restrict)[2]
 
 
 def partner_roster(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

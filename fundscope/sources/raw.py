@@ -194,6 +194,18 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     return df
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads, from file-system metadata (no data is read)."""
+    spark = df.sparkSession
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
+        total += int(hpath.getFileSystem(conf).getFileStatus(hpath).getLen())
+    return total
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet`` as stored (no tokens, no order column), reused while unchanged."""
     path = _table_path(base, name, "parquet")

@@ -193,3 +193,18 @@ def test_index_build_resumes_and_replaces_changed_texts(spark, scratch_dir):
     assert len(third) == 3
     with pytest.raises(IndexValidationError):
         build_index(texts, scratch_dir, HashingEncoder(32))
+
+
+def test_partner_views_use_only_needed_profiles(spark, data_root):
+    from fundscope.plans import views
+    from fundscope.plans.matching import match_proposal_vectors
+    from fundscope.plans.prepare import prepare_organisations
+
+    tables = f"{data_root}/sf0.01"
+    full_matches = sorted(map(tuple, match_proposal_vectors(spark, tables, restrict=False).collect()), key=repr)
+    restricted_matches = sorted(map(tuple, match_proposal_vectors(spark, tables, restrict=True).collect()), key=repr)
+    assert full_matches == restricted_matches
+    matches = match_proposal_vectors(spark, tables, restrict=False)
+    full = D.project_partners(matches, prepare_organisations(spark, tables))
+    restricted = views.project_partners(spark, tables, restrict=True)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, restricted.collect()))

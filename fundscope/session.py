@@ -60,6 +60,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Part of every state folder's key: a release that changes what stateful
+# jobs store gets new folders instead of resuming from incompatible ones.
 STATE_FORMAT = "1"
 
 
@@ -83,7 +85,9 @@ def stable_work_dir(spark: SparkSession, name: str, *key: str) -> str:
     """
     import hashlib
 
-    digest = hashlib.sha1("\x1f".join((STATE_FORMAT,) + key).encode()).hexdigest()[:16]
+    from fundscope import __version__
+
+    digest = hashlib.sha1("\x1f".join((__version__, STATE_FORMAT) + key).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/{name}-{digest}"
 
 

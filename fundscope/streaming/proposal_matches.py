@@ -11,7 +11,6 @@ no state across proposals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundscope.plans.matching import proposal_vectors, top_matches
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from

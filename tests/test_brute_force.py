@@ -88,3 +88,32 @@ def test_project_lists_row_by_row(spark, odd):
         assert got_roles[pid]["n_organisations"] == sum(len(v) for v in lists.values())
     got_terms = {r["projectID"]: r["sciVocTopics"] for r in project_terms(read_raw(spark, odd, "euroscivoc")).collect()}
     assert got_terms == terms
+
+
+RAW = ["project", "organization", "euroscivoc", "topics", "legal_basis", "programme"]
+
+
+def _raw_profile(odd):
+    out = {}
+    for name in RAW:
+        rows = _rows(f"{odd}/{name}.parquet")
+        cols = list(pd.read_parquet(f"{odd}/{name}.parquet").columns)
+        nulls = {c: sum(r[c] is None for r in rows) for c in cols}
+        out[name] = (len(rows), len(cols), nulls)
+    return out
+
+
+def test_ingest_and_null_profiles(spark, odd, scratch_dir):
+    from fundscope.plans.profiling import ingest_raw_tables, null_counts, table_overview
+
+    expected = _raw_profile(odd)
+    got = {r["table_name"]: r for r in ingest_raw_tables(spark, odd, f"{scratch_dir}/landed").collect()}
+    for name, (n, k, nulls) in expected.items():
+        assert (got[name]["n_rows"], got[name]["n_columns"], got[name]["n_null_cells"]) == (n, k, sum(nulls.values()))
+    shapes = {r["table_name"]: (r["n_rows"], r["n_columns"]) for r in table_overview(spark, odd).collect()}
+    assert all(shapes[name] == (n, k) for name, (n, k, _) in expected.items())
+    assert "project_merged" in shapes and "org_unique_detailed" in shapes
+    counts = {(r["table_name"], r["column_name"]): r["n_null"] for r in null_counts(spark, odd).collect()}
+    for name, (_, _, nulls) in expected.items():
+        for c, n in nulls.items():
+            assert counts[(name, c)] == n, (name, c)

@@ -117,3 +117,29 @@ def test_ingest_and_null_profiles(spark, odd, scratch_dir):
     for name, (_, _, nulls) in expected.items():
         for c, n in nulls.items():
             assert counts[(name, c)] == n, (name, c)
+
+
+def _ts(text):
+    import datetime
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", text):
+        return None
+    try:
+        return datetime.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_current_project_rows(spark, odd, scratch_dir):
+    from fundscope.plans.current_tables import SNAPSHOT_COLUMNS, upsert_project_snapshots
+
+    best = {}
+    for pos, r in enumerate(_rows(f"{odd}/project.parquet")):
+        ts = _ts(r["contentUpdateDate"])
+        rank = (ts is not None, ts or 0, pos) if ts is not None else (False, 0, pos)
+        if r["id"] not in best or rank >= best[r["id"]][0]:
+            best[r["id"]] = (rank, r)
+    got = {r["id"]: r for r in upsert_project_snapshots(spark, odd, table_dir=f"{scratch_dir}/snap").collect()}
+    assert got.keys() == best.keys()
+    for i, (_, r) in best.items():
+        assert tuple(got[i][c] for c in SNAPSHOT_COLUMNS) == tuple(r[c] for c in SNAPSHOT_COLUMNS), i

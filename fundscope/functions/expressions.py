@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_DATE_OR_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def col_(c: str | Column) -> Column:
@@ -55,9 +54,9 @@ def parse_date(c: str | Column) -> Column:
 
 
 def parse_datetime(c: str | Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (or a bare date) as a timestamp without zone, else null."""
+    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp without zone, else null."""
     c = col_(c)
-    return F.when(c.rlike(ISO_DATE_OR_DATETIME), c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz"))
 
 
 def parse_flag(c: str | Column, missing_as: bool = True) -> Column:

@@ -41,7 +41,6 @@ BLOCK_BYTES = 32 * 1024 * 1024
 MIN_BLOCK_ROWS = 1024
 QUERY_CHUNK = 1024
 ITEM_CHUNK = 8192
-DEFAULT_BLOCK_ROWS = None
 
 
 def _blocks(n: int, block_rows: int) -> int:
@@ -163,7 +162,7 @@ def _widths(table) -> set:
 def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                  left_key: str, right_key: str, left_vec: str = "embedding",
                  right_vec: str = "embedding", left_norm: str = "norm", right_norm: str = "norm",
-                 exclude_same: bool = False, block_rows: int | None = DEFAULT_BLOCK_ROWS,
+                 exclude_same: bool = False, block_rows: int | None = None,
                  left_rows: int | None = None, right_rows: int | None = None,
                  broadcast_bytes: int = BROADCAST_BYTES, width: int | None = None,
                  expected_width: int | None = None) -> DataFrame:

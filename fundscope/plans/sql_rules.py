@@ -34,9 +34,9 @@ def iso_date(col: str) -> str:
 
 
 def iso_datetime(col: str) -> str:
-    """``yyyy-MM-dd HH:mm:ss`` (or a bare date) text as a timestamp, else null."""
+    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp, else null."""
     t = tok(col)
-    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
             f"THEN TRY_CAST({t} AS TIMESTAMP) END)")
 
 

@@ -122,7 +122,7 @@ def test_ingest_and_null_profiles(spark, odd, scratch_dir):
 def _ts(text):
     import datetime
 
-    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
         return None
     try:
         return datetime.datetime.fromisoformat(text)

@@ -24,7 +24,7 @@ def test_dates(spark):
     assert _one(spark, X.parse_date, ["2021-01-01", "01/02/2021", "unknown", "2021-02-30", "2021-1-1", None]) == \
         [__import__("datetime").datetime(2021, 1, 1), None, None, None, None, None]
     got = _one(spark, X.parse_datetime, ["2024-05-05 10:00:00", "2024-05-05", "2024-05-05T10:00:00"])
-    assert got[0].hour == 10 and got[1].day == 5 and got[2] is None
+    assert got[0].hour == 10 and got[1] is None and got[2] is None
 
 
 def test_half_even_rounding(spark):

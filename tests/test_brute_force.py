@@ -143,3 +143,84 @@ def test_current_project_rows(spark, odd, scratch_dir):
     assert got.keys() == best.keys()
     for i, (_, r) in best.items():
         assert tuple(got[i][c] for c in SNAPSHOT_COLUMNS) == tuple(r[c] for c in SNAPSHOT_COLUMNS), i
+
+
+def _first_rows(odd):
+    first = {}
+    for r in _rows(f"{odd}/organization.parquet"):
+        first.setdefault(r["organisationID"], r)
+    return first
+
+
+def test_profile_cards_and_map_points(spark, odd):
+    from fundscope.plans.views import org_location, org_profile
+
+    first = _first_rows(odd)
+    cards = {r["organisationID"]: r for r in org_profile(spark, odd).collect()}
+    assert cards.keys() == first.keys()
+    for oid, r in first.items():
+        url = r["organizationURL"]
+        assert cards[oid]["url"] == (url if url is not None and url.strip(WS) else None)
+        assert cards[oid]["name"] == r["name"]
+    points = {r["organisationID"]: r for r in org_location(spark, odd).collect()}
+    expected = {}
+    for oid, r in first.items():
+        lat, lon = _coords(r["geolocation"])
+        if lat is not None and lon is not None:
+            parts = [p for p in (r["city"], r["country"]) if p is not None]
+            expected[oid] = (lat, lon, r["name"], ", ".join(parts) if parts else None)
+    assert {k: (v["latitude"], v["longitude"], v["name"], v["place"]) for k, v in points.items()} == expected
+
+
+def test_country_pairs_row_by_row(spark, odd):
+    from fundscope.plans.network import country_collaboration
+
+    first = _first_rows(odd)
+    members = {}
+    for r in _rows(f"{odd}/organization.parquet"):
+        members.setdefault(r["projectID"], set()).add(r["organisationID"])
+    expected = {}
+    for orgs in members.values():
+        pairs = set()
+        for a in orgs:
+            for b in orgs:
+                ca, cb = first[a]["country"], first[b]["country"]
+                if a < b and ca is not None and cb is not None:
+                    pairs.add(tuple(sorted((ca, cb))))
+        for p in pairs:
+            expected[p] = expected.get(p, 0) + 1
+    got = {(r["country_a"], r["country_b"]): r["n_projects"] for r in country_collaboration(spark, odd).collect()}
+    assert got == expected
+
+
+def test_partner_counts_and_country_mix_from_partner_rows(spark, odd):
+    from fundscope.plans.prepare import prepare_organisations
+    from fundscope.plans.views import match_country_mix, match_partner_counts, project_partners
+
+    partners = project_partners(spark, odd, restrict=False).collect()
+    ranks = {}
+    from fundscope.plans.matching import match_proposal_vectors
+
+    for r in match_proposal_vectors(spark, odd).collect():
+        key = (r["query_id"], r["projectID"])
+        ranks[key] = min(ranks.get(key, r["rank"]), r["rank"])
+    names = {r["organisationID"]: (r["name"], r["country"]) for r in prepare_organisations(spark, odd).collect()}
+    expected, mix = {}, {}
+    for r in partners:
+        e = expected.setdefault((r["query_id"], r["organisationID"]), {"projects": set(), "coord": set(), "best": 10**9})
+        e["projects"].add(r["projectID"])
+        e["best"] = min(e["best"], ranks[(r["query_id"], r["projectID"])])
+        if r["role"] == "coordinator":
+            e["coord"].add(r["projectID"])
+        m = mix.setdefault((r["query_id"], r["country"]), [0, set()])
+        m[0] += 1
+        m[1].add(r["organisationID"])
+    got = {(r["query_id"], r["organisationID"]): r for r in match_partner_counts(spark, odd).collect()}
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        g = got[k]
+        assert (g["n_matched_projects"], g["best_rank"], g["n_coordinated"]) == (len(e["projects"]), e["best"], len(e["coord"]))
+        assert (g["name"], g["country"]) == names.get(k[1], (None, None))
+    got_mix = {(r["query_id"], r["country"]): (r["n_entries"], r["n_organisations"])
+               for r in match_country_mix(spark, odd).collect()}
+    assert got_mix == {k: (v[0], len(v[1])) for k, v in mix.items()}

@@ -375,3 +375,30 @@ JOIN (SELECT key_value, count(*) AS n_distinct_rows
       FROM (SELECT DISTINCT CAST({key} AS VARCHAR) AS key_value, * FROM {table}) GROUP BY 1) d
   ON d.key_value = r.key_value""" for table, key in [
     ("project", "id"), ("topics", "projectID"), ("programme", "id"), ("project_vectors", "projectID")])
+
+
+def table_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and types of every raw and prepared table, in column order."""
+    rows = [(name, i + 1, f.name, f.dataType.simpleString())
+            for name, df in all_tables(spark, tables_dir).items()
+            for i, f in enumerate(df.schema.fields)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def table_preview(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of every raw table in input order, each row as JSON text.
+
+    Taking the first rows is a distributed top-k on the input-order column
+    (each partition keeps its first rows), not a scan on the driver.
+    """
+    raw = read_raw_tables(spark, tables_dir)
+    frames = []
+    for name in RAW_TABLES:
+        df = raw[name]
+        cols = [c for c in df.columns if c != SRC_ORDER]
+        head = df.orderBy(SRC_ORDER).limit(rows).select(
+            F.lit(name).alias("table_name"), SRC_ORDER,
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("row_json"))
+        w = Window.partitionBy("table_name").orderBy(SRC_ORDER)
+        frames.append(head.select("table_name", F.row_number().over(w).cast("int").alias("row_number"), "row_json"))
+    return _union(frames)

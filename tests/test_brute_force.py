@@ -224,3 +224,20 @@ def test_partner_counts_and_country_mix_from_partner_rows(spark, odd):
     got_mix = {(r["query_id"], r["country"]): (r["n_entries"], r["n_organisations"])
                for r in match_country_mix(spark, odd).collect()}
     assert got_mix == {k: (v[0], len(v[1])) for k, v in mix.items()}
+
+
+def test_preview_and_schemas(spark, odd):
+    import json
+
+    from fundscope.plans.profiling import table_preview, table_schemas
+
+    got = {}
+    for r in table_preview(spark, odd).collect():
+        got.setdefault(r["table_name"], []).append((r["row_number"], json.loads(r["row_json"])))
+    for name in RAW:
+        rows = _rows(f"{odd}/{name}.parquet")[:5]
+        mine = [row for _, row in sorted(got[name], key=lambda x: x[0])]
+        assert [row.get("projectID", row.get("id")) for row in mine] == \
+            [r.get("projectID", r.get("id")) for r in rows]
+    schemas = table_schemas(spark, odd).collect()
+    assert {r["table_name"] for r in schemas} >= set(RAW) | {"project_merged", "org_unique_detailed"}

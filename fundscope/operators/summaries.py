@@ -90,3 +90,49 @@ def org_summary(org_clean: DataFrame, order: str = SRC_ORDER) -> DataFrame:
                 F.when(cost_ok, exact_money_sum("totalCost")).alias("totalCost")))
     return out.select("organisationID", *[F.col(f"_first.{c}").alias(c) for c in ORG_ATTRIBUTES],
                       "projects", "n_projects", "totalCost")
+
+
+def project_summaries(org: DataFrame, scivoc: DataFrame, legal: DataFrame, keep_empty: bool = False,
+                      order: str = SRC_ORDER) -> DataFrame:
+    """Role lists, science terms and legal titles per project from one shuffle.
+
+    The three child tables are stacked into one narrow table and summarised
+    by a single group-by on ``projectID``, giving the same columns as
+    :func:`project_roles`, :func:`project_terms` and
+    :func:`project_legal_titles` (under the same ``keep_empty`` setting) in
+    one stage, already partitioned for the join onto the project rows. A
+    project without rows of a kind gets nulls for that kind.
+    """
+    legal_col = "title_legal" if "title_legal" in legal.columns else "title"
+    parts = [
+        org.select("projectID", F.lit("org").alias("kind"), F.col(order).alias("o"),
+                   F.col("organisationID").cast("bigint").alias("id"), strip_ws("role").alias("role"),
+                   F.lit(None).cast("string").alias("text")),
+        scivoc.select("projectID", F.lit("term").alias("kind"), F.col(order).alias("o"),
+                      F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("role"),
+                      F.col("euroSciVocTitle").alias("text")),
+        legal.select("projectID", F.lit("legal").alias("kind"), F.lit(None).cast("bigint").alias("o"),
+                     F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("role"),
+                     F.col(legal_col).alias("text")),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("projectID").isNotNull())
+    is_org, is_term, is_legal = (F.col("kind") == k for k in ("org", "term", "legal"))
+    aggs = [ordered_list_where(is_org & (F.col("role") == r), F.col("id"), "o").alias(r) for r in ROLES]
+    aggs += [
+        F.count_if(is_org).alias("_n_org"),
+        F.count_if(is_org & F.col("role").isin(ROLES)).alias("_n_role"),
+        F.count_if(is_term).alias("_n_term"),
+        ordered_list_where(is_term, F.col("text"), "o").alias("_terms"),
+        F.count_if(is_legal).alias("_n_legal"),
+        F.array_sort(F.collect_set(F.when(is_legal, F.col("text")))).alias("_legal"),
+    ]
+    out = rows.groupBy("projectID").agg(*aggs)
+    has_roles = (F.col("_n_org") > 0) if keep_empty else (F.col("_n_role") > 0)
+    has_legal = (F.col("_n_legal") > 0) if keep_empty else (F.size("_legal") > 0)
+    total = sum((F.size(r) for r in ROLES[1:]), F.size(ROLES[0]))
+    return out.select(
+        "projectID", *[F.when(has_roles, F.col(r)).alias(r) for r in ROLES],
+        F.when(has_roles, total).cast("bigint").alias("n_organisations"),
+        F.when(F.col("_n_term") > 0, F.col("_terms")).alias("sciVocTopics"),
+        F.when(has_legal, F.col("_legal")).alias("title_legal"),
+        F.when(has_legal, F.size("_legal")).cast("bigint").alias("n_title_legals"))

@@ -25,8 +25,7 @@ from fundscope.functions.memo import reuse_plan
 from fundscope.operators.cleaning import (clean_legal, clean_organisations, clean_projects,
                                           clean_topics, fill_empty_terms, split_geolocation)
 from fundscope.operators.features import add_features, add_start_year
-from fundscope.operators.summaries import (org_summary, project_legal_titles, project_roles,
-                                           project_terms)
+from fundscope.operators.summaries import org_summary, project_summaries, project_terms
 from fundscope.sources.raw import RAW_TABLES, read_raw_tables
 
 DROPPED_PROJECT_COLUMNS = ["ecSignatureDate", "nature", "contentUpdateDate", "rcn", "grantDoi"]
@@ -68,9 +67,8 @@ NOTEBOOK = Settings(amount_col="ecMaxContribution", positive_duration_only=True,
                     fill_terms=True, start_year=True, columns=tuple(NOTEBOOK_PROJECT_COLUMNS))
 
 
-def project_wide(project_clean: DataFrame, roles: DataFrame, terms: DataFrame,
-                 topics_clean: DataFrame, legal_titles: DataFrame) -> DataFrame:
-    """Left-join the per-project summaries onto the cleaned project rows.
+def project_wide(project_clean: DataFrame, summaries: DataFrame, topics_clean: DataFrame) -> DataFrame:
+    """Left-join the per-project summaries and topic titles onto the cleaned project rows.
 
     ``id`` becomes ``projectID``. Topic rows are not deduplicated: a project
     with two topic rows appears twice.
@@ -78,10 +76,7 @@ def project_wide(project_clean: DataFrame, roles: DataFrame, terms: DataFrame,
     base = project_clean.withColumnRenamed("id", "projectID")
     base = base.drop(*[c for c in DROPPED_PROJECT_COLUMNS if c in base.columns])
     topics = topics_clean.select("projectID", "title_topic")
-    return (base.join(roles, "projectID", "left")
-            .join(terms, "projectID", "left")
-            .join(topics, "projectID", "left")
-            .join(legal_titles, "projectID", "left"))
+    return base.join(summaries, "projectID", "left").join(topics, "projectID", "left")
 
 
 def programme_enrich(df: DataFrame, programme: DataFrame) -> DataFrame:
@@ -105,12 +100,9 @@ def prepare_projects_from(raw: dict[str, DataFrame], settings: Settings = PACKAG
 
 def _prepare_projects(raw: dict[str, DataFrame], settings: Settings) -> DataFrame:
     project = clean_projects(raw["project"])
-    org = raw["organization"]
-    roles = project_roles(org, keep_empty=settings.keep_empty)
-    terms = project_terms(raw["euroscivoc"])
-    topics = clean_topics(raw["topics"])
-    legal = project_legal_titles(clean_legal(raw["legal_basis"]), keep_empty=settings.keep_empty)
-    wide = project_wide(project, roles, terms, topics, legal)
+    summaries = project_summaries(raw["organization"], raw["euroscivoc"], clean_legal(raw["legal_basis"]),
+                                  keep_empty=settings.keep_empty)
+    wide = project_wide(project, summaries, clean_topics(raw["topics"]))
     if settings.fill_terms:
         wide = fill_empty_terms(wide)
     wide = add_features(wide, amount_col=settings.amount_col,

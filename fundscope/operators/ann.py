@@ -43,8 +43,9 @@ def build_clusters(index: DataFrame, n_rows: int, width: int, rounds: int = 1,
     c = n_clusters or max(1, int(round(math.sqrt(max(n_rows, 1)))))
     unit = index.select("projectID", _unit("embedding", "norm").alias("u")).filter(F.col("u").isNotNull())
     seeds = unit.orderBy(F.xxhash64("projectID"), "projectID").limit(c)
-    centroids = seeds.select(F.row_number().over(Window.orderBy("projectID")).alias("cid"),
-                             F.col("u").alias("embedding")).withColumn("norm", vector_norm("embedding"))
+    # a seed's own project id names its cluster
+    centroids = seeds.select(F.col("projectID").alias("cid"), F.col("u").alias("embedding")).withColumn(
+        "norm", vector_norm("embedding"))
     centroids = centroids.checkpoint()
     for _ in range(rounds):
         assign = cosine_top_k(unit.withColumn("norm", F.lit(1.0)), centroids, 1, left_key="projectID",
@@ -69,13 +70,13 @@ def approx_top_k(queries: DataFrame, index: DataFrame, k: int, n_rows: int, widt
     sizes = members.groupBy("cid").agg(F.count(F.lit(1)).alias("size"))
     sizes = sizes.withColumn("nsub", F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(block_rows))).cast("int"))
     items = (index.join(members, "projectID").join(F.broadcast(sizes.select("cid", "nsub")), "cid")
-             .select(F.col("cid").cast("int").alias("cid"),
+             .select(F.col("cid").cast("bigint").alias("cid"),
                      F.pmod(F.xxhash64("projectID"), F.col("nsub")).cast("int").alias("sub"),
                      F.col("projectID").cast("bigint").alias("rkey"), F.col("embedding").alias("rvec"),
                      F.col("norm").cast("double").alias("rnorm")))
-    asks = (probes.select(F.col("lkey").alias("query_id"), F.col("rkey").cast("int").alias("cid"))
+    asks = (probes.select(F.col("lkey").alias("query_id"), F.col("rkey").cast("bigint").alias("cid"))
             .join(queries, "query_id").join(F.broadcast(sizes.select("cid", "nsub")), "cid")
-            .select(F.col("cid").cast("int").alias("cid"),
+            .select(F.col("cid").cast("bigint").alias("cid"),
                     F.explode(F.sequence(F.lit(0), F.col("nsub") - 1)).alias("sub"),
                     F.col("query_id").cast("bigint").alias("lkey"), F.col("embedding").alias("lvec"),
                     F.col("norm").cast("double").alias("lnorm")))

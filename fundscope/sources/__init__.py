@@ -1,0 +1 @@
+"""Readers and writers: raw tables (Parquet or CSV), the vector index, CSV interchange."""

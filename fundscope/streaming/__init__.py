@@ -1,0 +1 @@
+"""Structured Streaming jobs: proposals matched as they arrive, running organisation totals."""

@@ -195,3 +195,36 @@ def test_input_order_across_many_files(spark, scratch_dir):
             assert got == expected
     finally:
         raw.MAP_FILES = old
+
+
+def test_totals_stream_over_split_files_with_restart(spark, data_root, scratch_dir):
+    import pyarrow.parquet as pq
+
+    from fundscope.plans.prepare import prepare_organisations
+    from fundscope.streaming.organisation_totals import read_totals, start_totals_stream
+
+    source = f"{data_root}/odd/organization.parquet"
+    table = pq.read_table(source)
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    third = table.num_rows // 3
+    parts = [table.slice(0, third), table.slice(third, third), table.slice(2 * third)]
+    schema = spark.read.parquet(source).schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        start_totals_stream(stream, f"{scratch_dir}/totals", f"{scratch_dir}/ckpt").awaitTermination()
+
+    pq.write_table(parts[0], os.path.join(incoming, "part-0.parquet"))
+    pq.write_table(parts[1], os.path.join(incoming, "part-1.parquet"))
+    run()
+    pq.write_table(parts[2], os.path.join(incoming, "part-2.parquet"))
+    run()
+    run()
+    got = {r["organisationID"]: (r["n_projects"], r["totalCost"]) for r in read_totals(spark, f"{scratch_dir}/totals").collect()}
+    expected = {r["organisationID"]: (r["n_projects"], r["totalCost"]) for r in prepare_organisations(spark, f"{data_root}/odd").collect()}
+    assert got.keys() == expected.keys()
+    bad = [(k, got[k], expected[k]) for k in expected if got[k][0] != expected[k][0]
+           or (got[k][1] is None) != (expected[k][1] is None)
+           or (got[k][1] is not None and abs(got[k][1] - expected[k][1]) >= 1e-6)]
+    assert not bad, bad[:5]

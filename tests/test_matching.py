@@ -208,3 +208,19 @@ def test_partner_views_use_only_needed_profiles(spark, data_root):
     full = D.project_partners(matches, prepare_organisations(spark, tables))
     restricted = views.project_partners(spark, tables, restrict=True)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, restricted.collect()))
+
+
+def test_model_encoder_plumbing(spark):
+    from fundscope.operators.encoders import ModelEncoder
+
+    def load():
+        class Stub:
+            # a made-up stand-in for a sentence model: length and vowel count
+            def encode(self, texts):
+                return np.array([[float(len(t)), float(sum(ch in "aeiou" for ch in t))] for t in texts])
+        return Stub()
+
+    enc = ModelEncoder("stub-2", 2, load, batch_size=2)
+    df = spark.createDataFrame([(1, "abc"), (2, "hello world"), (3, None), (4, "")], "id bigint, text string")
+    got = {r["id"]: list(r["embedding"]) for r in enc.transform(df).collect()}
+    assert got == {1: [3.0, 1.0], 2: [11.0, 3.0], 3: [0.0, 0.0], 4: [0.0, 0.0]}

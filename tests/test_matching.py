@@ -224,3 +224,26 @@ def test_model_encoder_plumbing(spark):
     df = spark.createDataFrame([(1, "abc"), (2, "hello world"), (3, None), (4, "")], "id bigint, text string")
     got = {r["id"]: list(r["embedding"]) for r in enc.transform(df).collect()}
     assert got == {1: [3.0, 1.0], 2: [11.0, 3.0], 3: [0.0, 0.0], 4: [0.0, 0.0]}
+
+
+def test_text_matching_laws(spark, sf0001, scratch_dir):
+    from fundscope.operators.encoders import HashingEncoder
+    from fundscope.plans.index_build import build_index, match_texts, project_embedding_text
+    from fundscope.sources.raw import read_table
+
+    enc = HashingEncoder(64)
+    index = build_index(project_embedding_text(spark, sf0001), f"{scratch_dir}/idx", enc)
+    proposals = read_table(spark, sf0001, "proposals")
+    rows = match_texts(proposals, index, enc, 10).collect()
+    per = {}
+    for r in rows:
+        per.setdefault(r["query_id"], []).append((r["rank"], r["projectID"], r["similarity"]))
+    n_index = index.count()
+    for ranks in per.values():
+        ranks.sort()
+        assert [r for r, _, _ in ranks] == list(range(1, min(10, n_index) + 1))
+        assert all(a[2] >= b[2] for a, b in zip(ranks, ranks[1:]))
+        assert len({p for _, p, _ in ranks}) == len(ranks)
+        assert all(-1.0 - 1e-9 <= s <= 1.0 + 1e-9 for _, _, s in ranks)
+    with pytest.raises(IndexValidationError):
+        match_texts(proposals, index, HashingEncoder(32), 10)

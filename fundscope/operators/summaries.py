@@ -136,3 +136,10 @@ def project_summaries(org: DataFrame, scivoc: DataFrame, legal: DataFrame, keep_
         F.when(F.col("_n_term") > 0, F.col("_terms")).alias("sciVocTopics"),
         F.when(has_legal, F.col("_legal")).alias("title_legal"),
         F.when(has_legal, F.size("_legal")).cast("bigint").alias("n_title_legals"))
+
+
+def first_attributes(org: DataFrame, columns: list[str], order: str = SRC_ORDER) -> DataFrame:
+    """Per organisation, the given attributes of its first row in input order (nulls included)."""
+    first = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order))
+    return (org.filter(F.col("organisationID").isNotNull()).groupBy("organisationID")
+            .agg(first.alias("_f")).select("organisationID", *[F.col(f"_f.{c}").alias(c) for c in columns]))

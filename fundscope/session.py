@@ -32,6 +32,29 @@ def build_session(master: str = "local[*]", app_name: str = "fundscope",
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles start with enough partitions for about ``target_partition_bytes``
+    each (at least three per core, so stragglers and skew-split tasks have
+    room) and adaptive execution coalesces small ones; file splits match the
+    same size; joins with a side below 64 MB broadcast; a partition five times
+    the median and above 512 MB is split by the skew-join rule.
+    """
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -69,3 +69,12 @@ def test_geolocation_split(spark):
     df = spark.createDataFrame([(g,) for g in ["50.8,4.7", "x,y", "1,2,3", "5", None, "-7.5,", " 1,2"]], "geolocation string")
     got = [(r["latitude"], r["longitude"]) for r in split_geolocation(df).collect()]
     assert got == [(50.8, 4.7), (None, None), (None, None), (5.0, None), (None, None), (-7.5, None), (None, 2.0)]
+
+
+def test_scale_settings():
+    from fundscope.session import scale_settings
+
+    small = scale_settings(10 * 1024 ** 2, 8)
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)

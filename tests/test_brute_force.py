@@ -241,3 +241,41 @@ def test_preview_and_schemas(spark, odd):
             [r.get("projectID", r.get("id")) for r in rows]
     schemas = table_schemas(spark, odd).collect()
     assert {r["table_name"] for r in schemas} >= set(RAW) | {"project_merged", "org_unique_detailed"}
+
+
+def test_funding_by_scheme_year_row_by_row(spark, odd):
+    import datetime
+
+    from fundscope.plans.current_tables import funding_by_scheme_year
+
+    best = {}
+    for pos, r in enumerate(_rows(f"{odd}/project.parquet")):
+        ts = _ts(r["contentUpdateDate"])
+        rank = (True, ts, pos) if ts is not None else (False, datetime.datetime.min, pos)
+        if r["id"] not in best or rank >= best[r["id"]][0]:
+            best[r["id"]] = (rank, r)
+    expected = {}
+    for _, r in best.values():
+        start = r["startDate"]
+        year = None
+        if start is not None and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", start):
+            try:
+                year = datetime.date.fromisoformat(start).year
+            except ValueError:
+                year = None
+        e = expected.setdefault((r["fundingScheme"], year), [0, [], []])
+        e[0] += 1
+        for i, col in ((1, "totalCost"), (2, "ecMaxContribution")):
+            v = _money(r[col])
+            if v is not None:
+                e[i].append(v)
+    got = {(r["fundingScheme"], r["startYear"]): r for r in funding_by_scheme_year(spark, odd).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, costs, ecs) in expected.items():
+        g = got[k]
+        assert g["n_projects"] == n
+        for value, parts in ((g["total_cost"], costs), (g["total_ec_max"], ecs)):
+            if parts:
+                assert math.isclose(value, sum(parts), rel_tol=1e-12, abs_tol=1e-6)
+            else:
+                assert value is None

@@ -279,3 +279,21 @@ def test_funding_by_scheme_year_row_by_row(spark, odd):
                 assert math.isclose(value, sum(parts), rel_tol=1e-12, abs_tol=1e-6)
             else:
                 assert value is None
+
+
+def test_current_participations_row_by_row(spark, odd, scratch_dir):
+    import datetime
+
+    from fundscope.plans.current_tables import PARTICIPATION_COLUMNS, upsert_participations
+
+    best = {}
+    for pos, r in enumerate(_rows(f"{odd}/organization.parquet")):
+        ts = _ts(r["contentUpdateDate"])
+        rank = (True, ts, pos) if ts is not None else (False, datetime.datetime.min, pos)
+        key = (r["projectID"], r["organisationID"], r["role"].strip(WS) if r["role"] is not None else None)
+        if key not in best or rank >= best[key][0]:
+            best[key] = (rank, r)
+    got = upsert_participations(spark, odd, table_dir=f"{scratch_dir}/parts").collect()
+    assert len(got) == len(best)
+    expected = sorted((tuple(r[c] for c in PARTICIPATION_COLUMNS) for _, r in best.values()), key=repr)
+    assert sorted((tuple(r[c] for c in PARTICIPATION_COLUMNS) for r in got), key=repr) == expected

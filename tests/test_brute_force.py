@@ -297,3 +297,19 @@ def test_current_participations_row_by_row(spark, odd, scratch_dir):
     assert len(got) == len(best)
     expected = sorted((tuple(r[c] for c in PARTICIPATION_COLUMNS) for _, r in best.values()), key=repr)
     assert sorted((tuple(r[c] for c in PARTICIPATION_COLUMNS) for r in got), key=repr) == expected
+
+
+def test_embedding_text_row_by_row(spark, odd):
+    from fundscope.plans.index_build import project_embedding_text
+
+    terms = {}
+    for r in _rows(f"{odd}/euroscivoc.parquet"):
+        terms.setdefault(r["projectID"], []).append(r["euroSciVocTitle"])
+    expected = {}
+    for r in _rows(f"{odd}/project.parquet"):
+        words = " ".join(t for t in terms.get(r["id"], []) if t is not None)
+        expected.setdefault(r["id"], set()).add(f"{r['title'] or ''} {r['objective'] or ''} {words}")
+    got = {r["projectID"]: r["text"] for r in project_embedding_text(spark, odd).collect()}
+    assert got.keys() == expected.keys()
+    for pid, text in got.items():
+        assert text in expected[pid]

@@ -52,10 +52,17 @@ def project_detail(matches: DataFrame) -> DataFrame:
 
 
 def project_funding(matches: DataFrame) -> DataFrame:
-    """Per proposal and acronym, the funding of the best-ranked match as display text."""
+    """Per proposal and acronym, the funding of the best-ranked match as display text.
+
+    Rows tied on rank go by funding topic, then programme text; when the
+    match rows carry ``src_order`` (a project listed twice, for instance as a
+    correction), the first project row in input order wins the remaining tie.
+    """
+    ties = [F.col("title_topic"), F.col("topic_objective")]
+    if "src_order" in matches.columns:
+        ties.append(F.col("src_order"))
     best = _best(matches, "acronym",
-                 ["ecMaxContribution", "avg_annual_funding_per_participant", "funding_id", "title_topic"],
-                 [F.col("title_topic"), F.col("topic_objective")])
+                 ["ecMaxContribution", "avg_annual_funding_per_participant", "funding_id", "title_topic"], ties)
     return best.select("query_id", "acronym", euro_text("ecMaxContribution").alias("ec_max_text"),
                        euro_text("avg_annual_funding_per_participant").alias("annual_text"),
                        "funding_id", "title_topic")

@@ -14,7 +14,7 @@ from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.similarity import cosine_top_k
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
 from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, blank
-from fundscope.sources.raw import input_bytes, read_raw_tables, read_table
+from fundscope.sources.raw import SRC_ORDER, input_bytes, read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError, load_project_index
 
 MATCH_COLUMNS = ["query_id", "rank", "projectID", "similarity", "acronym", "title", "objective",
@@ -105,14 +105,15 @@ def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals:
     """
     from fundscope.session import checkpoint_root
 
+    keep_order = SRC_ORDER in extra
     index, stats = load_project_index(vectors, expected_model, with_stats=True)
     top = top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
     if not restrict_preparation(raw, restrict):
-        return attach_projects(top, prepare_projects_from(raw, NOTEBOOK), extra)
+        return attach_projects(top, prepare_projects_from(raw, NOTEBOOK, keep_order), extra)
     checkpoint_root(proposals.sparkSession)
     top = top.checkpoint()
     matched = restrict_to_projects(raw, top.select("projectID").distinct())
-    return attach_projects(top, prepare_projects_from(matched, NOTEBOOK), extra)
+    return attach_projects(top, prepare_projects_from(matched, NOTEBOOK, keep_order), extra)
 
 
 def match_proposal_vectors(spark: SparkSession, tables_dir: str, n: int = 10,

@@ -26,7 +26,7 @@ from fundscope.operators.cleaning import (clean_legal, clean_organisations, clea
                                           clean_topics, fill_empty_terms, split_geolocation)
 from fundscope.operators.features import add_features, add_start_year
 from fundscope.operators.summaries import org_summary, project_summaries, project_terms
-from fundscope.sources.raw import RAW_TABLES, read_raw_tables
+from fundscope.sources.raw import RAW_TABLES, SRC_ORDER, read_raw_tables
 
 DROPPED_PROJECT_COLUMNS = ["ecSignatureDate", "nature", "contentUpdateDate", "rcn", "grantDoi"]
 
@@ -91,14 +91,19 @@ def programme_enrich(df: DataFrame, programme: DataFrame) -> DataFrame:
     return df.join(prog, "funding_id", "left")
 
 
-def prepare_projects_from(raw: dict[str, DataFrame], settings: Settings = PACKAGE) -> DataFrame:
-    """The wide project table from the six raw tables (as read by :mod:`fundscope.sources.raw`)."""
+def prepare_projects_from(raw: dict[str, DataFrame], settings: Settings = PACKAGE,
+                          keep_order: bool = False) -> DataFrame:
+    """The wide project table from the six raw tables (as read by :mod:`fundscope.sources.raw`).
+
+    With ``keep_order`` the project row's input position is kept as ``src_order``.
+    """
     inputs = tuple(raw[name] for name in ("project", "organization", "euroscivoc", "topics", "legal_basis",
                                           "programme"))
-    return reuse_plan("prepare_projects", inputs, settings, lambda: _prepare_projects(raw, settings))
+    return reuse_plan("prepare_projects", inputs, (settings, keep_order),
+                      lambda: _prepare_projects(raw, settings, keep_order))
 
 
-def _prepare_projects(raw: dict[str, DataFrame], settings: Settings) -> DataFrame:
+def _prepare_projects(raw: dict[str, DataFrame], settings: Settings, keep_order: bool = False) -> DataFrame:
     project = clean_projects(raw["project"])
     summaries = project_summaries(raw["organization"], raw["euroscivoc"], clean_legal(raw["legal_basis"]),
                                   keep_empty=settings.keep_empty)
@@ -110,7 +115,7 @@ def _prepare_projects(raw: dict[str, DataFrame], settings: Settings) -> DataFram
     wide = programme_enrich(wide, raw["programme"])
     if settings.start_year:
         wide = add_start_year(wide)
-    return wide.select(*settings.columns)
+    return wide.select(*settings.columns, *([SRC_ORDER] if keep_order else []))
 
 
 def prepare_organisations_from(org_raw: DataFrame) -> DataFrame:

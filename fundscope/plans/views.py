@@ -70,7 +70,7 @@ def project_detail(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 
 def project_funding(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Funding display text of the best-ranked match per acronym and proposal."""
-    return D.project_funding(_matches(spark, tables_dir, n)[1])
+    return D.project_funding(_matches(spark, tables_dir, n, extra=("src_order",))[1])
 
 
 def funding_detail(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

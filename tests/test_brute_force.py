@@ -313,3 +313,25 @@ def test_embedding_text_row_by_row(spark, odd):
     assert got.keys() == expected.keys()
     for pid, text in got.items():
         assert text in expected[pid]
+
+
+def test_project_funding_from_match_rows(spark, odd):
+    from fundscope.plans.views import _matches, project_funding
+
+    def euro(x):
+        return None if x is None else "€" + format(x, ",.0f")
+
+    best = {}
+    for r in _matches(spark, odd, extra=("src_order",))[1].collect():
+        if r["acronym"] is None:
+            continue
+        order = (r["rank"], r["title_topic"] is None, r["title_topic"] or "",
+                 r["topic_objective"] is None, r["topic_objective"] or "", r["src_order"])
+        key = (r["query_id"], r["acronym"])
+        if key not in best or order < best[key][0]:
+            best[key] = (order, r)
+    expected = {k: (euro(r["ecMaxContribution"]), euro(r["avg_annual_funding_per_participant"]), r["funding_id"],
+                    r["title_topic"]) for k, (_, r) in best.items()}
+    got = {(r["query_id"], r["acronym"]): (r["ec_max_text"], r["annual_text"], r["funding_id"], r["title_topic"])
+           for r in project_funding(spark, odd).collect()}
+    assert got == expected

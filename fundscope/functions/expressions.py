@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 # Plain decimal text after commas have become points: optional sign, digits
 # with an optional fraction, or a bare fraction. Anything else (thousands
-# separators, words, "NaN", "inf", "1d") is not a number.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# separators, words, "NaN", "inf", "1d") is not a number. The patterns end in
+# \z, since $ would let a final line feed pass.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -103,5 +104,13 @@ def vector_norm(v: str | Column) -> Column:
 
 
 def exact_money_sum(x: str | Column) -> Column:
-    """Sum of money values as decimals, so the result does not depend on row order."""
-    return F.sum(col_(x).cast("decimal(38,6)")).cast("double")
+    """Sum of money values that does not depend on row order for values of up to six decimals.
+
+    Values add up as decimals. What a decimal cannot hold, digits after the
+    sixth and amounts from 1e20 on, is added up as doubles. Null if all are null.
+    """
+    x = col_(x)
+    fits = F.abs(x) < 1e20
+    exact = F.when(fits, x).cast("decimal(38,6)")
+    rest = F.when(fits, x - exact.cast("double")).otherwise(x)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)

@@ -23,8 +23,8 @@ from fundscope.functions.expressions import vector_norm
 from fundscope.operators.similarity import _block_scorer, cosine_top_k
 
 # Share of clusters a query probes by default. Measured on 64-wide text
-# vectors, half the clusters keep more than nine in ten exact neighbours.
-PROBE_SHARE = 0.5
+# vectors, two thirds of the clusters keep more than nine in ten exact neighbours.
+PROBE_SHARE = 0.65
 # Largest number of index vectors scored together for one cluster.
 CLUSTER_BLOCK_ROWS = 8192
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.functions.expressions import euro_text, is_blank
+from fundscope.functions.expressions import euro_text, exact_money_sum, is_blank
 from fundscope.operators.summaries import ROLES
 
 
@@ -46,9 +46,12 @@ def match_facets(matches: DataFrame, facets: tuple[str, ...] = ("acronym", "titl
 
 
 def project_detail(matches: DataFrame) -> DataFrame:
-    """Per proposal and acronym, title, objective and link of the best-ranked match carrying it."""
+    """Per proposal and acronym, title, objective and link of the best-ranked match carrying it.
+
+    Of a project's differing rows the first in input order counts, when the match rows carry ``src_order``.
+    """
     return _best(matches, "acronym", ["projectID", "title", "objective", "cordis_project_url"],
-                 [F.col("projectID")])
+                 [F.col("projectID"), *([F.col("src_order")] if "src_order" in matches.columns else [])])
 
 
 def project_funding(matches: DataFrame) -> DataFrame:
@@ -99,8 +102,8 @@ def match_statistics(matches: DataFrame, projects: DataFrame | None = None) -> D
     return rows.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("projectID").alias("n_projects"),
-        F.sum(F.col("ecMaxContribution").cast("decimal(38,6)")).cast("double").alias("total_ec_max"),
-        F.avg(F.col("ecMaxContribution").cast("decimal(38,6)")).cast("double").alias("mean_ec_max"),
+        exact_money_sum("ecMaxContribution").alias("total_ec_max"),
+        F.try_divide(exact_money_sum("ecMaxContribution"), F.count("ecMaxContribution")).alias("mean_ec_max"),
         F.avg("duration_years").alias("mean_duration_years"),
         F.min(year).alias("first_start_year"),
         F.max(year).alias("last_start_year"))

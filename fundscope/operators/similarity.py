@@ -41,6 +41,7 @@ BLOCK_BYTES = 32 * 1024 * 1024
 MIN_BLOCK_ROWS = 1024
 QUERY_CHUNK = 1024
 ITEM_CHUNK = 8192
+NEAR_TIE = 1e-9  # far above the rounding of a product of unit vectors
 
 
 def _blocks(n: int, block_rows: int) -> int:
@@ -70,37 +71,51 @@ def _running_top_k(keys: np.ndarray, unit: np.ndarray, chunks, k: int, exclude_s
     """Best ``k`` items per query over a stream of item chunks ``(ids, vectors, norms)``.
 
     Queries are handled :data:`QUERY_CHUNK` rows at a time, so memory stays
-    bounded by the chunk sizes whatever the number of queries and items.
-    Ties go to the smaller item id.
+    bounded by the chunk sizes whatever the number of queries and items. A
+    matrix product finds the candidates, ties and near ties at the cut included.
+    Its last digits depend on the shape of the blocks, so candidates are scored
+    again pair by pair, always in the same order. Ties go to the smaller item id
+    and copies of an item count once.
     """
-    nq = len(keys)
-    best_s = np.full((nq, 0), -np.inf)
-    best_i = np.zeros((nq, 0), dtype=np.int64)
+    parts = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))] * -(-len(keys) // QUERY_CHUNK)
     for ids, vecs, norms in chunks:
         if len(ids) == 0:
             continue
         if vecs.shape[1] != unit.shape[1]:
             raise ValueError(f"vector widths differ: {unit.shape[1]} and {vecs.shape[1]}")
-        scale = np.where(norms > 0, 1.0 / np.where(norms > 0, norms, 1.0), 0.0)
-        new_s, new_i = [], []
-        for lo in range(0, nq, QUERY_CHUNK):
-            sims = (unit[lo:lo + QUERY_CHUNK] @ vecs.T) * scale[None, :]
-            order_key = -sims
+        items, depth = _unit_rows(vecs, norms), _distinct_cut(ids, k)
+        if exclude_same:
+            depth = min(len(ids), depth + int(np.unique(ids, return_counts=True)[1].max()))
+        for part, lo in enumerate(range(0, len(keys), QUERY_CHUNK)):
+            asked, best = unit[lo:lo + QUERY_CHUNK], parts[part]
+            sims = asked @ items.T
             if exclude_same:
-                order_key = np.where(keys[lo:lo + QUERY_CHUNK, None] == ids[None, :], np.inf, order_key)
-            cand_s = np.concatenate([-best_s[lo:lo + QUERY_CHUNK], order_key], axis=1)
-            cand_i = np.concatenate([best_i[lo:lo + QUERY_CHUNK],
-                                     np.broadcast_to(ids, (order_key.shape[0], len(ids)))], axis=1)
-            pick = np.lexsort((cand_i, cand_s), axis=1)[:, :k]
-            new_s.append(-np.take_along_axis(cand_s, pick, axis=1))
-            new_i.append(np.take_along_axis(cand_i, pick, axis=1))
-        best_s, best_i = np.vstack(new_s), np.vstack(new_i)
-    if best_s.shape[1] == 0:
+                sims[keys[lo:lo + QUERY_CHUNK, None] == ids[None, :]] = -np.inf
+            least = np.full(len(asked), -np.inf)  # the k-th best score so far
+            last = np.flatnonzero(np.bincount(best[0], minlength=len(asked)) == k)
+            least[last] = best[1][np.searchsorted(best[0], last, "right") - 1]
+            kth = np.partition(sims, len(ids) - depth, axis=1)[:, len(ids) - depth]
+            q, i = np.nonzero((sims >= np.maximum(least, kth)[:, None] - NEAR_TIE) & (sims > -np.inf))
+            score = np.concatenate([np.zeros(0), *((asked[q[a:a + ITEM_CHUNK]] * items[i[a:a + ITEM_CHUNK]]).sum(axis=1)
+                                                   for a in range(0, len(q), ITEM_CHUNK))])
+            q, score, item = np.concatenate((best[0], q)), np.concatenate((best[1], score)), np.concatenate((best[2], ids[i]))
+            order = np.lexsort((item, -score, q))
+            q, score, item = q[order], score[order], item[order]
+            new = np.ones(len(q), bool)
+            new[1:] = (q[1:] != q[:-1]) | (item[1:] != item[:-1])
+            q, score, item = q[new], score[new], item[new]
+            kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+            parts[part] = q[kept], score[kept], item[kept]
+    if not any(len(p[0]) for p in parts):
         return None
-    rows = np.repeat(np.arange(nq), best_s.shape[1])
-    flat_s, flat_i = best_s.reshape(-1), best_i.reshape(-1)
-    keep = np.isfinite(flat_s)
-    return pd.DataFrame({"lkey": keys[rows][keep], "rkey": flat_i[keep], "similarity": flat_s[keep]})
+    return pd.DataFrame({"lkey": np.concatenate([keys[p[0] + n * QUERY_CHUNK] for n, p in enumerate(parts)]),
+                         "rkey": np.concatenate([p[2] for p in parts]), "similarity": np.concatenate([p[1] for p in parts])})
+
+
+def _distinct_cut(ids: np.ndarray, k: int) -> int:
+    """So many best items hold ``k`` different ids, whichever items are copies."""
+    counts = np.sort(np.unique(ids, return_counts=True)[1])
+    return int(counts[-k:].sum())
 
 
 def _unit_rows(vecs: np.ndarray, norms: np.ndarray) -> np.ndarray:
@@ -159,6 +174,13 @@ def _widths(table) -> set:
     return {len(v) for v in table.column("lvec").to_pylist() if v is not None}
 
 
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best items of every query; copies have equal scores, so they share a rank and one of them stays."""
+    w = Window.partitionBy("lkey").orderBy(F.desc("similarity"), F.asc("rkey"))
+    return (candidates.withColumn("rank", F.dense_rank().over(w).cast("int")).filter(F.col("rank") <= k)
+            .dropDuplicates(["lkey", "rkey"]).select("lkey", "rank", "rkey", "similarity"))
+
+
 def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                  left_key: str, right_key: str, left_vec: str = "embedding",
                  right_vec: str = "embedding", left_norm: str = "norm", right_norm: str = "norm",
@@ -170,8 +192,8 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
 
     Returns ``(lkey, rank, rkey, similarity)`` with ranks 1..min(k, right
     rows). With ``exclude_same`` a right row with the left row's key is never
-    a candidate (neighbours of an item among the same set). Keys must be
-    unique on each side. Row counts, when not given, are measured to size the
+    a candidate (neighbours of an item among the same set). Rows that repeat a
+    key must be copies; they count once. Row counts, when not given, are measured to size the
     blocks. The query side is broadcast when ``rows x width x 8`` bytes stay
     within ``broadcast_bytes`` (``width``, the vector width, is measured from
     the right side when not given); with ``expected_width`` collected query
@@ -189,7 +211,6 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                       F.col(left_norm).cast("double").alias("lnorm"))
     rhs = right.select(F.col(right_key).cast("bigint").alias("rkey"), F.col(right_vec).alias("rvec"),
                        F.col(right_norm).cast("double").alias("rnorm"))
-    w = Window.partitionBy("lkey").orderBy(F.desc("similarity"), F.asc("rkey"))
     if width is None:
         width = rhs.agg(F.max(F.size("rvec"))).first()[0] or 1
     # collect at most one row more than the broadcast bound: one job both
@@ -202,8 +223,7 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
                 raise ValueError(f"query vectors of widths {sorted(_widths(table))} do not match "
                                  f"width {expected_width}")
             cands = _broadcast_candidates(table, rhs, k, exclude_same)
-            return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
-                    .filter(F.col("rank") <= k).select("lkey", "rank", "rkey", "similarity"))
+            return _ranked(cands, k)
     if left_rows is None:
         left_rows = left.count()
     if right_rows is None:
@@ -219,5 +239,4 @@ def cosine_top_k(left: DataFrame, right: DataFrame, k: int, *,
     scorer = _block_scorer(k, exclude_same)
     cands = (lhs.groupBy("lb", "rb").cogroup(rhs.groupBy("lb", "rb"))
              .applyInPandas(lambda l, r: scorer(l, r), schema))
-    return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k).select("lkey", "rank", "rkey", "similarity"))
+    return _ranked(cands, k)

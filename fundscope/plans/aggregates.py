@@ -9,8 +9,6 @@ from fundscope.functions.expressions import exact_money_sum, parse_money
 from fundscope.plans.sql_rules import money, tok
 from fundscope.sources.raw import read_raw
 
-EXACT_BELOW = 150
-
 
 def term_project_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct projects per science-vocabulary title (exact text)."""
@@ -30,26 +28,17 @@ def country_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(exact_money_sum(cost), F.lit(0.0)).alias("total_cost"))
 
 
-def approx_distinct_partners_by_scheme(spark: SparkSession, tables_dir: str,
-                                       rsd: float = 0.01) -> DataFrame:
+def approx_distinct_partners_by_scheme(spark: SparkSession, tables_dir: str, lg_entries: int = 14) -> DataFrame:
     """Approximate distinct organisations per funding scheme of the projects they join.
 
-    A HyperLogLog sketch per scheme (relative standard deviation ``rsd``)
-    answers large schemes; schemes whose estimate is small are recounted
-    exactly, which touches only the rows of those schemes.
+    A theta sketch per scheme counts exactly up to ``2 ** lg_entries``
+    organisations and within about one percent beyond.
     """
     project = read_raw(spark, tables_dir, "project").select(F.col("id").alias("projectID"),
                                                            "fundingScheme").dropDuplicates()
     org = read_raw(spark, tables_dir, "organization").select("projectID", "organisationID")
-    rows = org.join(project, "projectID")
-    approx = rows.groupBy("fundingScheme").agg(
-        F.approx_count_distinct("organisationID", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") <= EXACT_BELOW).select("fundingScheme")
-    exact = (rows.join(small, rows["fundingScheme"].eqNullSafe(small["fundingScheme"]), "left_semi")
-             .groupBy("fundingScheme").agg(F.count_distinct("organisationID").alias("exact")))
-    joined = approx.join(exact, approx["fundingScheme"].eqNullSafe(exact["fundingScheme"]), "left")
-    return joined.select(approx["fundingScheme"],
-                         F.coalesce(exact["exact"], approx["approx"]).cast("bigint").alias("n_organisations"))
+    return org.join(project, "projectID").groupBy("fundingScheme").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("organisationID", lg_entries)).cast("bigint").alias("n_organisations"))
 
 
 # SQL statements of the results above (DuckDB, raw tables as views).

@@ -31,18 +31,19 @@ def embedding_text(projects: DataFrame) -> DataFrame:
     """One text per project: title, a space, objective, a space, then its terms joined by spaces.
 
     Missing parts are empty, null terms are skipped, and both separating
-    spaces always remain. Repeated prepared rows of a project give the same
-    text, so one row per id is kept.
+    spaces always remain. A project's rows can differ, as corrections do: the
+    first in input order (``src_order``) gives the text.
     """
     terms = F.array_join(F.coalesce(F.col("sciVocTopics"), F.array().cast("array<string>")), " ")
     text = F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")),
                        F.coalesce(F.col("objective"), F.lit("")), terms)
-    return projects.select("projectID", text.alias("text")).dropDuplicates(["projectID"])
+    order = F.struct("src_order", text) if "src_order" in projects.columns else text
+    return projects.groupBy("projectID").agg(F.min_by(text, order).alias("text"))
 
 
 def project_embedding_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text every prepared project is embedded from."""
-    return embedding_text(prepare_projects_from(read_raw_tables(spark, tables_dir), NOTEBOOK))
+    return embedding_text(prepare_projects_from(read_raw_tables(spark, tables_dir), NOTEBOOK, keep_order=True))
 
 
 def _chunks(spark: SparkSession, index_dir: str) -> list[str]:
@@ -64,7 +65,9 @@ def build_index(texts: DataFrame, index_dir: str, encoder=DEFAULT_ENCODER,
     ``texts``. An index folder holding another encoder's vectors is refused.
     """
     spark = texts.sparkSession
-    hashed = texts.withColumn("text_hash", F.sha2(F.col("text"), 256))
+    # Stored once in the shared checkpoint folder: every later step sees the same texts and none prepares them again.
+    checkpoint_root(spark)
+    hashed = texts.withColumn("text_hash", F.sha2(F.col("text"), 256)).checkpoint()
     stored = stored_vectors(spark, index_dir)
     if stored is not None:
         models = [r["model"] for r in stored.select("model").distinct().limit(2).collect()]
@@ -76,11 +79,6 @@ def build_index(texts: DataFrame, index_dir: str, encoder=DEFAULT_ENCODER,
     n_todo = todo.count()
     if n_todo:
         n_chunks = max(1, math.ceil(n_todo / chunk_rows))
-        if n_chunks > 1:
-            # pending texts are materialised once in the shared checkpoint
-            # folder, so the chunk jobs do not each recompute the preparation
-            checkpoint_root(spark)
-            todo = todo.checkpoint()
         run = uuid.uuid4().hex[:8]
         chunk_of = F.pmod(F.xxhash64("projectID"), F.lit(n_chunks))
         # every chunk is embedded; each is its own job so a stop loses at most one

@@ -14,7 +14,7 @@ from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.similarity import cosine_top_k
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
 from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, blank
-from fundscope.sources.raw import SRC_ORDER, input_bytes, read_raw_tables, read_table
+from fundscope.sources.raw import SRC_ORDER, read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError, load_project_index
 
 MATCH_COLUMNS = ["query_id", "rank", "projectID", "similarity", "acronym", "title", "objective",
@@ -79,25 +79,12 @@ def restrict_to_projects(raw: dict[str, DataFrame], ids: DataFrame) -> dict[str,
     return out
 
 
-# Above this many bytes of raw project and participation files, only the
-# matched projects are prepared; below it one plan over everything is cheaper
-# than the extra job that materialises the ranked ids.
-RESTRICT_ABOVE_BYTES = 256 * 1024 * 1024
-
-
-def restrict_preparation(raw: dict[str, DataFrame], restrict: bool | None) -> bool:
-    """Whether to prepare only the matched projects (``None``: decide by input size)."""
-    if restrict is not None:
-        return restrict
-    return input_bytes(raw["project"]) + input_bytes(raw["organization"]) > RESTRICT_ABOVE_BYTES
-
-
 def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals: DataFrame,
                        n: int = 10, expected_model: str | None = None,
-                       extra: tuple[str, ...] = (), restrict: bool | None = None) -> DataFrame:
+                       extra: tuple[str, ...] = (), restrict: bool = True) -> DataFrame:
     """Matches with prepared rows (exploratory settings) from already-read tables.
 
-    For large inputs the ranked ids (at most ``n`` per proposal) are written
+    The ranked ids (at most ``n`` per proposal) are written
     once to the shared checkpoint folder; they feed both the restriction of
     the raw tables to the matched projects and the final join, so scoring
     runs once and only matched projects are prepared. ``extra`` names further
@@ -106,9 +93,9 @@ def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals:
     from fundscope.session import checkpoint_root
 
     keep_order = SRC_ORDER in extra
-    index, stats = load_project_index(vectors, expected_model, with_stats=True)
+    index, stats = load_project_index(vectors, expected_model, with_stats=True, distinct=False)
     top = top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
-    if not restrict_preparation(raw, restrict):
+    if not restrict:
         return attach_projects(top, prepare_projects_from(raw, NOTEBOOK, keep_order), extra)
     checkpoint_root(proposals.sparkSession)
     top = top.checkpoint()
@@ -117,7 +104,7 @@ def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals:
 
 
 def match_proposal_vectors(spark: SparkSession, tables_dir: str, n: int = 10,
-                           expected_model: str | None = None, restrict: bool | None = None) -> DataFrame:
+                           expected_model: str | None = None, restrict: bool = True) -> DataFrame:
     """For every proposal, the ``n`` projects with the most similar stored vectors, with their rows."""
     raw = read_raw_tables(spark, tables_dir)
     vectors = read_table(spark, tables_dir, "project_vectors")
@@ -143,7 +130,7 @@ def all_pairs_similar(index: DataFrame, n: int = 10, rows: int | None = None,
 def all_pairs_similar_projects(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Related-project links: the ten nearest other projects of every indexed project."""
     vectors = read_table(spark, tables_dir, "project_vectors")
-    index, stats = load_project_index(vectors, with_stats=True)
+    index, stats = load_project_index(vectors, with_stats=True, distinct=False)
     return all_pairs_similar(index, n, stats["n_rows"], stats["min_width"])
 
 
@@ -169,7 +156,7 @@ def filtered_matches(spark: SparkSession, tables_dir: str, n: int = 10, schemes=
     raw = read_raw_tables(spark, base)
     eligible = eligible_projects(prepare_projects_from(raw, NOTEBOOK), schemes, first_year, last_year,
                                  most_partners)
-    index, stats = load_project_index(read_table(spark, base, "project_vectors"), with_stats=True)
+    index, stats = load_project_index(read_table(spark, base, "project_vectors"), with_stats=True, distinct=False)
     index = index.join(eligible, "projectID", "left_semi")
     proposals = read_table(spark, base, "proposals")
     return top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
@@ -212,17 +199,11 @@ WHERE rank <= 10
 """
 
 
-APPROX_EXACT_BELOW = 20_000
-
-
-def approx_top_matches(spark: SparkSession, tables_dir: str, n: int = 10, nprobe: int | None = None,
-                       exact_below: int = APPROX_EXACT_BELOW) -> DataFrame:
+def approx_top_matches(spark: SparkSession, tables_dir: str, n: int = 10, nprobe: int | None = None) -> DataFrame:
     """Approximate top ``n`` projects per proposal from an inverted-file search over the index.
 
     Returned similarities are exact cosines of the returned pairs; which
-    projects are returned may differ from the exact search. An index smaller
-    than ``exact_below`` vectors is scanned exactly, since clustering it
-    would cost more than it saves.
+    projects are returned may differ from the exact search.
     """
     from fundscope.operators.ann import approx_top_k
     from fundscope.session import checkpoint_root
@@ -231,8 +212,6 @@ def approx_top_matches(spark: SparkSession, tables_dir: str, n: int = 10, nprobe
     base = tables_dir.rstrip("/")
     index, stats = load_project_index(read_table(spark, base, "project_vectors"), with_stats=True)
     queries = proposal_vectors(read_table(spark, base, "proposals"))
-    if stats["n_rows"] < exact_below:
-        return top_matches(queries, index, n, index_stats=stats)
     n_rows = index.count()
     top = approx_top_k(queries, index, n, n_rows, stats["min_width"], nprobe=nprobe)
     return top.select(F.col("lkey").alias("query_id"), "rank", F.col("rkey").alias("projectID"), "similarity")

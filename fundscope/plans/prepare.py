@@ -21,11 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.functions.memo import reuse_plan
 from fundscope.operators.cleaning import (clean_legal, clean_organisations, clean_projects,
                                           clean_topics, fill_empty_terms, split_geolocation)
 from fundscope.operators.features import add_features, add_start_year
 from fundscope.operators.summaries import org_summary, project_summaries, project_terms
+from fundscope.session import new_work_dir
 from fundscope.sources.raw import RAW_TABLES, SRC_ORDER, read_raw_tables
 
 DROPPED_PROJECT_COLUMNS = ["ecSignatureDate", "nature", "contentUpdateDate", "rcn", "grantDoi"]
@@ -97,13 +97,6 @@ def prepare_projects_from(raw: dict[str, DataFrame], settings: Settings = PACKAG
 
     With ``keep_order`` the project row's input position is kept as ``src_order``.
     """
-    inputs = tuple(raw[name] for name in ("project", "organization", "euroscivoc", "topics", "legal_basis",
-                                          "programme"))
-    return reuse_plan("prepare_projects", inputs, (settings, keep_order),
-                      lambda: _prepare_projects(raw, settings, keep_order))
-
-
-def _prepare_projects(raw: dict[str, DataFrame], settings: Settings, keep_order: bool = False) -> DataFrame:
     project = clean_projects(raw["project"])
     summaries = project_summaries(raw["organization"], raw["euroscivoc"], clean_legal(raw["legal_basis"]),
                                   keep_empty=settings.keep_empty)
@@ -120,25 +113,29 @@ def _prepare_projects(raw: dict[str, DataFrame], settings: Settings, keep_order:
 
 def prepare_organisations_from(org_raw: DataFrame) -> DataFrame:
     """One profile per organisation with parsed coordinates."""
-    def build() -> DataFrame:
-        summary = org_summary(clean_organisations(org_raw))
-        return split_geolocation(summary).select(*ORG_COLUMNS)
-    return reuse_plan("prepare_organisations", (org_raw,), None, build)
+    return split_geolocation(org_summary(clean_organisations(org_raw))).select(*ORG_COLUMNS)
+
+
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write the table to a new folder under the shared work folder and return it read back."""
+    path = new_work_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def prepare_projects(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Wide project table under the package settings, from a folder of raw tables."""
-    return prepare_projects_from(read_raw_tables(spark, tables_dir, fmt), PACKAGE)
+    """Write the wide project table under the package settings, from a folder of raw tables, and return it."""
+    return _written(spark, prepare_projects_from(read_raw_tables(spark, tables_dir, fmt), PACKAGE), "prepared-projects")
 
 
 def prepare_projects_notebook(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Wide project table under the exploratory settings, with ``startYear``."""
-    return prepare_projects_from(read_raw_tables(spark, tables_dir, fmt), NOTEBOOK)
+    """Write the wide project table under the exploratory settings, with ``startYear``, and return it."""
+    return _written(spark, prepare_projects_from(read_raw_tables(spark, tables_dir, fmt), NOTEBOOK), "explored-projects")
 
 
 def prepare_organisations(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Organisation profiles from a folder of raw tables."""
-    return prepare_organisations_from(read_raw_tables(spark, tables_dir, fmt)["organization"])
+    """Write the organisation profiles from a folder of raw tables and return them."""
+    return _written(spark, prepare_organisations_from(read_raw_tables(spark, tables_dir, fmt)["organization"]), "prepared-organisations")
 
 
 def write_prepared(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet",

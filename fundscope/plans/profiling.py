@@ -107,12 +107,12 @@ def zero_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def threshold_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of the positive-cost subset and the at-most-25-partners subset."""
     df = _notebook(spark, tables_dir)
-    subsets = F.explode(F.array(
-        F.when(F.col("totalCost") > 0, F.lit("positive_cost")),
-        F.when(F.col("n_organisations") <= 25, F.lit("at_most_25_partners"))))
-    tagged = df.select("projectID", subsets.alias("subset")).filter(F.col("subset").isNotNull())
-    return tagged.groupBy("subset").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.count_distinct("projectID").alias("n_projects"))
+    kept = {"positive_cost": F.col("totalCost") > 0, "at_most_25_partners": F.col("n_organisations") <= 25}
+    counts = df.agg(*(f.alias(f"{name}_{what}") for name, ok in kept.items() for what, f in (
+        ("rows", F.count_if(ok)), ("projects", F.count_distinct(F.when(ok, F.col("projectID")))))))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("subset"), F.col(f"{name}_rows").alias("n_rows"), F.col(f"{name}_projects").alias("n_projects"))
+        for name in kept))))
 
 
 def _materialised(spark: SparkSession, values: DataFrame) -> DataFrame:
@@ -241,6 +241,9 @@ def repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for name, (df, key) in tables.items():
         keyed = df.withColumn("_key", F.col(key).cast("string"))
+        # Only keys are shuffled to find the repeated ones; whole rows are compared for these alone.
+        repeated = df.groupBy(F.col(key).cast("string").alias("_key")).count().filter("count > 1").select("_key")
+        keyed = keyed.join(repeated, "_key", "left_semi")
         per_row = keyed.groupBy("_key", *[F.col(f"`{c}`") for c in df.columns]).agg(
             F.count(F.lit(1)).alias("_n"))
         frames.append(per_row.groupBy("_key").agg(

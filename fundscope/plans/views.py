@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import drilldown as D
-from fundscope.plans.matching import match_vectors_from, restrict_preparation
+from fundscope.plans.matching import match_vectors_from
 from fundscope.plans.prepare import prepare_organisations_from
 from fundscope.plans.sql_rules import MATCH_ROWS_SQL
 from fundscope.sources.raw import read_raw_tables, read_table
@@ -24,7 +24,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def _matches(spark: SparkSession, tables_dir: str, n: int = 10, extra: tuple[str, ...] = (),
-             restrict: bool | None = None):
+             restrict: bool = True):
     raw, vectors, proposals = _inputs(spark, tables_dir)
     return raw, match_vectors_from(raw, vectors, proposals, n, extra=extra, restrict=restrict)
 
@@ -45,9 +45,8 @@ def partner_profiles(org_raw: DataFrame, matches: DataFrame, restrict: bool = Tr
 
 
 def _partners(spark: SparkSession, tables_dir: str, n: int = 10, keep_rank: bool = False,
-              restrict: bool | None = None):
+              restrict: bool = True):
     raw, vectors, proposals = _inputs(spark, tables_dir)
-    restrict = restrict_preparation(raw, restrict)
     matches = match_vectors_from(raw, vectors, proposals, n, restrict=restrict)
     orgs = partner_profiles(raw["organization"], matches, restrict)
     return matches, orgs, D.project_partners(matches, orgs, keep_rank)
@@ -65,7 +64,7 @@ def match_facets(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 def project_detail(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Title, objective and link of the best-ranked match per acronym and proposal."""
-    return D.project_detail(_matches(spark, tables_dir, n)[1])
+    return D.project_detail(_matches(spark, tables_dir, n, extra=("src_order",))[1])
 
 
 def project_funding(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -90,7 +89,7 @@ def match_statistics(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 
 def project_partners(spark: SparkSession, tables_dir: str, n: int = 10,
-                     restrict: bool | None = None) -> DataFrame:
+                     restrict: bool = True) -> DataFrame:
     """Partners of every matched project with their organisation profiles."""
     return _partners(spark, tables_dir, n, restrict=restrict)[2]
 

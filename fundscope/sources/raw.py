@@ -10,6 +10,7 @@ lists in input order) sort on this column instead of trusting partition order.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,63 +80,30 @@ def null_tokens_to_null(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> D
     return df.selectExpr(*exprs)
 
 
-MAP_FILES = 256
-
-
 def _normalised_paths(spark: SparkSession, files: list[str]) -> list[str]:
     jvm = spark._jvm
     return sorted({str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString()) for f in files})
 
 
-def _with_order(spark: SparkSession, df: DataFrame, within: Column) -> DataFrame:
+def _with_order(spark: SparkSession, df: DataFrame, within: Column, paths: list[str] | None = None) -> DataFrame:
     """Add ``src_order``: the file's rank among the input files sorted by path, then ``within``.
 
-    Up to :data:`MAP_FILES` files the rank is a literal lookup in the
-    projection; beyond that it comes from a broadcast join with the file list,
-    whose size is the number of files, not rows.
+    The rank comes from a join with the file list, or is 0 for a single file.
+    ``paths`` are the files to rank by, when ``df`` reads only some of them.
     """
-    paths = _normalised_paths(spark, df.inputFiles())
-    path = F.col("_metadata.file_path")
+    paths = paths or _normalised_paths(spark, df.inputFiles())
     if len(paths) <= 1:
-        rank = F.lit(0).cast("bigint")
-        return df.select("*", (F.shiftleft(rank, _ROW_BITS) + within).alias(SRC_ORDER))
-    if len(paths) <= MAP_FILES:
-        mapping = F.create_map(*[x for i, f in enumerate(paths) for x in (F.lit(f), F.lit(i))])
-        rank = F.element_at(mapping, path).cast("bigint")
-        return df.select("*", (F.shiftleft(rank, _ROW_BITS) + within).alias(SRC_ORDER))
+        return df.select("*", within.cast("bigint").alias(SRC_ORDER))
     ranks = spark.createDataFrame(list(enumerate(paths)), "_file_rank bigint, _file_path string")
-    tagged = df.select("*", path.alias("_file_path"), within.alias("_within"))
-    joined = tagged.join(F.broadcast(ranks), "_file_path")
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file_path"), within.alias("_within"))
+    joined = tagged.join(ranks, "_file_path")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          (F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_within")).alias(SRC_ORDER))
 
 
-_READ_CACHE: dict[tuple, DataFrame] = {}
-
-
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    return (int(status.getModificationTime()), int(status.getLen()), bool(status.isDirectory()))
-
-
 def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """A columnar table with ``src_order`` from file rank and row index.
-
-    The reader (schema and file list) is reused while the path is unchanged
-    within a session, so jobs that read the same tables again skip the
-    footer reads.
-    """
-    key = (id(spark._jsparkSession), path, _fingerprint(spark, path))
-    cached = _READ_CACHE.get(key)
-    if cached is not None:
-        return cached
-    df = spark.read.parquet(path)
-    out = _with_order(spark, df, F.col("_metadata.row_index"))
-    _READ_CACHE[key] = out
-    return out
+    """A columnar table with ``src_order`` from file rank and row index."""
+    return _with_order(spark, spark.read.parquet(path), F.col("_metadata.row_index"))
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
@@ -143,17 +111,23 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may hold commas, doubled quotes and newlines, so files are
     read whole (multi-line CSV is not splittable: convert large inputs to
-    Parquet once with :func:`land_tables`).
+    Parquet once with :func:`land_tables`). Files may order their columns
+    differently: each header layout is read by itself and rows are united by name.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("inferSchema", False)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "PERMISSIVE"))
-    df = reader.csv(path)
+    files = sorted(set(reader.csv(path).inputFiles()))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    paths = _normalised_paths(spark, files)
     # A whole file sits in one partition, so the row part of the generated id
     # rises with the row position inside each file.
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return _with_order(spark, df, within)
+    parts = [_with_order(spark, reader.csv(own), within, paths) for own in layouts.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else _with_order(spark, reader.csv(path), within)
 
 
 def _table_path(base: str, name: str, fmt: str) -> str:
@@ -168,15 +142,9 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
 
     Missing-value tokens become null, ``src_order`` is added, and for CSV the
     id columns are cast to integers. A missing required column is an error
-    naming the missing columns. While the files are unchanged, reading the
-    same table again in a session returns the same DataFrame.
+    naming the missing columns.
     """
     path = _table_path(base, name, fmt)
-    tokens = tuple(tokens)
-    key = ("raw", id(spark._jsparkSession), path, fmt, tokens, check, _fingerprint(spark, path))
-    cached = _READ_CACHE.get(key)
-    if cached is not None:
-        return cached
     if fmt == "csv":
         df = read_csv_table(spark, path)
     elif fmt == "parquet":
@@ -190,30 +158,12 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
         casts = ID_COLUMNS.get(name, {})
         df = df.select(*[(F.col(f"`{c}`").try_cast(casts[c]).alias(c) if c in casts else F.col(f"`{c}`"))
                          for c in df.columns])
-    _READ_CACHE[key] = df
     return df
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads, from file-system metadata (no data is read)."""
-    spark = df.sparkSession
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
-        total += int(hpath.getFileSystem(conf).getFileStatus(hpath).getLen())
-    return total
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet`` as stored (no tokens, no order column), reused while unchanged."""
-    path = _table_path(base, name, "parquet")
-    key = ("plain", id(spark._jsparkSession), path, _fingerprint(spark, path))
-    cached = _READ_CACHE.get(key)
-    if cached is None:
-        cached = _READ_CACHE[key] = spark.read.parquet(path)
-    return cached
+    """Read ``<base>/<name>.parquet`` as stored (no tokens, no order column)."""
+    return spark.read.parquet(_table_path(base, name, "parquet"))
 
 
 def read_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet",

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.expressions import vector_norm
-from fundscope.functions.memo import reuse_plan
 
 
 class IndexValidationError(ValueError):
@@ -58,22 +57,21 @@ def validate_index(vectors: DataFrame, expected_model: str | None = None,
 
 
 def load_project_index(vectors: DataFrame, expected_model: str | None = None,
-                       expected_width: int | None = None, with_stats: bool = False):
+                       expected_width: int | None = None, with_stats: bool = False, distinct: bool = True):
     """Validated index, one row per project id, with the vector's Euclidean ``norm``.
 
     Rows repeating a project id are copies of each other, so any one is kept.
     With ``with_stats`` the validation statistics (rows, width, model) are
     returned as well, so callers need not scan the index again to size work.
+    The ranking drops copies among its candidates, so for it ``distinct`` can be
+    false, which saves a shuffle of all vectors.
     """
-    def build():
-        stats = validate_index(vectors, expected_model, expected_width)
-        index = (vectors.select("projectID", "embedding", "model")
-                 .dropDuplicates(["projectID"])
-                 .withColumn("norm", vector_norm("embedding")))
-        return index, stats
-
-    index, stats = reuse_plan("load_project_index", (vectors,), (expected_model, expected_width), build)
-    return (index, dict(stats)) if with_stats else index
+    stats = validate_index(vectors, expected_model, expected_width)
+    index = vectors.select("projectID", "embedding", "model")
+    if distinct:
+        index = index.dropDuplicates(["projectID"])
+    index = index.withColumn("norm", vector_norm("embedding"))
+    return (index, stats) if with_stats else index
 
 
 def read_project_index(spark, path: str, expected_model: str | None = None) -> DataFrame:

@@ -139,14 +139,15 @@ def test_funding_text_rounds_half_even(spark):
     assert got["B"] == ("€-1,234", None)
 
 
-def test_inverted_file_search_recall(spark, data_root):
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
+def test_inverted_file_search_recall(spark, data_root, folder):
     from fundscope.plans.matching import approx_top_matches, proposal_vectors
 
-    tables = f"{data_root}/sf0.1"
+    tables = f"{data_root}/{folder}"
     index, stats = load_project_index(spark.read.parquet(f"{tables}/project_vectors.parquet"), with_stats=True)
     queries = proposal_vectors(spark.read.parquet(f"{tables}/proposals.parquet"))
     exact = {(r["query_id"], r["projectID"]) for r in top_matches(queries, index, 10).collect()}
-    rows = approx_top_matches(spark, tables, exact_below=0).collect()
+    rows = approx_top_matches(spark, tables).collect()
     got = {(r["query_id"], r["projectID"]) for r in rows}
     assert len(got) == len(rows)
     assert len(got & exact) / len(exact) >= 0.9

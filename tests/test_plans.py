@@ -28,7 +28,7 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf0001, job):
 
 
 def test_matching_keeps_top_k_bounded(spark, sf0001):
-    plan = _plan(matching.match_proposal_vectors(spark, sf0001))
+    plan = _plan(matching.match_proposal_vectors(spark, sf0001, restrict=False))  # else the ranking is stored before
     assert "WindowGroupLimit" in plan
     assert not [n for n in PAIR_NODES if n in plan]
     assert "MapInPandas" in plan or "FlatMapCoGroupsInPandas" in plan

@@ -381,11 +381,10 @@ JOIN (SELECT key_value, count(*) AS n_distinct_rows
 
 
 def table_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names and types of every raw and prepared table, in column order."""
-    rows = [(name, i + 1, f.name, f.dataType.simpleString())
-            for name, df in all_tables(spark, tables_dir).items()
-            for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+    """Column names and types of every raw and prepared table."""
+    rows = [(name, f.name, f.dataType.simpleString())
+            for name, df in all_tables(spark, tables_dir).items() for f in df.schema.fields if f.name != SRC_ORDER]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
 
 def table_preview(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:

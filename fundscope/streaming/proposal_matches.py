@@ -68,5 +68,9 @@ def stream_proposal_matches(spark: SparkSession, tables_dir: str, n: int = 10,
     prepared = prepare_projects_from(read_raw_tables(spark, base), NOTEBOOK).select("projectID")
     query = start_matching_stream(stream, index, f"{state_dir}/out", f"{state_dir}/checkpoint", n,
                                   project_ids=prepared)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:  # the stream kept both in memory
+        index.unpersist()
+        prepared.unpersist()
     return read_matches(spark, f"{state_dir}/out")

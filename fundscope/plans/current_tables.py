@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundscope.functions.expressions import exact_money_sum, strip_ws
+from fundscope.functions.expressions import exact_money_sum, parse_datetime, strip_ws
 from fundscope.operators.cleaning import clean_projects
-from fundscope.operators.upsert import latest_versions, merge_into
+from fundscope.operators.upsert import latest_versions, merge_into, version_key
 from fundscope.session import stable_work_dir
-from fundscope.sources.raw import read_raw
+from fundscope.sources.raw import SRC_ORDER, read_raw
 
 SNAPSHOT_COLUMNS = ["id", "acronym", "status", "title", "startDate", "endDate", "totalCost",
                     "ecMaxContribution", "topics", "fundingScheme", "objective", "contentUpdateDate"]
@@ -48,3 +48,26 @@ def funding_by_scheme_year(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_projects"),
                  exact_money_sum("totalCost").alias("total_cost"),
                  exact_money_sum("ecMaxContribution").alias("total_ec_max")))
+
+
+def record_changes(rows: DataFrame, key: str = "id", updated: str = "contentUpdateDate") -> DataFrame:
+    """Each value that a later version of a record changed: column, old and new value as text, and the update time as read.
+
+    Versions are numbered from 1 by update time, then input order. Only records
+    with several versions are shuffled.
+    """
+    columns = [c for c in rows.columns if c not in (key, updated, SRC_ORDER)]
+    repeated = rows.groupBy(key).count().filter("count > 1").select(key)
+    versions = Window.partitionBy(key).orderBy(version_key(parse_datetime(updated), F.lit(0), F.col(SRC_ORDER)))
+    values = F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    compared = (rows.join(repeated, key, "left_semi").select(key, F.col(updated).alias("changed_at"), SRC_ORDER, F.col(updated), values.alias("new"))
+                .select(key, "changed_at", F.row_number().over(versions).alias("version"), "new", F.lag("new").over(versions).alias("old"))
+                .filter("version > 1"))
+    changes = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.`{c}`").alias("old_value"), F.col(f"new.`{c}`").alias("new_value"))
+                        for c in columns])
+    return (compared.select(key, "version", F.inline(F.filter(changes, lambda c: ~c.old_value.eqNullSafe(c.new_value))), "changed_at"))
+
+
+def project_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each correction of a project record changed, from which value to which, and when."""
+    return record_changes(read_raw(spark, tables_dir, "project"))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.similarity import cosine_top_k
+from fundscope.operators.themes import group_into_themes
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
 from fundscope.plans.sql_rules import NOTEBOOK_ROWS_SQL, blank
+from fundscope.session import checkpoint_root
 from fundscope.sources.raw import SRC_ORDER, read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError, load_project_index
 
@@ -90,8 +92,6 @@ def match_vectors_from(raw: dict[str, DataFrame], vectors: DataFrame, proposals:
     runs once and only matched projects are prepared. ``extra`` names further
     prepared columns to carry along.
     """
-    from fundscope.session import checkpoint_root
-
     keep_order = SRC_ORDER in extra
     index, stats = load_project_index(vectors, expected_model, with_stats=True, distinct=False)
     top = top_matches(proposal_vectors(proposals), index, n, index_stats=stats)
@@ -118,6 +118,12 @@ def load_index_job(spark: SparkSession, tables_dir: str, expected_model: str | N
     return load_project_index(vectors, expected_model)
 
 
+def project_themes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Every indexed project's theme, of ``k``, and its similarity to the theme's centre."""
+    checkpoint_root(spark)
+    return group_into_themes(load_index_job(spark, tables_dir), k)
+
+
 def all_pairs_similar(index: DataFrame, n: int = 10, rows: int | None = None,
                       width: int | None = None, **kw) -> DataFrame:
     """For every indexed project its ``n`` most similar other projects."""
@@ -206,8 +212,6 @@ def approx_top_matches(spark: SparkSession, tables_dir: str, n: int = 10, nprobe
     projects are returned may differ from the exact search.
     """
     from fundscope.operators.ann import approx_top_k
-    from fundscope.session import checkpoint_root
-
     checkpoint_root(spark)
     base = tables_dir.rstrip("/")
     index, stats = load_project_index(read_table(spark, base, "project_vectors"), with_stats=True)

@@ -154,19 +154,17 @@ def partner_directory(partners: DataFrame) -> DataFrame:
             .agg(F.min("position").cast("int").alias("first_position")))
 
 
-def match_partner_counts(partners: DataFrame, orgs: DataFrame) -> DataFrame:
+def match_partner_counts(partners: DataFrame) -> DataFrame:
     """Organisations recurring across a proposal's matches: how many, how high, how often coordinating.
 
-    ``partners`` are project partner rows carrying the match ``rank``.
+    ``partners`` are project partner rows carrying the match ``rank``; an
+    organisation has the same name and country on all of them.
     """
-    rows = partners.select("query_id", "projectID", "organisationID", "role", F.col("rank").alias("_rank"))
-    per_org = rows.groupBy("query_id", "organisationID").agg(
+    return partners.groupBy("query_id", "organisationID").agg(
         F.count_distinct("projectID").alias("n_matched_projects"),
-        F.min("_rank").cast("int").alias("best_rank"),
-        F.count_distinct(F.when(F.col("role") == "coordinator", F.col("projectID"))).alias("n_coordinated"))
-    names = orgs.select("organisationID", "name", "country")
-    return per_org.join(names, "organisationID", "left").select(
-        "query_id", "organisationID", "n_matched_projects", "best_rank", "n_coordinated", "name", "country")
+        F.min("rank").cast("int").alias("best_rank"),
+        F.count_distinct(F.when(F.col("role") == "coordinator", F.col("projectID"))).alias("n_coordinated"),
+        F.max("name").alias("name"), F.max("country").alias("country"))
 
 
 def match_country_mix(partners: DataFrame) -> DataFrame:

@@ -111,8 +111,7 @@ def partner_directory(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def match_partner_counts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Organisations recurring among each proposal's matches, as candidate partners."""
-    _, orgs, partners = _partners(spark, tables_dir, n, keep_rank=True)
-    return D.match_partner_counts(partners, orgs)
+    return D.match_partner_counts(_partners(spark, tables_dir, n, keep_rank=True)[2])
 
 
 def match_country_mix(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -3,10 +3,10 @@
 Only the lengths of documents decide how they fit together, and a length is at
 most that of a sequence. So the plan is made once, on the count of documents of
 every length, however many documents there are. Bin completion takes the longest
-document left and searches the undominated fillings around it: branch and bound
-over ever shorter lengths, with the best-fit filling as the first incumbent and
-unavoidable waste as the bound. A filling is then repeated as often as the
-counts allow.
+document left and the undominated filling of least waste around it, found by
+branching over how many documents of each shorter length to take, with the sums
+that the lengths below can reach as the bound. A filling is then repeated as
+often as the counts allow.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,6 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 ROWS_PER_BIN = 20_000
 LEAST_BINS = 64
-MAX_STEPS = 2000  # of the search for one filling; the best one so far is taken then
 # How byte-level BPE splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -92,29 +90,26 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
 def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
     """Lengths, longest first, that together fill ``room`` as far as possible.
 
-    ``lengths`` are the keys of ``counts`` in rising order. Longer lengths are
-    tried first, so the first filling found is the best-fit one, and a filling
-    that another of equal waste dominates by longer documents comes after it.
+    ``lengths`` are the keys of ``counts`` in rising order. Of all fillings of
+    least waste it is the one with the longest documents, which dominates the
+    others. Each branch says how many documents of one length to take. The sums
+    that shorter documents reach are known, so no branch is entered in vain.
     """
-    best, least_waste, steps = [], room, 0
-    left = [0, *accumulate(length * counts[length] for length in lengths)]  # tokens in documents up to each length
-
-    def fill(room: int, most: int, taken: list[int]) -> None:
-        nonlocal best, least_waste, steps
-        if room < least_waste:
-            best, least_waste = list(taken), room
-        i = bisect_right(lengths, min(room, most)) - 1
-        while i >= 0 and room - left[i + 1] < least_waste and least_waste and steps < MAX_STEPS:
-            length = lengths[i]
-            if counts[length] > taken.count(length):
-                steps += 1
-                taken.append(length)
-                fill(room - length, length, taken)
-                taken.pop()
-            i -= 1
-
-    fill(room, room, [])
-    return best
+    lengths = lengths[:bisect_right(lengths, room)]
+    within, reached = (1 << room + 1) - 1, [1]  # bit n is set if documents up to a length can add up to n tokens
+    for length in lengths:
+        sums, most, step = reached[-1], min(counts[length], room // length), 1
+        while most:
+            step = min(step, most)
+            sums |= sums << step * length & within
+            most, step = most - step, step * 2
+        reached.append(sums)
+    filled, filling = reached[-1].bit_length() - 1, []
+    for length, shorter in zip(reversed(lengths), reversed(reached[:-1]), strict=True):
+        times = next(n for n in range(min(counts[length], filled // length), -1, -1) if shorter >> filled - n * length & 1)
+        filling += [length] * times
+        filled -= times * length
+    return filling
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

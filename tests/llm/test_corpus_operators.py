@@ -141,6 +141,26 @@ def test_bin_completion_finds_perfect_fillings():
     assert sum(Counter({x: f.count(x) * t for x in f}).total() for f, t in plan) == 9
 
 
+def test_thousands_of_empty_texts_fill_whole_sequences(spark):
+    plan = sequence_packing.plan_sequences({1: 5000, 3: 2, 1500: 1}, 2048)
+    assert sum(times for _, times in plan) == 4
+    assert sum(Counter({x: f.count(x) * t for x in f}).total() for f, t in plan) == 5003
+    pieces = spark.range(5000).selectExpr("id doc_id", "0 piece", "1L length")
+    places = {(r.sequence_id, r.offset) for r in sequence_packing.pack(pieces).collect()}
+    assert places == {(i // 2048, i % 2048) for i in range(5000)}
+
+
+def test_fillings_waste_as_little_as_brute_force():
+    rng = random.Random(4)
+    for _ in range(200):
+        counts = {rng.randrange(1, 30): rng.randrange(1, 4) for _ in range(5)}
+        room, sums = rng.randrange(60), {0}
+        for length, n in counts.items():
+            sums = {x + k * length for x in sums for k in range(n + 1)}
+        filling = sequence_packing.best_filling(room, sorted(counts), counts)
+        assert sum(filling) == max(x for x in sums if x <= room) and not Counter(filling) - Counter(counts)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     v = rng.integers(-60, 60, (1500, 8))

@@ -4,8 +4,14 @@ A text is a sequence of five-word shingles, each labelled with how often it
 occurred before. One sketch takes the shingles of least hash, but keeps them in
 text order, so texts meet in a bucket when they share these shingles and their
 order, which is how likely it is follows their edit similarity. Members of a
-bucket are compared with a few leaders rather than with each other, and the
-comparison aligns the two shingle sequences within a band.
+bucket are first compared with a few leaders rather than with each other, and
+the comparison aligns the two shingle sequences within a band.
+
+Texts that no leader has linked can still be similar to each other. So wherever
+a leader met texts of another class, all texts that met it are compared across
+classes if they share one of their rarest shingles early enough to reach the
+similarity, which every similar pair does.
+Shingles of a common template come last in that order and bring no pairs.
 
 Copies are put together first, by the hash of all their words, so a text of any
 number of copies is sketched and compared once.
@@ -14,7 +20,7 @@ number of copies is sketched and compared once.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +38,9 @@ SIMILARITY = 0.8
 SKETCHES = 16
 DEPTHS = (2, 4)  # least shingles in a bucket's key; the deeper keys divide buckets that a common passage fills
 LEADERS = 4
+FEW_IDS = 200_000  # are sent to all tasks, so that the texts stay where they are
+SAMPLED_TEXTS = 5000  # that tell which shingles are common; this sets the order of shingles, not which pairs are found
+COMMON = 4  # sampled texts with a shingle that counts as common
 _TEXT_BASE = 0x9FB21C651E98DF25
 
 
@@ -97,6 +106,35 @@ def _shingle_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
+def _rarest_shingles(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """For each text its rarest shingles, rarest first: one more than texts of ``SIMILARITY`` can have apart.
+
+    ``common`` holds the shingles, in rising order, that ``counts`` texts of a sample have.
+    """
+    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = []
+            for chunk in text_chunks(texts):
+                words = words_of(chunk)
+                hashes, first = shingle_hashes(words, SHINGLE_WORDS)
+                offsets = np.searchsorted(first, words.offsets)
+                sizes = np.diff(offsets)
+                document = np.repeat(np.arange(len(sizes)), sizes)
+                labels = labelled_shingles(hashes, document) if len(hashes) else hashes
+                count = np.zeros(len(labels), np.int64)
+                if len(common) and len(labels):
+                    short = (labels >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    at = np.minimum(np.searchsorted(common, short), len(common) - 1)
+                    count = np.where(common[at] == short, counts[at], 0)
+                order = np.lexsort((labels, count, document))
+                kept = np.minimum(sizes, sizes // 5 + 1)
+                own = order[np.arange(len(order)) - np.repeat(offsets[:-1] - offsets[0], sizes) < np.repeat(kept, sizes)]
+                parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()), pa.array(labels[own].view(np.int64))))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+    return rarest
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that an alignment of both sequences pairs, over the shingles of both together.
 
@@ -145,6 +183,50 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the stored ``pairs``, ``a`` and ``b``, whose texts are similar."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed = F.broadcast(needed) if needed.count() <= FEW_IDS else needed
+    sequences = stored(documents.join(needed, "doc_id", "left_semi").select(
+        "doc_id", F.arrow_udf(_shingle_lists, "array<int>").asNondeterministic()(F.col("text")).alias("s")))
+    side = lambda name: sequences.select(F.col("doc_id").alias(name), F.col("s").alias(f"s_{name}"))
+    similar = F.arrow_udf(_similar, "double").asNondeterministic()
+    links = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", similar(F.col("s_a"), F.col("s_b")).alias("similarity"))
+    return links.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
+
+
+def _pairs_across_classes(documents: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different classes that can be similar.
+
+    ``texts`` has the ``doc_id`` and number of ``shingles`` of those to compare.
+    With their shingles in one order, similar texts have the first one they
+    share among the first ninth of the shorter text and the first fifth of the
+    longer one, as what follows it must hold all others that they share.
+    """
+    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, documents.count() // SAMPLED_TEXTS))) == 0
+    lists = F.arrow_udf(_shingle_lists, "array<int>").asNondeterministic()
+    common = (documents.filter(sampled).select(F.explode(lists(F.col("text"))).alias("shingle"))
+              .groupBy("shingle").count().filter(F.col("count") >= COMMON).orderBy("shingle").toArrow())
+    rarest = F.arrow_udf(_rarest_shingles(common["shingle"].to_numpy(), common["count"].to_numpy()), "array<long>").asNondeterministic()
+    known = stored(texts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    known = F.broadcast(known) if known.count() <= FEW_IDS else known
+    firsts = stored(documents.join(known, "doc_id").select("doc_id", "class_id", "shingles", rarest(F.col("text")).alias("rarest")))
+    rows = (firsts.select("doc_id", "class_id", F.col("shingles").alias("size"), F.posexplode("rarest").alias("rank", "shingle"))
+            .withColumn("early", F.col("rank") * 9 <= F.col("size")))
+    # A class that fills a bucket is not joined with itself.
+    shared = (rows.groupBy("shingle").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.max("early").alias("any"))
+              .filter("least != most and any").select("shingle"))
+    shared = stored(rows.join(shared, "shingle"))
+    sizes = shared.groupBy("shingle", "class_id").count()
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "class_id")).alias("l")).select("shingle", F.col("l.class_id").alias("largest"))
+    shared = stored(shared.join(largest, "shingle").withColumn("main", F.col("class_id") == F.col("largest")).drop("largest"))
+    short, long = shared.filter("early").alias("x"), shared.alias("y")
+    fits = F.expr("x.shingle = y.shingle and x.class_id != y.class_id and x.size <= y.size and x.size * 5 >= y.size * 4"
+                  " and least(x.size - x.rank, y.size - y.rank) * 9 >= (x.size + y.size) * 4")
+    pairs = short.filter("not main").join(long, fits).union(short.filter("main").join(long.filter("not main"), fits))
+    return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id``, ``copy_of``.
 
@@ -164,16 +246,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     turn = (F.col("at") / len(DEPTHS)).cast("int") % LEADERS
     first = F.min(F.struct(F.xxhash64("doc_id", turn), F.col("doc_id").alias("leader"), F.col("shingles").alias("size")))
     leaders = stored(rows.groupBy("bucket").agg(F.count("*").alias("n"), first.alias("l")).filter("n > 1").select("bucket", "l.leader", "l.size"))
-    pairs = stored(rows.join(leaders, "bucket").filter(F.col("doc_id") != F.col("leader"))
-                   .filter(F.least("size", "shingles") >= SIMILARITY * F.greatest("size", "shingles"))
-                   .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sequences = stored(documents.join(needed, "doc_id", "left_semi").select(
-        "doc_id", F.arrow_udf(_shingle_lists, "array<int>").asNondeterministic()(F.col("text")).alias("s")))
-    side = lambda name: sequences.select(F.col("doc_id").alias(name), F.col("s").alias(f"s_{name}"))
-    similar = F.arrow_udf(_similar, "double").asNondeterministic()
-    links = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", similar(F.col("s_a"), F.col("s_b")).alias("similarity"))
-    classes = connected(links.filter(F.col("similarity") >= SIMILARITY))
+    fits = F.least("size", "shingles") >= SIMILARITY * F.greatest("size", "shingles")
+    met = stored(rows.join(leaders, "bucket").filter(F.col("doc_id") != F.col("leader")).select("doc_id", "leader", "shingles", "size", fits.alias("fits")).distinct())
+    links = stored(_links(documents, met.filter("fits").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()))
+    classes = connected(links)
+    class_of = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
+    apart = F.coalesce("doc_id_class", "doc_id") != F.coalesce("leader_class", "leader")
+    divided = met.join(class_of("doc_id"), "doc_id", "left").join(class_of("leader"), "leader", "left").filter(apart).select("leader").distinct()
+    texts = met.join(divided, "leader", "left_semi").select(F.inline(F.array(
+        F.struct("doc_id", "shingles"), F.struct(F.col("leader").alias("doc_id"), F.col("size").alias("shingles"))))).distinct()
+    others = stored(_pairs_across_classes(documents, texts, classes))
+    classes = connected(links.union(_links(documents, others)))
     return (described.select("doc_id", "text_key").join(originals, "text_key")
             .join(classes.withColumnRenamed("id", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of"))

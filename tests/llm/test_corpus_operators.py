@@ -77,6 +77,17 @@ def test_near_duplicates_match_brute_force(spark, documents, texts):
     assert empty.count() == 0
 
 
+def test_similar_pairs_in_a_template_family_are_all_linked(spark):
+    template = prose(50, 174)
+    rows = [(i, f"{template} {prose(1000 + i // 2, 8, 10**6)} {prose(5000 + i, 20, 10**6)}") for i in range(600)]
+    lists = next(near_duplicates._shingle_lists(iter([pa.array([t for _, t in rows])])))
+    own = [x.values.to_numpy() for x in lists]
+    similar = {(i, j) for i in range(600) for j in range(i) if near_duplicates.aligned_similarity(own[i], own[j]) >= 0.8}
+    assert similar == {(i + 1, i) for i in range(0, 600, 2)}
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_alignment_is_the_longest_common_order():
     a = np.arange(100, dtype=np.int32)
     assert near_duplicates.aligned_similarity(a, a) == 1

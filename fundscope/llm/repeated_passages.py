@@ -83,13 +83,13 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spans(at: pa.Array, other: pa.Array) -> pa.Array:
-    """Windows, given by first word, joined to spans; ``other`` is where each window occurs first."""
+    """Windows, given by first word, joined to spans of one first document; ``other`` is where each window occurs first."""
     out = []
     for starts, docs in zip(at, other, strict=True):
         starts, docs = starts.values.to_numpy(), docs.values.to_numpy()
         order = np.argsort(starts)
         starts, docs = starts[order], docs[order]
-        new = np.flatnonzero(np.concatenate(([True], np.diff(starts) > PASSAGE_WORDS)))
+        new = np.flatnonzero(np.concatenate(([True], (np.diff(starts) > PASSAGE_WORDS) | (np.diff(docs) != 0))))
         last = np.concatenate((new[1:], [len(starts)])) - 1
         out.append([{"start": int(starts[a]), "end": int(starts[b]) + PASSAGE_WORDS, "first_doc_id": int(docs[a])} for a, b in zip(new, last, strict=True)])
     return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first_doc_id", pa.int64())])))
@@ -100,7 +100,9 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``start`` and ``end`` (words, from 0, ``end`` not
     included) and ``first_doc_id``, the document of least id that holds the
-    passage's first 50 words. The first occurrence of a passage has no row.
+    passage. Where text from several documents meets, each of them has a row of
+    its own, and such rows can overlap. A copy of a whole text has one row, which
+    names the first copy. The first occurrence of a passage has no row.
     Ids are whole numbers; rows without an id or a text have none, and of rows
     that share an id and a text one counts.
     """

@@ -110,6 +110,16 @@ def test_repeated_passages_match_brute_force(documents, texts):
     assert 6 not in left and left[5] == texts[5] and words(left[9]) == words(texts[9])[60:]
 
 
+def test_adjoining_passages_name_each_first_document(spark):
+    p, q, r = prose(31, 60), prose(32, 70), prose(33, 30)
+    rows = [(10, f"{p} {r}"), (20, q), (30, f"{p} {q}"), (40, f"{' '.join(p.split()[5:])} {r} {q}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(x.doc_id, x.start, x.end, x.first_doc_id) for x in repeated_passages.find_repeated_passages(table).collect()}
+    assert found == {(30, 0, 60, 10), (30, 60, 130, 20), (40, 0, 85, 10), (40, 85, 155, 20)}
+    left = {x.doc_id: x.text for x in repeated_passages.cut_repeated_passages(table).collect()}
+    assert left == {10: rows[0][1], 20: q}
+
+
 def test_mix_follows_weights_and_caps(spark, documents):
     sizes = spark.createDataFrame([(i, "abcd"[i % 4] if i % 7 else None, (i * 37) % 500) for i in range(400)], "row long, source string, size long")
     targets, pieces = source_mixing.mix_sources(sizes, block_words=64)

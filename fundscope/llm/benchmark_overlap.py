@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.tables import read_table
+from fundscope.llm.tables import read_table, stored
 
 WINDOW_WORDS = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -98,8 +98,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for s in spans]
     known = texts.select(F.inline(of_spans(own_span))).select("span", "hash").distinct()
     found = docs.select("k1", "k2", F.inline(_with(text_words(text), lambda w: of_spans([fingerprints(w, s) for s in spans]))))
-    hits = (found.join(known, ["span", "hash"], "left_semi").groupBy("k1", "k2")
-            .agg(F.collect_set(F.struct("span", "first", "until")).alias("hits")))
+    # Hits are stored here and below: they are few, and later joins then know their size and do not compute them again.
+    hits = stored(found.join(known, ["span", "hash"], "left_semi").groupBy("k1", "k2")
+                  .agg(F.collect_set(F.struct("span", "first", "until")).alias("hits")))
 
     def windows(words: Column, runs: Column) -> Column:
         return F.flatten(F.transform(runs, lambda r: F.transform(F.sequence(r["first"], r["until"] - 1), lambda i: F.struct(
@@ -109,8 +110,8 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("k1", "k2", F.inline(_with(text_words(text), lambda w: windows(w, F.col("hits"))))))
     starts = F.sequence(F.lit(0), F.size("words") - F.col("span"))
     of_items = texts.select("text_id", F.explode(F.transform(starts, lambda i: F.array_join(F.slice("words", i + 1, F.col("span")), " "))).alias("window")).distinct()
-    same = around.join(of_items, "window").groupBy("k1", "k2").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"), F.collect_set("text_id").alias("texts"))
+    same = stored(around.join(of_items, "window").groupBy("k1", "k2").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"), F.collect_set("text_id").alias("texts")))
     # Windows come in order of their start, so each adds the words beyond the end reached so far.
     state = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).alias("reached"))
     new_words = lambda s, x: F.greatest(x["end"] - F.greatest(x["start"], s["reached"]), F.lit(0))

@@ -22,7 +22,6 @@ from fundscope.llm.tables import read_table, stored
 
 WINDOW_WORDS = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RUN = 16  # windows of one fingerprint that are passed on together, at most
 
@@ -85,28 +84,27 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts, items = _item_windows(benchmark)
     spans = sorted(r.span for r in texts.select("span").distinct().collect())  # at most one for each window length
-    text = F.col("text")
+    text, keys = F.col("text"), ["doc_id", "k1", "k2"]
     # Rows are told apart by id and text, so that a repeated id does no harm.
     docs = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("k1"), F.xxhash64("text", "doc_id").alias("k2"))
-    counted = docs.select("doc_id", "k1", "k2", F.coalesce(F.regexp_count(text, F.lit(WORD_OF_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
-    no_items = F.array().cast("array<string>")
-    if not spans:
-        return counted.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"),
-                              F.array().cast("array<struct<start:int,end:int>>").alias("spans"), no_items.alias("items"))
     of_spans = lambda chosen: F.flatten(F.array(*chosen))
-    own_span = [F.when(F.col("span") == s, fingerprints(F.col("words"), s)).otherwise(F.array().cast("array<struct<span:int,hash:bigint,first:int,until:int>>"))
-                for s in spans]
-    known = texts.select(F.inline(of_spans(own_span))).select("span", "hash").distinct()
-    found = docs.select("k1", "k2", F.inline(_with(text_words(text), lambda w: of_spans([fingerprints(w, s) for s in spans]))))
-    # Hits are stored here and below: they are few, and later joins then know their size and do not compute them again.
-    hits = stored(found.join(known, ["span", "hash"], "left_semi").groupBy("k1", "k2")
-                  .agg(F.collect_set(F.struct("span", "first", "until")).alias("hits")))
+    run = "struct<span:int,hash:bigint,first:int,until:int>"
+    own_span = [F.when(F.col("span") == s, fingerprints(F.col("words"), s)).otherwise(F.array().cast(f"array<{run}>")) for s in spans]
+    known = texts.select(F.inline(of_spans(own_span))).select("span", "hash").distinct() if spans else documents.limit(0).selectExpr("0 span", "0L hash")
+    # A row of span 0 tells each document's number of words, so that texts need not be read again for it.
+    length = lambda words: F.array(F.struct(F.lit(0).alias("span"), F.lit(0).cast("long").alias("hash"), F.size(words).alias("first"), F.lit(0).alias("until")).cast(run))
+    found = docs.select(*keys, F.inline(_with(text_words(text), lambda w: of_spans([length(w), *(fingerprints(w, s) for s in spans)]))))
+    known = known.union(known.sparkSession.range(1).selectExpr("0", "0L"))
+    # Hits are stored here and below: they are few, and what follows does not compute them again.
+    hits = stored(found.join(known, ["span", "hash"], "left_semi").groupBy(*keys).agg(
+        F.max(F.when(F.col("span") == 0, F.col("first"))).cast("long").alias("n_words"), F.count_if(F.col("span") == 0).alias("n_rows"),
+        F.collect_set(F.when(F.col("span") > 0, F.struct("span", "first", "until"))).alias("hits")))
 
     def windows(words: Column, runs: Column) -> Column:
         return F.flatten(F.transform(runs, lambda r: F.transform(F.sequence(r["first"], r["until"] - 1), lambda i: F.struct(
             i.alias("start"), (i + r["span"]).alias("end"), F.array_join(F.slice(words, i + 1, r["span"]), " ").alias("window")))))
 
-    around = (docs.select("k1", "k2", "text").join(hits, ["k1", "k2"])
+    around = (docs.select("k1", "k2", "text").join(hits.filter(F.size("hits") > 0), ["k1", "k2"])
               .select("k1", "k2", F.inline(_with(text_words(text), lambda w: windows(w, F.col("hits"))))))
     starts = F.sequence(F.lit(0), F.size("words") - F.col("span"))
     of_items = texts.select("text_id", F.explode(F.transform(starts, lambda i: F.array_join(F.slice("words", i + 1, F.col("span")), " "))).alias("window")).distinct()
@@ -119,9 +117,11 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     names = (same.select("k1", "k2", F.explode("texts").alias("text_id")).join(items, "text_id")
              .groupBy("k1", "k2").agg(F.array_sort(F.collect_set("item")).alias("items")))
     result = same.select("k1", "k2", "spans", n_hit.alias("n_hit")).join(names, ["k1", "k2"])
-    return counted.join(result, ["k1", "k2"], "left").select(
+    every_row = hits.select(*keys, "n_words", F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("row")).drop("row")
+    return every_row.join(result, ["k1", "k2"], "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"), F.coalesce("items", no_items).alias("items"))
+        F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,107 @@ def test_bundles_equal_brute_force(spark, data_root, scale):
 def test_tables_without_rows(spark):
     none = spark.createDataFrame([], "terms array<string>, day date")
     assert applications.frequent_bundles(none).count() == 0 and applications.term_bursts(none).count() == 0
+
+
+def _links(applications) -> Counter:
+    links = Counter()
+    for own in applications:
+        for a, b in itertools.permutations(sorted(set(own) - {None}), 2):
+            links[a, b] += 1
+    return links
+
+
+def _modularity(links: Counter, group: dict) -> float:
+    total, inside, sizes = sum(links.values()), 0, Counter()
+    for (a, b), n in links.items():
+        inside += n * (group[a] == group[b])
+        sizes[group[a]] += n
+    return inside / total - sum((k / total) ** 2 for k in sizes.values())
+
+
+def _one_by_one(links: Counter, seed: int) -> float:
+    """Modularity after moving one member at a time, level by level, in random order."""
+    import random
+
+    rng, best = random.Random(seed), {a: a for a, _ in links}
+    total, own, groups = sum(links.values()), links, {a: a for a, _ in links}
+    while True:
+        near, size = defaultdict(Counter), Counter()
+        for (a, b), n in own.items():
+            near[a][b] += n
+            size[a] += n
+        c, sums, moved, again = {a: a for a in near}, Counter(size), False, True
+        while again:
+            again = False
+            for a in rng.sample(sorted(near), len(near)):
+                inside = Counter()
+                for b, n in near[a].items():
+                    if b != a:
+                        inside[c[b]] += n
+                sums[c[a]] -= size[a]
+                target = max([c[a], *inside], key=lambda g: (round(inside[g] - size[a] * sums[g] / total, 9), g == c[a]))
+                again, moved = again or target != c[a], moved or target != c[a]
+                c[a] = target
+                sums[target] += size[a]
+        best = {a: c[g] for a, g in groups.items()}
+        if not moved:
+            return _modularity(links, best)
+        groups, merged = best, Counter()
+        for (a, b), n in own.items():
+            merged[c[a], c[b]] += n
+        own = merged
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_communities_are_connected_and_near_the_best_modularity(spark, data_root, scale):
+    rows = [r.organisationIDs or [] for r in spark.read.parquet(f"{data_root}/{scale}/applications.parquet").collect()]
+    links, everyone = _links(rows), {o for own in rows for o in own} - {None}
+    found = applications.collaboration_communities(spark, f"{data_root}/{scale}").collect()
+    group = {r.organisationID: r.community_id for r in found}
+    sizes = Counter(group.values())
+    assert len(found) == len(everyone) and group.keys() == everyone
+    assert all(r.community_size == sizes[r.community_id] and group[r.community_id] == r.community_id <= r.organisationID for r in found)
+    assert _modularity(links, group) >= 0.98 * max(_one_by_one(links, seed) for seed in range(3))
+    near = defaultdict(set)
+    for a, b in links:
+        if group[a] == group[b]:
+            near[a].add(b)
+    reached = set(group.values())
+    todo = list(reached)
+    while todo:
+        new = near[todo.pop()] - reached
+        reached |= new
+        todo += new
+    assert reached == everyone
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_suggested_partners_are_new_and_beat_the_most_active(spark, data_root, scale):
+    rows = [(r.submittedOn, set(r.organisationIDs or []) - {None}) for r in spark.read.parquet(f"{data_root}/{scale}/applications.parquet").collect()
+            if r.submittedOn and len(r.submittedOn) == 10]
+    cutoff = max(day for day, _ in rows)[:4]
+    history, later = [o for day, o in rows if day < cutoff], _links(o for day, o in rows if day >= cutoff)
+    known, active = defaultdict(set), Counter(o for own in history for o in own)
+    for a, b in _links(history):
+        known[a].add(b)
+    found = applications.likely_new_partners(spark, f"{data_root}/{scale}").collect()
+    given = defaultdict(list)
+    for r in sorted(found, key=lambda r: r["rank"]):
+        given[r.organisationID].append((r["rank"], r.partnerID, r.score))
+    assert given.keys() == known.keys()
+    for o, own in given.items():
+        assert [r for r, *_ in own] == list(range(1, min(10, len(active) - 1 - len(known[o])) + 1))
+        assert len({p for _, p, _ in own}) == len(own) and not {p for _, p, _ in own} & (known[o] | {o})
+        assert all(a[2] >= b[2] for a, b in itertools.pairwise(own))
+    popular = [o for o, _ in active.most_common()]
+    usual = sum((o, p) in later for o in known for p in itertools.islice((p for p in popular if p != o and p not in known[o]), 10))
+    assert sum((r.organisationID, r.partnerID) in later for r in found) >= 1.5 * usual
+
+
+def test_few_organisations_are_all_suggested(spark):
+    from fundscope.operators.new_partners import suggest_partners
+
+    table = lambda rows: spark.createDataFrame([(r,) for r in rows], "organisationIDs array<long>")
+    found = suggest_partners(table([[1, 2, 2, None], [2, 3], [9], None, []])).collect()
+    assert {(r.organisationID, r.partnerID) for r in found} == {(1, 3), (1, 9), (2, 9), (3, 1), (3, 9)}
+    assert suggest_partners(table([[1], [2]])).count() == 0 and suggest_partners(table([[1]]).limit(0)).count() == 0

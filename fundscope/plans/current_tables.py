@@ -11,6 +11,8 @@ from fundscope.operators.upsert import latest_versions, merge_into, version_key
 from fundscope.session import stable_work_dir
 from fundscope.sources.raw import SRC_ORDER, read_raw
 
+AS_STORED = ()  # no text counts as missing: current tables keep every value as it was read
+
 SNAPSHOT_COLUMNS = ["id", "acronym", "status", "title", "startDate", "endDate", "totalCost",
                     "ecMaxContribution", "topics", "fundingScheme", "objective", "contentUpdateDate"]
 PARTICIPATION_COLUMNS = ["projectID", "organisationID", "role", "order", "totalCost",
@@ -29,14 +31,14 @@ def upsert_project_snapshots(spark: SparkSession, tables_dir: str, table_dir: st
     at a place fixed by the input folder, so a rerun merges into the same table.
     """
     table_dir = table_dir or stable_work_dir(spark, "project-snapshots", tables_dir)
-    merged = merge_into(read_raw(spark, tables_dir, "project"), table_dir, ["id"])
+    merged = merge_into(read_raw(spark, tables_dir, "project", tokens=AS_STORED), table_dir, ["id"])
     return merged.select(*SNAPSHOT_COLUMNS)
 
 
 def upsert_participations(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the raw participation rows into the stored current table; one row per key."""
     table_dir = table_dir or stable_work_dir(spark, "participations", tables_dir)
-    merged = merge_into(read_raw(spark, tables_dir, "organization"), table_dir, participation_key())
+    merged = merge_into(read_raw(spark, tables_dir, "organization", tokens=AS_STORED), table_dir, participation_key())
     return merged.select(*PARTICIPATION_COLUMNS)
 
 
@@ -70,4 +72,4 @@ def record_changes(rows: DataFrame, key: str = "id", updated: str = "contentUpda
 
 def project_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each correction of a project record changed, from which value to which, and when."""
-    return record_changes(read_raw(spark, tables_dir, "project"))
+    return record_changes(read_raw(spark, tables_dir, "project", tokens=AS_STORED))

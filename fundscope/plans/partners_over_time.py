@@ -10,9 +10,9 @@ from fundscope.operators.cleaning import clean_projects
 from fundscope.operators.intervals import as_of, concurrent
 from fundscope.operators.nearby import pairs_within
 from fundscope.operators.upsert import latest_versions
-from fundscope.plans.current_tables import participation_key
+from fundscope.plans.current_tables import AS_STORED, participation_key
 from fundscope.plans.views import org_location
-from fundscope.sources.raw import SRC_ORDER, read_raw
+from fundscope.sources.raw import SRC_ORDER, null_tokens_to_null, read_raw
 
 DETAILS = ["name", "SME", "activityType", "country", "city"]
 
@@ -43,7 +43,7 @@ def concurrent_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only the latest version of projects and participations counts; missing and
     unreadable costs are 0.
     """
-    current = latest_versions(read_raw(spark, tables_dir, "organization"), participation_key())
+    current = null_tokens_to_null(latest_versions(read_raw(spark, tables_dir, "organization", tokens=AS_STORED), participation_key()))
     cost = F.coalesce(parse_money("totalCost").try_cast("decimal(38,6)"), F.lit(0))
     carried = current.groupBy("organisationID", "projectID").agg(F.sum(cost).alias("cost"))
     dates = _project_dates(spark, tables_dir).filter(F.col("endDate") >= F.col("startDate"))

@@ -85,7 +85,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 # Part of every state folder's key: a release that changes what stateful
 # jobs store gets new folders instead of resuming from incompatible ones.
-STATE_FORMAT = "1"
+STATE_FORMAT = "2"
 
 
 def state_root(spark: SparkSession) -> str:

@@ -70,6 +70,8 @@ def null_tokens_to_null(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> D
     Built as one SQL projection, so a wide table costs one analysis step.
     """
     in_list = ", ".join(_sql_string(t) for t in tokens)
+    if not in_list:
+        return df
     exprs = []
     for field in df.schema.fields:
         name = "`" + field.name.replace("`", "``") + "`"

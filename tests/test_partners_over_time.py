@@ -71,7 +71,7 @@ def test_as_of_ties_and_months(spark):
 def test_concurrent_projects_equal_a_count_day_by_day(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     dates, costs, carried = _dates(spark, tables), defaultdict(float), defaultdict(lambda: defaultdict(set))
-    for r in latest_versions(read_raw(spark, tables, "organization"), participation_key()).collect():
+    for r in latest_versions(read_raw(spark, tables, "organization", tokens=()), participation_key()).collect():
         costs[r.organisationID, r.projectID] += _money(r.totalCost)
     for org, project in costs:
         start, end = dates.get(project, (None, None))

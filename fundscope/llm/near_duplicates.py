@@ -40,6 +40,7 @@ DEPTHS = (2, 4)  # least shingles in a bucket's key; the deeper keys divide buck
 LEADERS = 4
 FEW_IDS = 200_000  # are sent to all tasks, so that the texts stay where they are
 SAMPLED_TEXTS = 5000  # that tell which shingles are common; this sets the order of shingles, not which pairs are found
+PARITY_BITS = 1024
 COMMON = 4  # sampled texts with a shingle that counts as common
 _TEXT_BASE = 0x9FB21C651E98DF25
 
@@ -106,8 +107,20 @@ def _shingle_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
+def _parities(labels: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+    """For each document: of each of ``PARITY_BITS`` classes of shingles, whether it holds an odd number.
+
+    Two texts differ in no more of these bits than they have shingles apart.
+    """
+    bit = (labels >> np.uint64(20)) % np.uint64(PARITY_BITS)
+    keys, n = np.unique(document * PARITY_BITS + bit.astype(np.int64), return_counts=True)
+    bits = np.zeros(documents * PARITY_BITS, np.uint8)
+    bits[keys[n % 2 == 1]] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
 def _rarest_shingles(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    """For each text its rarest shingles, rarest first: one more than texts of ``SIMILARITY`` can have apart.
+    """For each text its rarest shingles, rarest first: one more than texts of ``SIMILARITY`` can have apart; and its parities.
 
     ``common`` holds the shingles, in rising order, that ``counts`` texts of a sample have.
     """
@@ -129,8 +142,11 @@ def _rarest_shingles(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterat
                 order = np.lexsort((labels, count, document))
                 kept = np.minimum(sizes, sizes // 5 + 1)
                 own = order[np.arange(len(order)) - np.repeat(offsets[:-1] - offsets[0], sizes) < np.repeat(kept, sizes)]
-                parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()), pa.array(labels[own].view(np.int64))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+                rarest = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()), pa.array(labels[own].view(np.int64)))
+                words_each = PARITY_BITS // 64
+                parities = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * words_each, pa.int32()), pa.array(_parities(labels, document, len(sizes))))
+                parts.append(pa.StructArray.from_arrays([rarest, parities], ["rarest", "parities"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("rarest", pa.list_(pa.int64())), ("parities", pa.list_(pa.int64()))]))
 
     return rarest
 
@@ -207,11 +223,11 @@ def _pairs_across_classes(documents: DataFrame, texts: DataFrame, classes: DataF
     lists = F.arrow_udf(_shingle_lists, "array<int>").asNondeterministic()
     common = (documents.filter(sampled).select(F.explode(lists(F.col("text"))).alias("shingle"))
               .groupBy("shingle").count().filter(F.col("count") >= COMMON).orderBy("shingle").toArrow())
-    rarest = F.arrow_udf(_rarest_shingles(common["shingle"].to_numpy(), common["count"].to_numpy()), "array<long>").asNondeterministic()
+    rarest = F.arrow_udf(_rarest_shingles(common["shingle"].to_numpy(), common["count"].to_numpy()), "struct<rarest array<long>, parities array<long>>").asNondeterministic()
     known = stored(texts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
     known = F.broadcast(known) if known.count() <= FEW_IDS else known
-    firsts = stored(documents.join(known, "doc_id").select("doc_id", "class_id", "shingles", rarest(F.col("text")).alias("rarest")))
-    rows = (firsts.select("doc_id", "class_id", F.col("shingles").alias("size"), F.posexplode("rarest").alias("rank", "shingle"))
+    firsts = stored(documents.join(known, "doc_id").select("doc_id", "class_id", "shingles", rarest(F.col("text")).alias("r")).select("doc_id", "class_id", "shingles", "r.*"))
+    rows = (firsts.select("doc_id", "class_id", F.col("shingles").alias("size"), "parities", F.posexplode("rarest").alias("rank", "shingle"))
             .withColumn("early", F.col("rank") * 9 <= F.col("size")))
     # A class that fills a bucket is not joined with itself.
     shared = (rows.groupBy("shingle").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.max("early").alias("any"))
@@ -221,7 +237,8 @@ def _pairs_across_classes(documents: DataFrame, texts: DataFrame, classes: DataF
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "class_id")).alias("l")).select("shingle", F.col("l.class_id").alias("largest"))
     shared = stored(shared.join(largest, "shingle").withColumn("main", F.col("class_id") == F.col("largest")).drop("largest"))
     short, long = shared.filter("early").alias("x"), shared.alias("y")
-    fits = F.expr("x.shingle = y.shingle and x.class_id != y.class_id and x.size <= y.size and x.size * 5 >= y.size * 4"
+    apart = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(PARITY_BITS // 64))
+    fits = F.expr(f"({apart}) * 9 <= x.size + y.size and x.shingle = y.shingle and x.class_id != y.class_id and x.size <= y.size and x.size * 5 >= y.size * 4"
                   " and least(x.size - x.rank, y.size - y.rank) * 9 >= (x.size + y.size) * 4")
     pairs = short.filter("not main").join(long, fits).union(short.filter("main").join(long.filter("not main"), fits))
     return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
@@ -247,12 +264,21 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.xxhash64("doc_id", turn), F.col("doc_id").alias("leader"), F.col("shingles").alias("size")))
     leaders = stored(rows.groupBy("bucket").agg(F.count("*").alias("n"), first.alias("l")).filter("n > 1").select("bucket", "l.leader", "l.size"))
     fits = F.least("size", "shingles") >= SIMILARITY * F.greatest("size", "shingles")
-    met = stored(rows.join(leaders, "bucket").filter(F.col("doc_id") != F.col("leader")).select("doc_id", "leader", "shingles", "size", fits.alias("fits")).distinct())
-    links = stored(_links(documents, met.filter("fits").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()))
+    met = stored(rows.join(leaders, "bucket").filter(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "leader", "shingles", "size")
+                 .agg(F.first(fits).alias("fits"), F.min(F.struct(turn, F.xxhash64("leader", turn))).alias("choice")))
+    pair = (F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
+
+    def still_apart(classes: DataFrame) -> DataFrame:
+        class_of = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
+        apart = F.coalesce("doc_id_class", "doc_id") != F.coalesce("leader_class", "leader")
+        return met.join(class_of("doc_id"), "doc_id", "left").join(class_of("leader"), "leader", "left").filter(apart)
+
+    # Each text is first compared with one leader, and with the others only if that leaves them in different classes.
+    one = met.filter("fits").groupBy("doc_id").agg(F.min_by("leader", "choice").alias("leader"))
+    links = stored(_links(documents, stored(one.select(*pair).distinct())))
+    links = stored(links.union(_links(documents, stored(still_apart(connected(links)).filter("fits").select(*pair).distinct()))))
     classes = connected(links)
-    class_of = lambda name: classes.select(F.col("id").alias(name), F.col("class_id").alias(f"{name}_class"))
-    apart = F.coalesce("doc_id_class", "doc_id") != F.coalesce("leader_class", "leader")
-    divided = met.join(class_of("doc_id"), "doc_id", "left").join(class_of("leader"), "leader", "left").filter(apart).select("leader").distinct()
+    divided = still_apart(classes).select("leader").distinct()
     texts = met.join(divided, "leader", "left_semi").select(F.inline(F.array(
         F.struct("doc_id", "shingles"), F.struct(F.col("leader").alias("doc_id"), F.col("size").alias("shingles"))))).distinct()
     others = stored(_pairs_across_classes(documents, texts, classes))

@@ -40,7 +40,7 @@ DEPTHS = (2, 4)  # least shingles in a bucket's key; the deeper keys divide buck
 LEADERS = 4
 FEW_IDS = 200_000  # are sent to all tasks, so that the texts stay where they are
 SAMPLED_TEXTS = 5000  # that tell which shingles are common; this sets the order of shingles, not which pairs are found
-PARITY_BITS = 1024
+PARITY_BITS = 512
 COMMON = 4  # sampled texts with a shingle that counts as common
 _TEXT_BASE = 0x9FB21C651E98DF25
 
@@ -230,12 +230,10 @@ def _pairs_across_classes(documents: DataFrame, texts: DataFrame, classes: DataF
     rows = (firsts.select("doc_id", "class_id", F.col("shingles").alias("size"), "parities", F.posexplode("rarest").alias("rank", "shingle"))
             .withColumn("early", F.col("rank") * 9 <= F.col("size")))
     # A class that fills a bucket is not joined with itself.
-    shared = (rows.groupBy("shingle").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.max("early").alias("any"))
-              .filter("least != most and any").select("shingle"))
-    shared = stored(rows.join(shared, "shingle"))
-    sizes = shared.groupBy("shingle", "class_id").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "class_id")).alias("l")).select("shingle", F.col("l.class_id").alias("largest"))
-    shared = stored(shared.join(largest, "shingle").withColumn("main", F.col("class_id") == F.col("largest")).drop("largest"))
+    sizes = rows.groupBy("shingle", "class_id").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    keys = (sizes.groupBy("shingle").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.count("*").alias("classes"), F.max("early").alias("any"))
+            .filter("classes > 1 and any").select("shingle", F.col("largest.class_id").alias("largest")))
+    shared = stored(rows.join(keys, "shingle").withColumn("main", F.col("class_id") == F.col("largest")).drop("largest"))
     short, long = shared.filter("early").alias("x"), shared.alias("y")
     apart = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(PARITY_BITS // 64))
     fits = F.expr(f"({apart}) * 9 <= x.size + y.size and x.shingle = y.shingle and x.class_id != y.class_id and x.size <= y.size and x.size * 5 >= y.size * 4"

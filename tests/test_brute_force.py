@@ -17,12 +17,12 @@ ROLES = ["coordinator", "participant", "thirdParty", "associatedPartner"]
 WS = "\t\n\x0b\x0c\r \x85\xa0                　"
 
 
-def _rows(path):
+def _rows(path, tokens=NULL_TOKENS):
     df = pd.read_parquet(path)
     records = df.astype(object).where(df.notna(), None).to_dict("records")
     for r in records:
         for k, v in r.items():
-            if isinstance(v, str) and v in NULL_TOKENS:
+            if isinstance(v, str) and v in tokens:
                 r[k] = None
     return records
 
@@ -134,7 +134,7 @@ def test_current_project_rows(spark, odd, scratch_dir):
     from fundscope.plans.current_tables import SNAPSHOT_COLUMNS, upsert_project_snapshots
 
     best = {}
-    for pos, r in enumerate(_rows(f"{odd}/project.parquet")):
+    for pos, r in enumerate(_rows(f"{odd}/project.parquet", tokens=())):
         ts = _ts(r["contentUpdateDate"])
         rank = (ts is not None, ts or 0, pos) if ts is not None else (False, 0, pos)
         if r["id"] not in best or rank >= best[r["id"]][0]:
@@ -287,7 +287,7 @@ def test_current_participations_row_by_row(spark, odd, scratch_dir):
     from fundscope.plans.current_tables import PARTICIPATION_COLUMNS, upsert_participations
 
     best = {}
-    for pos, r in enumerate(_rows(f"{odd}/organization.parquet")):
+    for pos, r in enumerate(_rows(f"{odd}/organization.parquet", tokens=())):
         ts = _ts(r["contentUpdateDate"])
         rank = (True, ts, pos) if ts is not None else (False, datetime.datetime.min, pos)
         key = (r["projectID"], r["organisationID"], r["role"].strip(WS) if r["role"] is not None else None)

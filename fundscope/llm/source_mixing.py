@@ -3,9 +3,10 @@
 The mix is a row of slots, each for one block of equally many words. Golden-ratio
 points, mapped through the cumulated weights, say which source fills a slot, so
 any stretch of the mix holds the sources close to their weights. Slots are
-ranked within each source and joined to the blocks of that source, whose
-documents were shuffled by a hash. A source that the mix needs more than once
-starts over. Everything is a DataFrame expression.
+ranked within each source and take the blocks of that source in turn, whose
+documents were shuffled by a hash of their content. A source that the mix needs
+more than once starts over. Everything is a DataFrame expression, and no result
+depends on how the rows are spread over files or tasks.
 """
 
 from __future__ import annotations
@@ -72,51 +73,61 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
     return ranked.select("slot", "source_no", "block")
 
 
-def mix_sources(sizes: DataFrame, block_words: int = BLOCK_WORDS, passes: int = MAX_PASSES, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The mix of documents with columns ``row`` (unique), ``source`` and ``size`` in words.
+def mix_sources(sizes: DataFrame, block_words: int = BLOCK_WORDS, passes: int = MAX_PASSES) -> tuple[DataFrame, DataFrame]:
+    """The mix of documents with columns ``row`` (unique), ``source``, ``size`` in words and ``shuffle``, a number to order them by.
 
     Returns the sources' targets and the pieces of the mix: ``slot``, ``row``,
     ``pass`` (from 0), ``start`` (the document's words before the piece) and
-    ``words``. A source's pieces add up to its target, rounded. Documents
-    without words, and an empty table, give no pieces. The number of slots
-    must stay under three billion: take larger blocks for more words.
+    ``words``. Each slot of the schedule takes the next block of its source; a
+    source's last block ends at its target, rounded. Documents without words,
+    and an empty table, give no pieces. The number of slots must stay under
+    three billion: take larger blocks for more words.
     """
     targets = stored(source_targets(sizes, passes=passes))
-    order = F.xxhash64("row", F.lit(seed))
     bins = max(LEAST_BINS, sizes.count() // ROWS_PER_BIN)
     docs = (sizes.filter("size > 0").join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-            .withColumns({"order": order, "bin": F.pmod(order, F.lit(bins))}))
-    placed = running_start(docs, ["source_no"], ["order", "row"], "size", "bin", "at")
-    quota = F.round("target").cast("long")
-    pieces = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
-              .withColumn("from", F.col("at") + F.col("pass") * F.col("source_size"))
-              .withColumn("to", F.least(F.col("from") + F.col("size"), quota)).filter(F.col("to") > F.col("from"))
-              .withColumn("block", F.explode(F.sequence((F.col("from") / block_words).cast("long"), ((F.col("to") - 1) / block_words).cast("long")))))
-    first, last = F.greatest("from", F.col("block") * block_words), F.least("to", (F.col("block") + 1) * block_words)
-    return targets, pieces.join(_slots(targets, block_words), ["source_no", "block"]).select(
+            .withColumn("bin", F.pmod("shuffle", F.lit(bins))))
+    placed = running_start(docs, ["source_no"], ["shuffle", "row"], "size", "bin", "at")
+    on_offer = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
+                .withColumn("from", F.col("at") + F.col("pass") * F.col("source_size")).withColumn("to", F.col("from") + F.col("size"))
+                .withColumn("block", F.explode(F.sequence((F.col("from") / block_words).cast("long"), ((F.col("to") - 1) / block_words).cast("long")))))
+    ends = targets.select("source_no", F.round("target").cast("long").alias("end"))
+    taken = _slots(targets, block_words).join(ends, "source_no").withColumns({
+        "first": F.col("block") * block_words, "last": F.least((F.col("block") + 1) * block_words, "end")})
+    first, last = F.greatest("from", "first"), F.least("to", "last")
+    return targets, on_offer.join(taken, ["source_no", "block"]).filter(last > first).select(
         "slot", "row", "pass", (first - F.col("from")).alias("start"), (last - first).alias("words"))
 
 
-def mix_documents(documents: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, from never to ``MAX_PASSES`` times, with their columns unchanged.
+def _sizes(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """What ``mix_sources`` needs of the documents, with ``doc_id`` and ``content``, a hash of source and text."""
+    content = F.xxhash64("source", "text")
+    return stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), content.alias("content"),
+                                   F.xxhash64("doc_id", content, F.lit(seed)).alias("shuffle"))
+                  .withColumn("row", F.monotonically_increasing_id()))
 
-    A document that a source's target cuts short is taken whole. Rows that
-    share a ``doc_id`` are taken equally often, and rows without one never.
+
+def mix_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents in the order of the mix, each as often as the mix takes it, from never to ``MAX_PASSES`` times.
+
+    Columns stay as they are. A document that a source's target cuts short is
+    taken whole. Rows alike in id, source and text are taken together. Rows
+    without an id are mixed like all others; those without a word never are.
     """
-    known = documents.filter(F.col("doc_id").isNotNull())
-    sizes = stored(known.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()))
-    _, pieces = mix_sources(sizes)
-    times = (pieces.groupBy("row").agg(F.countDistinct("pass").alias("times")).join(sizes, "row", "right")
-             .groupBy("doc_id").agg(F.round(F.sum("times") / F.count("*")).cast("int").alias("_times")).filter("_times > 0"))
-    return (known.join(times, "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*(F.col(f"`{c}`") for c in documents.columns)))
+    sizes = _sizes(documents)
+    _, pieces = mix_sources(sizes, block_words)
+    turns = (pieces.join(sizes, "row").groupBy("doc_id", "content", "pass").agg(F.min(F.struct("slot", "shuffle")).alias("place"))
+             .select(F.struct("doc_id", "content", "place").alias("turn")))
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("turn.doc_id")) & (F.xxhash64("document.source", "document.text") == F.col("turn.content"))
+    return rows.join(turns, same).orderBy("turn.place").select("document.*")
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document: its words, its source's words and target, and how many of its words the mix takes."""
-    documents = read_table(spark, tables_dir, "documents")
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()))
+    """For every document: its words, its source's words and target, how many of its words the mix takes, and in which slots."""
+    sizes = _sizes(read_table(spark, tables_dir, "documents"))
     targets, pieces = mix_sources(sizes)
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots"))  # bounded by the text's length
     return (sizes.join(taken, "row", "left").join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source",
+                    F.coalesce("slots", F.array().cast("array<long>")).alias("slots")))

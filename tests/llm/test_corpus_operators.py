@@ -121,11 +121,13 @@ def test_adjoining_passages_name_each_first_document(spark):
 
 
 def test_mix_follows_weights_and_caps(spark, documents):
-    sizes = spark.createDataFrame([(i, "abcd"[i % 4] if i % 7 else None, (i * 37) % 500) for i in range(400)], "row long, source string, size long")
+    sizes = spark.createDataFrame([(i, "abcd"[i % 4] if i % 7 else None, (i * 37) % 500, i * 7919 % 1009) for i in range(400)],
+                                  "row long, source string, size long, shuffle long")
     targets, pieces = source_mixing.mix_sources(sizes, block_words=64)
     size = {r.row: r.asDict() for r in sizes.collect()}
     taken, by_source = Counter(), Counter()
-    for r in pieces.collect():
+    pieces = sorted(pieces.collect())
+    for r in pieces:
         taken[r.row] += r.words
         by_source[size[r.row]["source"]] += r.words
     assert all(n <= 3 * size[i]["size"] for i, n in taken.items())
@@ -133,10 +135,38 @@ def test_mix_follows_weights_and_caps(spark, documents):
     assert sum(r.target for r in rows) == pytest.approx(sum(r["size"] for r in size.values()))
     for r in rows:
         assert abs(by_source[r.source] - r.target) <= 1 and r.target <= 3 * r.source_size
+        # Each source's documents follow each other by their shuffle numbers, over and over, until the target is reached.
+        own, left, want = sorted((d["shuffle"] % 64, d["shuffle"], i) for i, d in size.items() if d["source"] == r.source), round(r.target), Counter()
+        for _, _, i in own * 3:
+            want[i] += min(left, size[i]["size"])
+            left -= min(left, size[i]["size"])
+        assert all(taken[i] == want[i] for _, _, i in own)
+    every = sum(by_source.values())
+    for start in range(0, pieces[-1].slot - 200, 50):  # any 200 slots in a row hold the sources close to their shares
+        stretch = Counter()
+        for p in pieces:
+            if start <= p.slot < start + 200:
+                stretch[size[p.row]["source"]] += p.words
+        assert all(abs(stretch[s] / stretch.total() - n / every) < 0.03 for s, n in by_source.items())
     assert source_mixing.mix_documents(documents).columns == documents.columns
     assert source_mixing.mix_documents(documents.limit(0)).count() == 0
 
 
+def test_mix_does_not_depend_on_the_spread_of_rows(spark, scratch_dir):
+    rows = [(i if i % 9 else None, prose(i, 30 + i % 50), None, "abc"[i % 3], 1) for i in range(200)]
+    rows += rows[:1]
+    results = []
+    for parts in (1, 7):
+        spark.createDataFrame(rows, SCHEMA).repartition(parts).write.parquet(f"{scratch_dir}/mix{parts}/documents.parquet")
+        documents = spark.read.parquet(f"{scratch_dir}/mix{parts}/documents.parquet").withColumnsRenamed({"n_chars": "turn", "lang": "document"})
+        mixed = [tuple(r) for r in source_mixing.mix_documents(documents, block_words=256).collect()]
+        results.append((mixed, sorted(map(str, source_mixing.mixed_words(spark, f"{scratch_dir}/mix{parts}").collect()))))
+    assert results[0] == results[1]
+    mixed = Counter(r[:2] for r in results[0][0])
+    assert max(mixed.values()) <= 4 and any(doc_id is None for doc_id, _ in mixed)
+    assert {r[3] for r in results[0][0][:60]} == set("abc")  # in slot order, not source by source
+
+
 def test_packing_gives_back_every_token(documents, texts):
     from tokenizers import Tokenizer
 

@@ -3,10 +3,9 @@
 Only the lengths of documents decide how they fit together, and a length is at
 most that of a sequence. So the plan is made once, on the count of documents of
 every length, however many documents there are. Bin completion takes the longest
-document left and the undominated filling of least waste around it, found by
-branching over how many documents of each shorter length to take, with the sums
-that the lengths below can reach as the bound. A filling is then repeated as
-often as the counts allow.
+document left and tries the undominated fillings around it, least waste first,
+each repeated as often as the counts allow. Branches that waste too much to beat
+the best plan so far are cut; the first such plan comes from best fit.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +29,15 @@ ship_by_value(__name__)
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
+MORE_FILLINGS = 2000
 ROWS_PER_BIN = 20_000
 LEAST_BINS = 64
 # How byte-level BPE splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level BPE ``tokenizer.json``: the bytes of every token and its id.
+def vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The vocabulary of a byte-level BPE ``tokenizer.json``: the id of every token by its bytes, and of every added token by its name.
 
     In that file a printable Latin-1 character stands for its own byte and the
     characters from U+0100 on stand for the other bytes in order.
@@ -46,8 +46,8 @@ def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
         model = json.load(file)
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+    return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}, added
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
@@ -57,18 +57,18 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     alone. Longer documents are cut into full pieces, of which only the first
     may be shorter. Columns: ``doc_id``, ``piece`` from 0, ``start``,
     ``length``, ``ids_crc32`` of the unsigned little-endian ids, and, if asked
-    for, ``ids``. Names of special tokens in a text are ordinary text.
+    for, ``ids``. The name of an added token in a text is that token.
     """
-    ranks, name = byte_ranks(tokenizer_file), f"{os.path.basename(tokenizer_file)}-{os.path.getsize(tokenizer_file)}"
+    (ranks, added), name = vocabulary(tokenizer_file), f"{os.path.basename(tokenizer_file)}-{os.path.getsize(tokenizer_file)}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tiktoken.registry.ENCODINGS  # lives as long as the worker, which serves many tasks
         if name not in known:
-            known[name] = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            known[name] = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             doc, rows, ids = [], [], []
             for i, text in enumerate(batch.column("text")):
-                tokens = np.append(known[name].encode_to_numpy(text.as_py() or "", disallowed_special=()), END_TOKEN).astype("<u4")
+                tokens = np.append(known[name].encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
                 ends = range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = end - capacity if piece else 0
@@ -87,15 +87,41 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids)
 
 
-def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
-    """Lengths, longest first, that together fill ``room`` as far as possible.
-
-    ``lengths`` are the keys of ``counts`` in rising order. Of all fillings of
-    least waste it is the one with the longest documents, which dominates the
-    others. Each branch says how many documents of one length to take. The sums
-    that shorter documents reach are known, so no branch is entered in vain.
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """A plan that puts every document, longest first, where it leaves the least room; equal sequences are filled as one group."""
+    groups: dict[int, list[tuple[list[int], int]]] = {}  # by the room left: fillings and how many sequences have them
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            room = min((r for r in groups if r >= length), default=capacity)
+            filling, times = groups[room].pop() if groups.get(room) else ([], left)
+            each = min(room // length, left)
+            used = min(times, left // each)
+            if filling and times > used:
+                groups[room].append((filling, times - used))
+            if not groups.get(room):
+                groups.pop(room, None)
+            groups.setdefault(room - each * length, []).append((filling + [length] * each, used))
+            left -= used * each
+    return [group for own in groups.values() for group in own]
+
+
+def dominated(filling: list[int], waste: int, counts: dict[int, int]) -> bool:
+    """Whether a longer document that is left over fits in place of one or two of the filling's, which could then go where it was."""
+    own = Counter(filling)
+    left = sum(1 << length for length, n in counts.items() if n > own[length])  # bit n is set if a document of n tokens is left over
+    pairs = {x + y for x in own for y in own if x != y or own[x] > 1}
+    return any(left >> x + 1 & (1 << waste) - 1 for x in own) or any(left >> both & (1 << waste + 1) - 1 for both in pairs)
+
+
+def fillings(room: int, counts: dict[int, int], most_waste: int) -> Iterator[list[int]]:
+    """Ways to fill ``room`` with documents of ``counts``, least waste first and then longest documents first.
+
+    Lengths in a filling fall. A branch says how many documents of one length
+    to take, and is entered only if shorter ones can reach the sum it needs.
+    Fillings that waste more than ``most_waste`` are left out.
     """
-    lengths = lengths[:bisect_right(lengths, room)]
+    lengths = sorted(length for length, n in counts.items() if n and length <= room)
     within, reached = (1 << room + 1) - 1, [1]  # bit n is set if documents up to a length can add up to n tokens
     for length in lengths:
         sums, most, step = reached[-1], min(counts[length], room // length), 1
@@ -104,30 +130,70 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[
             sums |= sums << step * length & within
             most, step = most - step, step * 2
         reached.append(sums)
-    filled, filling = reached[-1].bit_length() - 1, []
-    for length, shorter in zip(reversed(lengths), reversed(reached[:-1]), strict=True):
-        times = next(n for n in range(min(counts[length], filled // length), -1, -1) if shorter >> filled - n * length & 1)
-        filling += [length] * times
-        filled -= times * length
-    return filling
-
-
-def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Fillings of a sequence and how often each is used; together they use up ``counts``, documents by length."""
+    for filled in range(room, max(0, room - most_waste) - 1, -1):
+        if not reached[-1] >> filled & 1:
+            continue
+        branches: list[tuple[int, int, list[int]]] = [(len(lengths), filled, [])]
+        while branches:
+            at, rest, filling = branches.pop()
+            if not rest:
+                yield filling
+                continue
+            length, shorter = lengths[at - 1], reached[at - 1]
+            branches += [(at - 1, rest - n * length, filling + [length] * n)
+                         for n in range(min(counts[length], rest // length) + 1) if shorter >> rest - n * length & 1]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, more_fillings: int = MORE_FILLINGS) -> list[tuple[list[int], int]]:
+    """Fillings of a sequence and how often each is used; together they use up ``counts``, documents by length.
+
+    Branch and bound: the plan by best fit is the first to beat. Each branch
+    completes the sequence of the longest document left by an undominated
+    filling, used as often as the counts allow, and ends when its waste rules
+    out a plan of fewer sequences. The search is over when no plan can be
+    shorter, or when ``more_fillings`` were tried after the first that failed;
+    the shortest plan found always holds all documents.
+    """
     counts = {length: n for length, n in counts.items() if n}
-    lengths, plan = sorted(counts), []
-    while lengths:
-        longest = lengths[-1]
-        counts[longest] -= 1
-        filling = [longest, *best_filling(capacity - longest, lengths, counts)]
-        counts[longest] += 1
-        times = min(counts[x] // filling.count(x) for x in filling)
-        plan.append((filling, times))
-        for x in filling:
-            counts[x] -= times
-        for x in {x for x in filling if not counts[x]}:
-            lengths.remove(x)
-    return plan
+    total = sum(length * n for length, n in counts.items())
+    best = best_fit(counts, capacity)
+    size, least = sum(times for _, times in best), -(-total // capacity)
+    plan: list[tuple[list[int], int]] = []
+    wasted, tried, failed = 0, 0, False
+
+    def use(filling: list[int], times: int) -> int:
+        for length in filling:
+            counts[length] -= times
+        return times * (capacity - sum(filling))
+
+    def branch() -> tuple[int, Iterator[list[int]]]:
+        longest = max(length for length, n in counts.items() if n)
+        return longest, fillings(capacity - longest, counts | {longest: counts[longest] - 1}, (size - 1) * capacity - total - wasted)
+
+    branches = [branch()] if size > least else []
+    while branches and size > least and tried <= more_fillings:
+        if len(plan) == len(branches):  # what followed the last filling of this branch is done
+            filling, times = plan.pop()
+            wasted += use(filling, -times)
+            failed = True
+        longest, choices = branches[-1]
+        filling = next(choices, None)
+        if filling is None:
+            branches.pop()
+            continue
+        tried += failed
+        waste = capacity - longest - sum(filling)
+        times = min(counts[length] // n for length, n in Counter([longest, *filling]).items())
+        if wasted + times * waste > (size - 1) * capacity - total or dominated(filling, waste, counts | {longest: counts[longest] - 1}):
+            failed = True
+            continue
+        plan.append(([longest, *filling], times))
+        wasted += use(*plan[-1])
+        if any(counts.values()):
+            branches.append(branch())
+        else:
+            best, size = list(plan), sum(times for _, times in plan)
+    return best
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -172,7 +172,6 @@ def test_packing_gives_back_every_token(documents, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = sequence_packing.pack_documents(documents, path).orderBy("doc_id", "piece").collect()
     ids, places = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -208,8 +207,44 @@ def test_fillings_waste_as_little_as_brute_force():
         room, sums = rng.randrange(60), {0}
         for length, n in counts.items():
             sums = {x + k * length for x in sums for k in range(n + 1)}
-        filling = sequence_packing.best_filling(room, sorted(counts), counts)
-        assert sum(filling) == max(x for x in sums if x <= room) and not Counter(filling) - Counter(counts)
+        found = list(sequence_packing.fillings(room, counts, room))
+        assert sum(found[0]) == max(x for x in sums if x <= room) and not any(Counter(f) - Counter(counts) for f in found)
+        assert [sum(f) for f in found] == sorted(map(sum, found), reverse=True) and len(set(map(tuple, found))) == len(found)
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every place for every document."""
+    best = len(lengths)
+
+    def place(i: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            left = list(rooms)
+            left.remove(room)
+            place(i + 1, [*left, room - lengths[i]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_are_as_short_as_brute_force():
+    rng, beaten = random.Random(6), 0
+    for _ in range(150):
+        lengths = sorted((rng.randrange(8, 50) for _ in range(9)), reverse=True)
+        plan = sequence_packing.plan_sequences(Counter(lengths), 60)
+        first = sequence_packing.best_fit(Counter(lengths), 60)
+        for own in (plan, first):
+            assert sorted((x for f, times in own for x in f * times), reverse=True) == lengths and all(sum(f) <= 60 for f, _ in own)
+        size = sum(times for _, times in plan)
+        assert size == fewest_sequences(lengths, 60)
+        beaten += size < sum(times for _, times in first)
+    assert beaten  # the search finds plans that best fit misses
 
 
 def test_top_k_matches_brute_force(spark):

@@ -263,9 +263,19 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_class(documents: DataFrame) -> DataFrame:
-    """The documents without near duplicates: the one of least id stays of every class. Rows without an id stay too."""
+    """The documents without near duplicates: the one of least id stays of every class.
+
+    Of rows that share an id and a text one stays; different texts under one
+    id both stay unless they are near duplicates of a text with a smaller id.
+    Rows without an id stay too.
+    """
     others = near_duplicate_classes(documents).filter("doc_id != class_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
+    kept = documents.join(others, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
+    repeated = stored(documents.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,14 +140,26 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 
 
 def cut_repeated_passages(documents: DataFrame) -> DataFrame:
-    """The documents with each repeated passage left in its first document only; columns stay, and texts left without a word go."""
-    cuts = find_repeated_passages(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_cuts"))
-    joined = documents.join(cuts.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_cuts").isNotNull(), F.arrow_udf(_without, "string").asNondeterministic()(F.col("text"), F.col("_cuts"))).otherwise(F.col("text"))
-    joined = joined.withColumn("text", text).filter(F.col("_cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_cuts").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return joined.select(*(F.col(f"`{c}`") for c in documents.columns))
+    """The documents with each repeated passage left in its first document only; columns stay, and texts left without a word go.
+
+    The first document is the one of least id. Texts that share an id are told
+    apart by their content and count as earlier than all others. Rows without
+    an id stay as they are, and of rows alike in id and text all are cut alike.
+    """
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), F.col("doc_id").cast("long").alias("key"))
+    shared = stored(rows.groupBy(F.col("key").alias("shared")).count().filter("shared is not null and count > 1").select("shared"))
+    if not shared.isEmpty():
+        content = F.xxhash64("key", "document.text")
+        own = F.when(F.col("shared").isNull(), F.col("key")).otherwise(F.least(content, -content - 1))  # below zero
+        rows = rows.join(shared, F.col("key") == F.col("shared"), "left").select("document", own.alias("key"))
+    cuts = (find_repeated_passages(rows.select(F.col("key").alias("doc_id"), "document.text"))
+            .groupBy(F.col("doc_id").alias("cut")).agg(F.collect_list(F.struct("start", "end")).alias("cuts")))
+    is_cut, text = F.col("cuts").isNotNull(), F.col("document.text")
+    left = F.when(is_cut, F.arrow_udf(_without, "string").asNondeterministic()(text, F.col("cuts"))).otherwise(text)
+    joined = rows.join(cuts, F.col("key") == F.col("cut"), "left").withColumn("left", left).filter(~is_cut | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("left"), "n_chars": F.when(is_cut, F.length("left").cast("long")).otherwise(F.col("document.n_chars"))
+           if "n_chars" in documents.columns else None}
+    return joined.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,6 @@ from fundscope.llm.text_arrays import TextChunk, Words, shingle_hashes, sums_by_
 
 ship_by_value(__name__)
 
-MAX_CLASSES = 256
-
 
 @dataclass(frozen=True)
 class Features:
@@ -93,14 +91,14 @@ def text_bags(spec: Features):
 def labelled_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` rows with a label, evenly over its values as far as there are enough, chosen by a hash of ``doc_id``.
 
-    The ``MAX_CLASSES`` most frequent values take part.
+    A value with fewer rows than its share gives all of them.
     """
     rows = rows.filter(F.col(label).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES).collect()}
-    share = F.lit(0.0)
-    for value, count in counts.items():
-        share = F.when(F.col(label) == F.lit(value), size / len(counts) / count).otherwise(share)
-    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    counts = rows.groupBy(label).count().collect()  # the model has a class for each of them
+    if not counts:
+        return rows
+    share = F.create_map(*(F.lit(x) for value, count in counts for x in (value, size / len(counts) / count)))
+    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col(label)] * (1 << 20))
 
 
 @dataclass

@@ -296,6 +296,12 @@ def test_classifiers_on_held_out_rows(spark, documents):
     assert {r.score for r in quality_classifier.with_quality_score(documents, nothing).collect()} == {0.5}
 
 
+def test_every_language_of_three_hundred_is_learned(spark):
+    rows = [(i, f"k{i % 300} " * 30, f"l{i % 300}") for i in range(3000)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=3000)
+    assert model.classes == sorted({lang for _, _, lang in rows})
+
+
 def test_byte_model_is_a_distribution_and_learns():
     corpus = pa.array([prose(i, 200, 50) for i in range(20)])
     counted = [b for b in language_model._count([pa.record_batch({"text": corpus})]) if not b["is_word"][0].as_py()]
@@ -323,6 +329,33 @@ def test_base_score_counts_words(documents, texts):
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in own))
 
 
+@pytest.fixture(scope="module")
+def clashing(spark):
+    """Repeated rows, two texts under one id, rows without an id, and extra columns with names that operators might use."""
+    a, b, c, shared = prose(61, 120), prose(62, 110), prose(63, 130), prose(64, 70)
+    rows = [(1, a), (1, a), (2, f"{shared} {b}"), (2, prose(65, 90)), (None, c), (3, f"{prose(66, 80)} {shared}"), (4, a), (5, None), (5, None), (6, "")]
+    return spark.createDataFrame([(i, t, None, "s", len(t or ""), 1, 2, 3, 4) for i, t in rows],
+                                 SCHEMA + ", _cuts int, _times int, count int, key int")
+
+
+def test_stages_take_repeated_ids_and_clashing_columns(spark, clashing, scratch_dir):
+    content = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    rows = content(clashing)
+    kept = near_duplicates.keep_one_of_each_class(clashing)
+    assert content(kept) == [r for i, r in enumerate(rows) if r[0] not in (4, 6) and r not in rows[:i]]
+    kept.write.parquet(f"{scratch_dir}/kept")
+    kept = spark.read.parquet(f"{scratch_dir}/kept")
+    cut = repeated_passages.cut_repeated_passages(kept)
+    want = {r: r[1] for r in content(kept)}
+    last = next(r for r in want if r[0] == 3)
+    want[last] = " ".join(last[1].split()[:80])
+    assert sorted((r[0], t.strip()) for r, t in want.items()) == sorted((i, t.strip()) for i, t in content(cut))
+    assert cut.columns == kept.columns == clashing.columns
+    mixed = source_mixing.mix_documents(cut)
+    assert mixed.columns == clashing.columns and set(content(mixed)) == {r for r in content(cut) if r[1]}
+    assert sequence_packing.pack_documents(mixed).agg(F.sum("length")).first()[0] > 1000
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, documents, scratch_dir):
     docs = documents
     for i, (name, stage) in enumerate(corpus_pipeline.STAGES):

@@ -59,11 +59,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     ``length``, ``ids_crc32`` of the unsigned little-endian ids, and, if asked
     for, ``ids``. The name of an added token in a text is that token.
     """
-    (ranks, added), name = vocabulary(tokenizer_file), f"{os.path.basename(tokenizer_file)}-{os.path.getsize(tokenizer_file)}"
+    # Broadcast, as a task would otherwise unpack the whole vocabulary anew and leave it to the garbage collector.
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_file))
+    name = f"{os.path.basename(tokenizer_file)}-{os.path.getsize(tokenizer_file)}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tiktoken.registry.ENCODINGS  # lives as long as the worker, which serves many tasks
         if name not in known:
+            ranks, added = shared.value
             known[name] = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             doc, rows, ids = [], [], []

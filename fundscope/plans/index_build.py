@@ -20,7 +20,7 @@ from fundscope.functions.expressions import is_blank, vector_norm
 from fundscope.operators.encoders import DEFAULT_ENCODER
 from fundscope.plans.matching import top_matches
 from fundscope.plans.prepare import NOTEBOOK, prepare_projects_from
-from fundscope.session import checkpoint_root, list_dirs, path_exists, stable_work_dir
+from fundscope.session import checkpoint_root, list_dirs, new_work_dir, path_exists, stable_work_dir
 from fundscope.sources.raw import read_raw_tables, read_table
 from fundscope.sources.vector_index import IndexValidationError
 
@@ -79,11 +79,14 @@ def build_index(texts: DataFrame, index_dir: str, encoder=DEFAULT_ENCODER,
     n_todo = todo.count()
     if n_todo:
         n_chunks = max(1, math.ceil(n_todo / chunk_rows))
-        run = uuid.uuid4().hex[:8]
-        chunk_of = F.pmod(F.xxhash64("projectID"), F.lit(n_chunks))
-        # every chunk is embedded; each is its own job so a stop loses at most one
+        run, pending = uuid.uuid4().hex[:8], new_work_dir(spark, "pending-texts")
+        chunk_of = F.pmod(F.xxhash64("projectID"), F.lit(n_chunks)).cast("int")
+        # Written once in a folder for each chunk, so that a chunk's job reads its own texts only.
+        (todo.withColumn("chunk", chunk_of).repartitionByRange("chunk", "projectID")
+         .write.partitionBy("chunk").parquet(pending))
+        # Every chunk is embedded; each is its own job, so a stop loses at most one.
         for i in range(n_chunks):
-            part = todo.filter(chunk_of == i)
+            part = spark.read.parquet(pending).filter(F.col("chunk") == i)
             embedded = encoder.transform(part, "text", "embedding").select(
                 "projectID", "text_hash", "embedding", F.lit(encoder.name).alias("model"))
             embedded.write.mode("overwrite").parquet(f"{index_dir.rstrip('/')}/chunks/{run}-{i:05d}")

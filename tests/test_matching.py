@@ -194,6 +194,8 @@ def test_index_build_resumes_and_replaces_changed_texts(spark, scratch_dir):
     assert len(third) == 3
     with pytest.raises(IndexValidationError):
         build_index(texts, scratch_dir, HashingEncoder(32))
+    small = build_index(texts, f"{scratch_dir}/small", enc, chunk_rows=1)
+    assert {r["projectID"]: r["embedding"] for r in small.collect()} == first and len(_chunks(spark, f"{scratch_dir}/small")) == 3
 
 
 def test_partner_views_use_only_needed_profiles(spark, data_root):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fundscope.functions.expressions import vector_norm
@@ -250,3 +251,29 @@ def test_text_matching_laws(spark, sf0001, scratch_dir):
         assert all(-1.0 - 1e-9 <= s <= 1.0 + 1e-9 for _, _, s in ranks)
     with pytest.raises(IndexValidationError):
         match_texts(proposals, index, HashingEncoder(32), 10)
+
+
+def test_a_block_is_scored_in_little_memory():
+    import tracemalloc
+
+    from fundscope.operators.similarity import _block_scorer
+
+    rng = np.random.default_rng(5)
+    left = pd.DataFrame({"lkey": np.arange(1000), "lvec": list(rng.normal(size=(1000, 8))), "lnorm": 1.0})
+    right = pd.DataFrame({"rkey": np.arange(10000), "rvec": list(rng.normal(size=(10000, 8))), "rnorm": 1.0})
+    tracemalloc.start()
+    found = _block_scorer(10, False)(left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 10000 and peak < 60e6
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_rows_can_name_what_to_skip(spark, broadcast_bytes):
+    vectors = np.random.default_rng(6).normal(size=(40, 4))
+    skip = {i: [(i * j) % 40 for j in range(i % 7)] for i in range(40)}
+    table = spark.createDataFrame([(i, v.tolist(), 1.0, skip[i]) for i, v in enumerate(vectors)], "id long, v array<double>, norm double, skip array<long>")
+    found = cosine_top_k(table, table, 5, left_key="id", right_key="id", left_vec="v", right_vec="v", exclude_same=True, left_skip="skip", broadcast_bytes=broadcast_bytes)
+    products = vectors @ vectors.T
+    expected = {(i, rank + 1): j for i in range(40) for rank, j in enumerate(sorted({*range(40)} - {i, *skip[i]}, key=lambda j: -products[i, j])[:5])}
+    assert {(r.lkey, r["rank"]): r.rkey for r in found.collect()} == expected

@@ -7,10 +7,9 @@ terms are its vocabulary titles. The score is
 
     score = (1 - w) * cosine + w * jaccard(proposal terms, project terms)
 
-and the top ``n`` by score are exact: a project sharing no term scores
-``(1 - w) * cosine``, so the best of those are among the ``n`` best by cosine
-alone; every project sharing a term is scored through the term join. The
-union of both candidate sets therefore holds the exact top ``n``.
+and the top ``n`` by score are exact: every project is scored for every
+proposal, block by block, and only the best of a block become rows. So a term
+that a large part of all projects carries costs no more rows than a rare one.
 """
 
 from __future__ import annotations
@@ -64,25 +63,19 @@ def weighted_matches(proposals: DataFrame, index: DataFrame, scivoc: DataFrame,
     vocab = terms.select("term").distinct()
     q_terms = text_terms(proposals.filter(~is_blank("text")).join(queries.select("query_id"), "query_id",
                                                                   "left_semi"), vocab)
-    q_sizes = q_terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("nq"))
-    p_sizes = terms.groupBy("projectID").agg(F.count(F.lit(1)).alias("np"))
-    shared = (q_terms.join(terms, "term").groupBy("query_id", "projectID")
-              .agg(F.count(F.lit(1)).alias("ns")))
-    overlap = (shared.join(q_sizes, "query_id").join(p_sizes, "projectID")
-               .select("query_id", "projectID",
-                       (F.col("ns") / (F.col("nq") + F.col("np") - F.col("ns"))).alias("term_overlap")))
-    by_cosine = top_matches(queries, index, n).select("query_id", "projectID")
-    candidates = overlap.select("query_id", "projectID").unionByName(by_cosine).distinct()
-    q = queries.select("query_id", F.col("embedding").alias("qv"), F.col("norm").alias("qn"))
-    p = index.select("projectID", F.col("embedding").alias("pv"), F.col("norm").alias("pn"))
+    queries = queries.join(q_terms.groupBy("query_id").agg(F.collect_list("term").alias("terms")), "query_id", "left")
+    projects = index.join(terms.groupBy("projectID").agg(F.collect_list("term").alias("terms")), "projectID", "left")
+    best = top_matches(queries, projects, n, left_terms="terms", right_terms="terms", term_weight=weight).select("query_id", "projectID")
+    q = queries.select("query_id", F.col("embedding").alias("qv"), F.col("norm").alias("qn"), F.col("terms").alias("qt"))
+    p = projects.select("projectID", F.col("embedding").alias("pv"), F.col("norm").alias("pn"), F.col("terms").alias("pt"))
     dot = F.aggregate(F.zip_with("qv", "pv", lambda a, b: a.cast("double") * b.cast("double")),
                       F.lit(0.0), lambda s, x: s + x)
-    scored = (candidates.join(q, "query_id").join(p, "projectID")
-              .join(overlap, ["query_id", "projectID"], "left")
+    shared = F.size(F.array_intersect("qt", "pt"))
+    scored = (best.join(q, "query_id").join(p, "projectID")
               .select("query_id", "projectID",
                       F.when((F.col("qn") > 0) & (F.col("pn") > 0), dot / (F.col("qn") * F.col("pn")))
                       .otherwise(0.0).alias("similarity"),
-                      F.coalesce("term_overlap", F.lit(0.0)).alias("term_overlap")))
+                      F.when(shared > 0, shared / (F.size("qt") + F.size("pt") - shared)).otherwise(0.0).alias("term_overlap")))
     scored = scored.withColumn("score", (1 - weight) * F.col("similarity") + weight * F.col("term_overlap"))
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("projectID"))
     return (scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)

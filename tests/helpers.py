@@ -61,3 +61,22 @@ def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9, abs_tol:
             elif u != w:
                 return f"values differ: {x} vs {y}"
     return None
+
+
+def most_joined_rows(df) -> int:
+    """Runs a query and returns the rows that its largest join made."""
+    df.collect()
+    most, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+        rows = node.metrics().get("numOutputRows")
+        if "Join" in name and rows.isDefined():
+            most = max(most, rows.get().value())
+    return most

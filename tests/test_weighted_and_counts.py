@@ -8,6 +8,7 @@ from fundscope.operators.upsert import latest_versions
 from fundscope.plans.current_tables import participation_key
 from fundscope.plans.topic_weighted import weighted_matches
 from fundscope.sources.vector_index import load_project_index
+from tests.helpers import most_joined_rows
 
 # made-up vocabulary and texts for the test
 TERMS = [(1, "solar cells"), (1, "optics"), (2, "wind"), (3, "optics"), (3, "Solar  Cells"), (4, "soil"),
@@ -89,3 +90,13 @@ def test_distinct_partners_exact_for_small_schemes(spark, data_root):
             assert got[scheme] == n
         else:
             assert abs(got[scheme] - n) <= 0.05 * n
+
+
+def test_a_term_of_all_projects_makes_no_row_for_each_pair(spark):
+    n = 60
+    proposals = spark.createDataFrame([(i, f"solar power {i}", [1.0, float(i)]) for i in range(n)], "query_id bigint, text string, embedding array<float>")
+    index = spark.createDataFrame([(i, [float(i), 1.0], (i * i + 1.0) ** 0.5) for i in range(n)], "projectID bigint, embedding array<float>, norm double")
+    scivoc = spark.createDataFrame([(i, "solar power") for i in range(n)], "projectID bigint, euroSciVocTitle string")
+    found = weighted_matches(proposals, index, scivoc, 2)
+    assert found.count() == 2 * n and {r.term_overlap for r in found.collect()} == {1.0}
+    assert most_joined_rows(found) <= 4 * n

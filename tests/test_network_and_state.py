@@ -220,3 +220,18 @@ def test_totals_stream_over_split_files_with_restart(spark, data_root, scratch_d
            or (got[k][1] is None) != (expected[k][1] is None)
            or (got[k][1] is not None and abs(got[k][1] - expected[k][1]) >= 1e-6)]
     assert not bad, bad[:5]
+
+
+def test_many_small_files_are_one_batch_and_a_batch_writes_what_it_changed(spark, scratch_dir):
+    from fundscope.streaming.organisation_totals import stream_organisation_totals
+
+    rows = lambda ids: spark.createDataFrame([(i, 1, "2,5") for i in ids], "organisationID long, projectID long, totalCost string")
+    table, state = f"{scratch_dir}/organization.parquet", f"{scratch_dir}/state"
+    rows(range(40)).repartition(8).write.parquet(table)
+    assert stream_organisation_totals(spark, scratch_dir, state).count() == 40
+    assert len([d for d in os.listdir(f"{state}/totals") if d.startswith("v")]) == 1
+    rows([7]).coalesce(1).write.mode("append").parquet(table)
+    totals = {r.organisationID: (r.n_projects, r.totalCost) for r in stream_organisation_totals(spark, scratch_dir, state).collect()}
+    assert totals == {i: (1, 2.5) for i in range(40)} | {7: (2, 5.0)}
+    newest = max(d for d in os.listdir(f"{state}/totals") if d.startswith("v"))
+    assert spark.read.parquet(f"{state}/totals/{newest}").count() == 1

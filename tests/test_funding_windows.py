@@ -47,3 +47,11 @@ def test_order_and_batches_do_not_matter(spark, data_root, scratch_dir):
     totals, late = _expected(rows.collect())
     assert {r.week_start: tuple(r)[1:] for r in read_weekly_totals(spark, state).collect()} == totals
     assert {r.payment_id for r in read_late_payments(spark, state).collect()} == late
+
+
+def test_many_small_files_are_one_batch(spark, data_root, scratch_dir):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/payments.parquet")
+    rows.repartition(6).write.parquet(f"{scratch_dir}/payments.parquet")
+    totals = stream_funding_windows(spark, scratch_dir, f"{scratch_dir}/state").collect()
+    assert {r.week_start: tuple(r)[1:] for r in totals} == _expected(rows.collect())[0]
+    assert spark.read.parquet(f"{scratch_dir}/state/totals").select("batch").distinct().count() == 1

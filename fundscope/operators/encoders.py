@@ -32,6 +32,7 @@ ship_by_value(__name__)
 
 # Word tokens: maximal runs of letters, digits, combining marks and underscores, lower-cased.
 TOKEN_SEPARATOR = r"[^\p{L}\p{N}\p{M}_]+"
+TEXTS_AT_ONCE = 512
 
 
 def token_hashes(text: F.Column) -> F.Column:
@@ -76,7 +77,9 @@ class HashingEncoder:
         @F.pandas_udf(T.ArrayType(T.FloatType()))
         def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for hashes in batches:
-                yield scatter_hashes(hashes, width)
+                # Few texts at a time, as long ones have many hashes.
+                parts = [scatter_hashes(hashes.iloc[at:at + TEXTS_AT_ONCE], width) for at in range(0, len(hashes), TEXTS_AT_ONCE)]
+                yield pd.concat(parts, ignore_index=True) if parts else scatter_hashes(hashes, width)
 
         return df.withColumn(out_col, embed(token_hashes(F.col(text_col))))
 

@@ -15,6 +15,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +156,9 @@ def plan_sequences(counts: dict[int, int], capacity: int, more_fillings: int = M
     filling, used as often as the counts allow, and ends when its waste rules
     out a plan of fewer sequences. The search is over when no plan can be
     shorter, or when ``more_fillings`` were tried after the first that failed;
-    the shortest plan found always holds all documents.
+    the shortest plan found always holds all documents. Only the last branch
+    keeps its choices in memory; one that is returned to lists them again from
+    where it was left.
     """
     counts = {length: n for length, n in counts.items() if n}
     total = sum(length * n for length, n in counts.items())
@@ -169,21 +172,24 @@ def plan_sequences(counts: dict[int, int], capacity: int, more_fillings: int = M
             counts[length] -= times
         return times * (capacity - sum(filling))
 
-    def branch() -> tuple[int, Iterator[list[int]]]:
-        longest = max(length for length, n in counts.items() if n)
-        return longest, fillings(capacity - longest, counts | {longest: counts[longest] - 1}, (size - 1) * capacity - total - wasted)
+    def choices_of(longest: int, tried: int) -> Iterator[list[int]]:
+        left = counts | {longest: counts[longest] - 1}
+        return islice(fillings(capacity - longest, left, (size - 1) * capacity - total - wasted), tried, None)
 
-    branches = [branch()] if size > least else []
+    branches = [[max(counts), 0]] if size > least else []  # the longest document left and how many fillings were tried around it
+    choices = choices_of(*branches[-1]) if branches else iter(())
     while branches and size > least and tried <= more_fillings:
         if len(plan) == len(branches):  # what followed the last filling of this branch is done
             filling, times = plan.pop()
             wasted += use(filling, -times)
             failed = True
-        longest, choices = branches[-1]
+            choices = choices_of(*branches[-1])
+        longest = branches[-1][0]
         filling = next(choices, None)
         if filling is None:
             branches.pop()
             continue
+        branches[-1][1] += 1
         tried += failed
         waste = capacity - longest - sum(filling)
         times = min(counts[length] // n for length, n in Counter([longest, *filling]).items())
@@ -193,7 +199,8 @@ def plan_sequences(counts: dict[int, int], capacity: int, more_fillings: int = M
         plan.append(([longest, *filling], times))
         wasted += use(*plan[-1])
         if any(counts.values()):
-            branches.append(branch())
+            branches.append([max(length for length, n in counts.items() if n), 0])
+            choices = choices_of(*branches[-1])
         else:
             best, size = list(plan), sum(times for _, times in plan)
     return best

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -191,6 +192,21 @@ def test_bin_completion_finds_perfect_fillings():
     assert sum(Counter({x: f.count(x) * t for x in f}).total() for f, t in plan) == 9
 
 
+def test_planning_many_lengths_keeps_few_choices_in_memory():
+    counts = Counter(np.random.default_rng(1).lognormal(5.3, 0.7, 4000).astype(int).clip(1, 2048).tolist())
+    tracemalloc.start()
+    plan = sequence_packing.plan_sequences(counts, 2048)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    used = Counter()
+    for filling, times in plan:
+        assert sum(filling) <= 2048
+        for length in filling:
+            used[length] += times
+    assert used == counts
+    assert peak < 10e6
+
+
 def test_thousands_of_empty_texts_fill_whole_sequences(spark):
     plan = sequence_packing.plan_sequences({1: 5000, 3: 2, 1500: 1}, 2048)
     assert sum(times for _, times in plan) == 4

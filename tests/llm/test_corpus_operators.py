@@ -345,6 +345,22 @@ def test_base_score_counts_words(documents, texts):
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in own))
 
 
+def test_rare_strings_of_a_large_corpus_stay_in_the_byte_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500_000)
+    rare = prose(71, 40)
+    table = spark.createDataFrame([(i, "na " * 250_000) for i in range(4)] + [(4, rare), (5, None), (6, "xyz " + rare), (7, "na b")], "doc_id long, text string")
+    learned = pa.record_batch({"text": pa.array(["na " * 250_000] * 4 + [rare, None])})
+    counted = [b for b in language_model._count([learned]) if not b["is_word"][0].as_py()]
+    strings, n = (np.concatenate([b[c].to_numpy() for b in counted]) for c in ("key", "n"))
+    keys, at = np.unique(np.concatenate([strings >> 8 * i for i in range(language_model.LONGEST)]), return_inverse=True)
+    whole = language_model.ByteModel(keys.view(np.uint64), np.bincount(at, np.tile(n, language_model.LONGEST)))
+    found = language_model.with_scores(table, *language_model.train(table.filter("doc_id < 6"))).collect()
+    want = {r.doc_id: whole.score(c)[0] for r in table.collect() for c in language_model.text_chunks(pa.array([r.text], pa.string()))}
+    assert {r.doc_id: r.score for r in found} == pytest.approx(want, rel=1e-5)
+    # Each byte of the rare text has been seen after its context, so it costs little.
+    assert want[4] > -0.5 * len(rare)
+
+
 @pytest.fixture(scope="module")
 def clashing(spark):
     """Repeated rows, two texts under one id, rows without an id, and extra columns with names that operators might use."""

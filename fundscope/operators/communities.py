@@ -32,13 +32,15 @@ def _settled(links: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFram
     best, highest, idle, step = nodes, -1.0, 0, 0
     while True:
         groups = nodes.groupBy("c").agg(F.sum("k").alias("size"))
-        near = links.join(nodes.select(F.col("node").alias("b"), "c"), "b").select(F.col("a").alias("node"), "c", "weight")
-        near = near.union(nodes.select("node", "c", F.lit(0.0))).groupBy("node", "c").agg(F.sum("weight").alias("inside"))
-        options = near.join(groups, "c").join(nodes.withColumnRenamed("c", "own"), "node")
+        # Sizes come with the members, so that links are only dealt anew by either end and stay there.
+        sized = nodes.join(groups, "c").select("node", "c", "size")
+        near = links.join(sized.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "c", "size", "weight")
+        near = near.union(sized.withColumn("weight", F.lit(0.0))).repartition("node").groupBy("node", "c").agg(F.sum("weight").alias("inside"), F.first("size").alias("size"))
+        options = near.join(nodes.withColumnRenamed("c", "own"), "node")
         stays = F.col("c") == F.col("own")
         gain = F.col("inside") - F.col("k") * (F.col("size") - F.when(stays, F.col("k")).otherwise(0.0)) / total
         options = options.select("node", "k", "loop", "own", "c", gain.alias("gain"), F.when(stays, gain).alias("stay"), F.when(stays, F.col("inside")).alias("inside"))
-        chosen = (options.groupBy("node", "k", "loop", "own").agg(F.max(F.struct("gain", F.col("stay").isNotNull(), F.col("c"))).alias("top"), F.max("stay").alias("stay"), F.max("inside").alias("inside")))
+        chosen = (options.groupBy("node").agg(*(F.first(x).alias(x) for x in ("k", "loop", "own")), F.max(F.struct("gain", F.col("stay").isNotNull(), F.col("c"))).alias("top"), F.max("stay").alias("stay"), F.max("inside").alias("inside")))
         moves = F.col("top.gain") > F.col("stay") + 1e-9
         turn = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0
         looked = _stored(chosen.select("node", "k", "loop", "own", "inside", moves.alias("wants"), F.when(moves & turn, F.col("top.c")).otherwise(F.col("own")).alias("c")))

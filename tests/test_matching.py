@@ -42,6 +42,15 @@ def brute_force(q, p, k, exclude_same=False):
     return out
 
 
+def test_blocks_give_every_core_work_and_few_copies():
+    from fundscope.operators.similarity import block_sizes
+
+    for rows, cores, most in ((40_000, 12, 30), (400_000, 12, 30), (2_400_000, 12, 50)):
+        queries, items = (-(-rows // n) for n in block_sizes(rows, rows, 64, cores))
+        assert queries * items >= 4 * cores and queries + items <= most  # copies of a row of either side
+        assert rows / queries <= 65_536 and rows / items <= 4 * 65_536
+
+
 @pytest.mark.parametrize("block_rows,broadcast_bytes", [(3, 0), (7, 0), (1000, 0), (1000, 1 << 20)])
 def test_blocked_top_k_equals_brute_force(spark, block_rows, broadcast_bytes):
     rng = np.random.default_rng(7)

@@ -8,10 +8,11 @@ bucket are first compared with a few leaders rather than with each other, and
 the comparison aligns the two shingle sequences within a band.
 
 Texts that no leader has linked can still be similar to each other. So wherever
-a leader met texts of another class, all texts that met it are compared across
-classes if they share one of their rarest shingles early enough to reach the
-similarity, which every similar pair does.
-Shingles of a common template come last in that order and bring no pairs.
+a leader met texts of another class, all texts that met it first meet one more
+text from each of their buckets, which links most of those that are similar to
+many of a class. Then they are compared across classes if they share one of their
+rarest shingles early enough to reach the similarity, which every similar pair
+does. Shingles of a common template come last in that order and bring no pairs.
 
 Copies are put together first, by the hash of all their words, so a text of any
 number of copies is sketched and compared once.
@@ -20,11 +21,11 @@ number of copies is sketched and compared once.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.shipping import ship_by_value
@@ -39,8 +40,6 @@ SKETCHES = 16
 DEPTHS = (2, 4)  # least shingles in a bucket's key; the deeper keys divide buckets that a common passage fills
 LEADERS = 4
 FEW_IDS = 200_000  # are sent to all tasks, so that the texts stay where they are
-SAMPLED_TEXTS = 5000  # that tell which shingles are common; this sets the order of shingles, not which pairs are found
-COMMON = 4  # sampled texts with a shingle that counts as common
 _TEXT_BASE = 0x9FB21C651E98DF25
 
 
@@ -106,35 +105,6 @@ def _shingle_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
-def _rarest_shingles(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    """For each text its rarest shingles, rarest first: one more than texts of ``SIMILARITY`` can have apart.
-
-    ``common`` holds the shingles, in rising order, that ``counts`` texts of a sample have.
-    """
-    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = []
-            for chunk in text_chunks(texts):
-                words = words_of(chunk)
-                hashes, first = shingle_hashes(words, SHINGLE_WORDS)
-                offsets = np.searchsorted(first, words.offsets)
-                sizes = np.diff(offsets)
-                document = np.repeat(np.arange(len(sizes)), sizes)
-                labels = labelled_shingles(hashes, document) if len(hashes) else hashes
-                count = np.zeros(len(labels), np.int64)
-                if len(common) and len(labels):
-                    short = (labels >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    at = np.minimum(np.searchsorted(common, short), len(common) - 1)
-                    count = np.where(common[at] == short, counts[at], 0)
-                order = np.lexsort((labels, count, document))
-                kept = np.minimum(sizes, sizes // 5 + 1)
-                own = order[np.arange(len(order)) - np.repeat(offsets[:-1] - offsets[0], sizes) < np.repeat(kept, sizes)]
-                parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()), pa.array(labels[own].view(np.int64))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-
-    return rarest
-
-
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that an alignment of both sequences pairs, over the shingles of both together.
 
@@ -158,8 +128,25 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return paired / max(1, len(a) + len(b) - paired)
 
 
+def _shared_shingles(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """How many shingles each pair of texts has in common, in whatever order; at least as many as can be aligned."""
+    sides = []
+    for side in (a, b):
+        row = np.repeat(np.arange(len(side), dtype=np.int64), side.value_lengths().to_numpy(zero_copy_only=False))
+        sides.append((row << 32) | side.flatten().to_numpy().view(np.uint32))
+    both = np.sort(np.concatenate(sides))
+    return np.bincount(both[1:][both[1:] == both[:-1]] >> 32, minlength=len(a))
+
+
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([aligned_similarity(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b, strict=True)], pa.float64())
+    """The similarity of each pair of texts; 0 where too few shingles are shared to reach ``SIMILARITY``."""
+    out = np.zeros(len(a))
+    for at in range(0, len(a), 1000):
+        x, y = a[at:at + 1000], b[at:at + 1000]
+        sizes = x.value_lengths().to_numpy(zero_copy_only=False) + y.value_lengths().to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(_shared_shingles(x, y) * (1 + SIMILARITY) >= SIMILARITY * sizes - 1e-6).tolist():
+            out[at + i] = aligned_similarity(x[i].values.to_numpy(), y[i].values.to_numpy())
+    return pa.array(out)
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -201,22 +188,22 @@ def _pairs_across_classes(documents: DataFrame, texts: DataFrame, classes: DataF
     ``texts`` has the ``doc_id`` and number of ``shingles`` of those to compare.
     With their shingles in one order, similar texts have the first one they
     share among the first ninth of the shorter text and the first fifth of the
-    longer one, as what follows it must hold all others that they share.
+    longer one, as what follows it must hold all others that they share. The
+    order begins with the shingles that a single class has, which bring no
+    pairs, and goes on from rare to common ones.
     """
-    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, documents.count() // SAMPLED_TEXTS))) == 0
     lists = F.arrow_udf(_shingle_lists, "array<int>").asNondeterministic()
-    common = (documents.filter(sampled).select(F.explode(lists(F.col("text"))).alias("shingle"))
-              .groupBy("shingle").count().filter(F.col("count") >= COMMON).orderBy("shingle").toArrow())
-    rarest = F.arrow_udf(_rarest_shingles(common["shingle"].to_numpy(), common["count"].to_numpy()), "array<long>").asNondeterministic()
     known = stored(texts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
     known = F.broadcast(known) if known.count() <= FEW_IDS else known
-    firsts = stored(documents.join(known, "doc_id").select("doc_id", "class_id", "shingles", rarest(F.col("text")).alias("rarest")))
-    rows = (firsts.select("doc_id", "class_id", F.col("shingles").alias("size"), F.posexplode("rarest").alias("rank", "shingle"))
-            .withColumn("early", F.col("rank") * 9 <= F.col("size")))
-    # A class that fills a bucket is not joined with itself.
-    shared = (rows.groupBy("shingle").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"), F.max("early").alias("any"))
-              .filter("least != most and any").select("shingle"))
-    shared = stored(rows.join(shared, "shingle"))
+    rows = stored(documents.join(known, "doc_id").select("doc_id", "class_id", F.col("shingles").alias("size"), lists(F.col("text")).alias("s"))
+                  ).select("doc_id", "class_id", "size", F.explode("s").alias("shingle"))
+    several = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+               .filter("least != most").select("shingle", "n"))
+    own = Window.partitionBy("doc_id")
+    shared = (rows.join(several, "shingle")
+              .withColumn("rank", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle")) - 1)
+              .filter(F.col("rank") * 5 <= F.col("size")).withColumn("early", F.col("rank") * 9 <= F.col("size")).drop("n"))
+    shared = stored(shared)
     sizes = shared.groupBy("shingle", "class_id").count()
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "class_id")).alias("l")).select("shingle", F.col("l.class_id").alias("largest"))
     shared = stored(shared.join(largest, "shingle").withColumn("main", F.col("class_id") == F.col("largest")).drop("largest"))
@@ -227,6 +214,21 @@ def _pairs_across_classes(documents: DataFrame, texts: DataFrame, classes: DataF
     return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
+def _pairs_with_new_leaders(buckets: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each of the ``texts`` with one more text from each of its buckets, if that is of another class.
+
+    Every bucket draws its own text, so one that belongs to a large class
+    meets up to as many of its members as it has buckets.
+    """
+    known = texts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
+    rows = stored(buckets.join(known, "doc_id"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket"), F.col("doc_id").alias("leader"), F.col("class_id").alias("of"), F.col("shingles").alias("size")))
+    drawn = rows.groupBy("bucket").agg(drawn.alias("l"), F.min("class_id").alias("least"), F.max("class_id").alias("most")).filter("least != most")
+    fits = F.least("size", "shingles") >= SIMILARITY * F.greatest("size", "shingles")
+    return (rows.join(drawn.select("bucket", "l.leader", "l.of", "l.size"), "bucket").filter(fits & (F.col("class_id") != F.col("of")))
+            .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id``, ``copy_of``.
 
@@ -255,6 +257,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     divided = met.join(class_of("doc_id"), "doc_id", "left").join(class_of("leader"), "leader", "left").filter(apart).select("leader").distinct()
     texts = met.join(divided, "leader", "left_semi").select(F.inline(F.array(
         F.struct("doc_id", "shingles"), F.struct(F.col("leader").alias("doc_id"), F.col("size").alias("shingles"))))).distinct()
+    texts = stored(texts)
+    links = stored(links.union(_links(documents, stored(_pairs_with_new_leaders(rows.select("doc_id", "bucket"), texts, classes)))))
+    classes = connected(links)
     others = stored(_pairs_across_classes(documents, texts, classes))
     classes = connected(links.union(_links(documents, others)))
     return (described.select("doc_id", "text_key").join(originals, "text_key")

@@ -96,6 +96,20 @@ def test_alignment_is_the_longest_common_order():
     assert near_duplicates.aligned_similarity(a, moved) == pytest.approx(97 / 103)
 
 
+def test_only_pairs_that_share_too_little_are_not_aligned():
+    rng, a, b = np.random.default_rng(3), [], []
+    for changed in range(0, 60):
+        text = rng.choice(10**9, 200, replace=False).astype(np.int32)
+        other = text.copy()
+        other[rng.choice(200, changed, replace=False)] = -1 - np.arange(changed)
+        a.append(text)
+        b.append(other)
+    lists = [pa.array([*side, []], pa.list_(pa.int32())) for side in (a, b)]
+    exact = [near_duplicates.aligned_similarity(x, y) for x, y in zip(a, b, strict=True)]
+    assert near_duplicates._shared_shingles(*lists).tolist() == [*range(200, 140, -1), 0]
+    assert near_duplicates._similar(*lists).to_pylist() == [*(x if x >= 0.8 else 0 for x in exact), 0]
+
+
 def test_repeated_passages_match_brute_force(documents, texts):
     where = defaultdict(set)
     size = repeated_passages.PASSAGE_WORDS
